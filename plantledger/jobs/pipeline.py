@@ -1,0 +1,69 @@
+"""The ledger chain from raw tables to model inputs, built lazily for one input folder.
+
+Each property is a lazy DataFrame; Spark plans, prunes and pushes filters down to the
+Parquet scans only when a job acts on it.
+"""
+
+from __future__ import annotations
+
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession
+
+from plantledger.plans import costs, ledger, margins, settlements
+from plantledger.sources.tables import LedgerInputs
+
+
+class LedgerPipeline:
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.inputs = LedgerInputs(spark, folder)
+
+    @property
+    def catalog(self):
+        return self.inputs.catalog
+
+    @cached_property
+    def settlement_totals(self) -> DataFrame:
+        lines = settlements.studied_lines(settlements.conform_lines(self.inputs.settlements()))
+        return settlements.monthly_totals(lines)
+
+    @cached_property
+    def amounts(self) -> DataFrame:
+        return settlements.amounts_from_totals(self.settlement_totals)
+
+    @cached_property
+    def energy(self) -> DataFrame:
+        return settlements.energy_from_totals(self.settlement_totals)
+
+    @cached_property
+    def waste(self) -> DataFrame:
+        return costs.waste_costs(self.inputs.waste_entries())
+
+    @cached_property
+    def accounting(self) -> DataFrame:
+        return costs.accounting_costs(self.inputs.cost_balances(), self.catalog.denied)
+
+    @cached_property
+    def ledger(self) -> DataFrame:
+        return ledger.integrated_ledger(self.accounting, self.amounts, self.waste)
+
+    @cached_property
+    def model_table(self) -> DataFrame:
+        return ledger.model_table(self.ledger, self.energy, self.catalog)
+
+    @cached_property
+    def margins(self) -> DataFrame:
+        return margins.integral_margin(self.model_table, self.catalog)
+
+    @cached_property
+    def costs(self) -> DataFrame:
+        return margins.integral_costs(self.model_table, self.catalog)
+
+    @cached_property
+    def training(self) -> DataFrame:
+        return margins.cost_training_set(self.costs)
+
+    @cached_property
+    def forecast(self) -> DataFrame:
+        return margins.forecast_features(self.costs)
