@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, functions as F
 
 # Day, month and four-digit year separated by '/', '-' or '.', each part padded or not,
-# optionally followed by a time that is ignored.
-DAY_FIRST_PATTERN = r"^(\d{1,2})[/.-](\d{1,2})[/.-](\d{4})(\s.*)?$"
+# optionally followed by whitespace and a time that is ignored.
+DAY_FIRST_PATTERN = r"^(\d{1,2}[/.-]\d{1,2}[/.-]\d{4})(\s|$)"
 
 
 def _col(c) -> Column:
@@ -14,13 +14,14 @@ def _col(c) -> Column:
 
 
 def parse_dmy_date(text) -> Column:
-    """Day-first text to a date; text that is no real date (year-first, 30 February) is null."""
-    text = _col(text)
-    day = F.regexp_extract(text, DAY_FIRST_PATTERN, 1)
-    month = F.regexp_extract(text, DAY_FIRST_PATTERN, 2)
-    year = F.regexp_extract(text, DAY_FIRST_PATTERN, 3)
-    iso = F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(day, 2, "0"))
-    return F.when(text.rlike(DAY_FIRST_PATTERN), F.try_to_date(iso, "yyyy-MM-dd"))
+    """Day-first text to a date; text that is no real date (year-first, 30 February) is null.
+
+    One regular expression isolates the date part; the separators are unified and the
+    strict date parser rejects impossible days.
+    """
+    part = F.regexp_extract(_col(text), DAY_FIRST_PATTERN, 1)
+    unified = F.translate(part, "-.", "//")
+    return F.try_to_date(F.nullif(unified, F.lit("")), "d/M/yyyy")
 
 
 def parse_dmy_timestamp(text, pattern: str = "dd/MM/yyyy HH:mm:ss") -> Column:

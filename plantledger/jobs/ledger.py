@@ -55,8 +55,10 @@ def ledger_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Totals of the studied company at each stage; raises when money is not conserved."""
     p = LedgerPipeline(spark, folder)
     stages = plan.reconciliation(p.amounts, p.accounting, p.waste, p.ledger, p.model_table, p.catalog)
-    plan.check_reconciliation(stages, p.ledger, p.catalog)
-    return stages
+    rows = stages.unionByName(plan.unmodelled_stage(p.ledger, p.catalog)).collect()
+    plan.check_reconciliation(rows)
+    kept = [r for r in rows if r["stage"] != "unmodelled"]
+    return spark.createDataFrame(kept, stages.schema)
 
 
 def production_profile(spark: SparkSession, folder: str) -> DataFrame:

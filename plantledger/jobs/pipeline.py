@@ -11,6 +11,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from plantledger.plans import costs, ledger, margins, settlements
+from plantledger.session import materialize
 from plantledger.sources.tables import LedgerInputs
 
 
@@ -52,13 +53,23 @@ class LedgerPipeline:
     def model_table(self) -> DataFrame:
         return ledger.model_table(self.ledger, self.energy, self.catalog)
 
+    @cached_property
+    def stored_model_table(self) -> DataFrame:
+        """The wide table written once and read back.
+
+        Margin, cost and model jobs make several passes (fitting statistics, then
+        filtering; fitting models, then scoring); reading the written table keeps each
+        pass from recomputing the ledger from the raw sources and cuts the lineage.
+        """
+        return materialize(self.model_table, self.spark, "model_table")
+
     @cached_property
     def margins(self) -> DataFrame:
-        return margins.integral_margin(self.model_table, self.catalog)
+        return margins.integral_margin(self.stored_model_table, self.catalog)
 
     @cached_property
     def costs(self) -> DataFrame:
-        return margins.integral_costs(self.model_table, self.catalog)
+        return margins.integral_costs(self.stored_model_table, self.catalog)
 
     @cached_property
     def training(self) -> DataFrame:

@@ -137,21 +137,20 @@ def reconciliation(amounts: DataFrame, accounting: DataFrame, waste: DataFrame,
     )
 
 
-def unmodelled_total(ledger: DataFrame, catalog: ConceptCatalog):
-    """Exact total of ledger rows whose concept is null or outside the modelled concepts."""
+def unmodelled_stage(ledger: DataFrame, catalog: ConceptCatalog) -> DataFrame:
+    """Rows and total of ledger rows whose concept is null or outside the modelled concepts."""
     outside = F.col("concept").isNull() | ~F.col("concept").isin(*catalog.modelled)
-    return ledger.where(outside).agg(F.sum("value").cast(LEDGER_DECIMAL).alias("t")).first()["t"]
+    return stage_total(ledger.where(outside), "unmodelled")
 
 
-def check_reconciliation(stages: DataFrame, ledger: DataFrame, catalog: ConceptCatalog) -> None:
-    """Raise when money is not conserved between the stages."""
-    totals = {r["stage"]: r["total"] for r in stages.collect()}
+def check_reconciliation(rows) -> None:
+    """Raise when money is not conserved between the stages (rows include 'unmodelled')."""
+    totals = {r["stage"]: r["total"] for r in rows}
     sources = totals["settlement_amounts"] + totals["accounting_costs"] + totals["waste_costs"]
     if sources != totals["integrated_ledger"]:
         raise AssertionError(
             f"integrated ledger total {totals['integrated_ledger']} differs from its sources {sources}")
-    outside = unmodelled_total(ledger, catalog) or 0
-    if totals["integrated_ledger"] - outside != totals["model_table"]:
+    modelled = totals["integrated_ledger"] - totals["unmodelled"]
+    if modelled != totals["model_table"]:
         raise AssertionError(
-            f"wide table total {totals['model_table']} differs from the ledger's modelled "
-            f"total {totals['integrated_ledger'] - outside}")
+            f"wide table total {totals['model_table']} differs from the ledger's modelled total {modelled}")

@@ -35,17 +35,23 @@ SETTLEMENT_SCHEMA = (
 def conform_lines(raw: DataFrame) -> DataFrame:
     """Name the columns the ledger uses, read the settlement day and net each line.
 
-    ``net_euros`` and ``net_mwh`` are sold plus bought, null when either side is null;
-    ``day`` is null for text that is no real day-first date.
+    ``net_cents`` and ``net_millis`` are sold plus bought in exact integer cents and
+    thousandths of a MWh (the scales of the source decimals), null when either side is
+    null. Summing 64-bit integers keeps the aggregation buffers fixed-width and the sums
+    exact; ANSI arithmetic fails loudly rather than overflow. ``day`` is null for text
+    that is no real day-first date.
     """
+    def units(sold: str, bought: str, scale: int):
+        return (F.col(sold) * scale).cast("long") + (F.col(bought) * scale).cast("long")
+
     return raw.select(
         F.col("fc_periodo"),
         F.col("id_upr").alias("unit"),
         F.col("id_grupo_empresarial").alias("company"),
         F.col("id_tecnologia").alias("technology"),
         F.col("id_mercado_electrico").alias("market"),
-        (F.col("i_v_tot") + F.col("i_c_tot")).alias("net_euros"),
-        (F.col("q_v_tot") + F.col("q_c_tot")).alias("net_mwh"),
+        units("i_v_tot", "i_c_tot", 100).alias("net_cents"),
+        units("q_v_tot", "q_c_tot", 1000).alias("net_millis"),
         parse_dmy_date("fc_periodo").alias("day"),
         parse_dmy_timestamp("fc_carga").alias("loaded_at"),
     )
@@ -53,12 +59,16 @@ def conform_lines(raw: DataFrame) -> DataFrame:
 
 def studied_lines(lines: DataFrame, technologies=TECHNOLOGIES, companies=COMPANIES,
                   excluded_markets=EXCLUDED_MARKETS) -> DataFrame:
-    """Lines of the studied technologies and companies, outside excluded markets, with a readable day."""
+    """Lines of the studied technologies and companies, outside excluded markets.
+
+    ``month`` is null for a line whose day cannot be read; such lines are dropped after
+    the monthly aggregation (see :func:`monthly_totals`), so the day is parsed once per
+    line instead of once for the filter and again for the month.
+    """
     return lines.where(
         F.col("technology").isin(*technologies)
         & F.col("company").isin(*companies)
         & ~F.col("market").isin(*excluded_markets)
-        & F.col("day").isNotNull()
     ).withColumn("month", month_key("day"))
 
 
@@ -75,18 +85,29 @@ def monthly_totals(lines: DataFrame) -> DataFrame:
     aggregation as a map-side partial sum followed by a final sum, so a unit holding a
     large share of the lines is collapsed before the shuffle.
     """
-    euro_ok = _nonzero(F.col("net_euros"))
-    mwh_ok = _nonzero(F.col("net_mwh"))
-    return (
+    euro_ok = _nonzero(F.col("net_cents"))
+    mwh_ok = _nonzero(F.col("net_millis"))
+    sums = (
         lines.where(euro_ok | mwh_ok)
         .groupBy(*LEDGER_KEYS)
         .agg(
-            F.sum(F.when(euro_ok, F.col("net_euros"))).alias("euros"),
+            F.sum(F.when(euro_ok, F.col("net_cents"))).alias("cents"),
             F.count_if(euro_ok).alias("euro_lines"),
-            F.sum(F.when(mwh_ok, F.col("net_mwh"))).alias("mwh"),
+            F.sum(F.when(mwh_ok, F.col("net_millis"))).alias("millis"),
             F.count_if(mwh_ok).alias("mwh_lines"),
         )
+        .where(F.col("month").isNotNull())
     )
+    return sums.select(
+        *LEDGER_KEYS,
+        _from_units("cents", 2, "decimal(29,2)").alias("euros"), "euro_lines",
+        _from_units("millis", 3, "decimal(29,3)").alias("mwh"), "mwh_lines",
+    )
+
+
+def _from_units(column: str, scale: int, decimal_type: str) -> Column:
+    """Exact integer units (cents, thousandths) back to a decimal of the given scale."""
+    return (F.col(column).cast("decimal(38,0)") / F.lit(10 ** scale)).cast(decimal_type)
 
 
 def amounts_from_totals(totals: DataFrame) -> DataFrame:

@@ -9,6 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from plantledger.catalog import ConceptCatalog, load_concept_catalog
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Round-robin a scan across the session's cores when it has fewer splits than cores."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 class LedgerInputs:
     """The raw tables of one input folder.
 
@@ -25,7 +33,14 @@ class LedgerInputs:
         return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
 
     def settlements(self) -> DataFrame:
-        return self.table("settlements")
+        """The settlement lines, spread over the session's cores when the files give fewer splits.
+
+        A large table arrives as many files and row groups, so its scan already has a
+        split per core and is left as it is. A table stored as one unsplittable row group
+        would otherwise be parsed and pre-aggregated by a single task; only then are its
+        lines spread round-robin before the per-line work.
+        """
+        return spread_small_scan(self.table("settlements"))
 
     def waste_entries(self) -> DataFrame:
         return self.table("waste_entries")
