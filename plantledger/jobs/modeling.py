@@ -37,9 +37,9 @@ def round_one_rows(spark: SparkSession, folder: str) -> DataFrame:
     return materialize(split, spark, "round_one_rows").persist()
 
 
-def _predictions(rows: DataFrame, prediction) -> DataFrame:
-    return rows.select(*KEYS, "cost", prediction.alias("prediction")).withColumn(
-        "residual", F.col("cost") - F.col("prediction")).select(*PREDICTION_COLUMNS)
+def _predictions(rows: DataFrame, prediction, keys=KEYS) -> DataFrame:
+    return rows.select(*keys, "cost", prediction.alias("prediction")).withColumn(
+        "residual", F.col("cost") - F.col("prediction"))
 
 
 def _test(rows):
@@ -219,11 +219,56 @@ def _tuned(spark, rows, estimator, grid, order, metric, columns, features=ROUND_
     return _grid_frame(spark, result, columns, metric, value), pred
 
 
+def forest_depth_grid(spark, rows, leaves, tree_counts, depths, key=KEYS, features=ROUND_ONE,
+                      parallelism: int = 8):
+    """Five-fold MAE of random forests over leaf size x tree count x depth, and the best one.
+
+    MLlib grows trees level by level and, with every feature considered at every split,
+    the splits of the first d levels do not depend on the depth limit. So one forest per
+    (leaf size, tree count, fold) is grown to the largest depth, and the forest of every
+    smaller depth is scored from the same trees, stopping each row at that depth; the
+    fits run concurrently. The best candidate (lowest cv_mae; ties: smaller depth, leaf,
+    tree count) is refitted on all training rows and scored on the test rows.
+    """
+    train = _train(rows)
+    max_depth = max(depths)
+    key = list(key)
+
+    def one(job):
+        leaf, count, f = job
+        fit_rows = assemble(train.where(F.col("fold") != f), features)
+        model = trees.random_forest(count, max_depth, leaf).fit(fit_rows)
+        nodes = trees.forest_nodes(spark, model, work_path(spark, "forest_model"))
+        scored = trees.depth_path_predictions(train.where(F.col("fold") == f), nodes, features, depths,
+                                              key + ["cost"])
+        maes = scored.groupBy("max_depth").agg(F.avg(F.abs(F.col("cost") - F.col("prediction"))).alias("mae"))
+        return leaf, count, f, {r["max_depth"]: r["mae"] for r in maes.collect()}
+
+    jobs = [(leaf, count, f) for leaf in leaves for count in tree_counts for f in range(FOLDS)]
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        results = list(pool.map(one, jobs))
+    scores = {}
+    for leaf, count, _, maes in results:
+        for depth, mae in maes.items():
+            scores.setdefault((leaf, count, depth), []).append(mae)
+    cv = {k: sum(v) / len(v) for k, v in scores.items()}
+    best = min(cv, key=lambda k: (cv[k], k[2], k[0], k[1]))
+    leaf, count, depth = best
+    model = trees.random_forest(count, depth, leaf).fit(assemble(train, features))
+    pred = _predictions(model.transform(assemble(_test(rows), features)), F.col("prediction"), key)
+    return cv, best, pred
+
+
 def forest_grid(spark, rows):
-    est = trees.random_forest(500)
-    grid = {"minInstancesPerNode": [1, 2, 3], "maxDepth": list(range(3, 20))}
-    cols = {"minInstancesPerNode": ("min_leaf", int), "maxDepth": ("max_depth", int)}
-    return _tuned(spark, rows, est, grid, ["maxDepth", "minInstancesPerNode"], "mae", cols)
+    depths = list(range(3, 20))
+    cv, best, pred = forest_depth_grid(spark, rows, [1, 2, 3], [500], depths)
+    test_mae = evaluation.absolute_error(pred).first()["mae"]
+    out = [(leaf, depth, float(cv[(leaf, count, depth)]), (leaf, count, depth) == best,
+            float(test_mae) if (leaf, count, depth) == best else None)
+           for (leaf, count, depth) in sorted(cv)]
+    frame = spark.createDataFrame(out, "min_leaf int, max_depth int, cv_mae double, best boolean, "
+                                       "test_mae double")
+    return frame, pred
 
 
 def forest_grid_search(spark: SparkSession, folder: str) -> DataFrame:
@@ -270,15 +315,13 @@ def coarse_grain_models(spark: SparkSession, folder: str) -> DataFrame:
     """Linear fit and a tuned forest on technology-month totals."""
     monthly = monthly_totals(LedgerPipeline(spark, folder).training)
     rows = materialize(assign_split(monthly, "technology", "month", FOLDS), spark, "coarse_rows").persist()
-    linear = _predictions(_test(rows), fit_least_squares(_train(rows), ROUND_ONE, "cost").predict())
+    linear = _predictions(_test(rows), fit_least_squares(_train(rows), ROUND_ONE, "cost").predict(),
+                          ["month", "technology"])
     lin = evaluation.absolute_error(linear).first()
-    data = assemble(rows, ROUND_ONE)
-    grid = {"minInstancesPerNode": list(range(1, 10)), "maxDepth": [2, 3, 4], "numTrees": [100, 150, 200]}
-    result = trees.grid_search(trees.random_forest(100), grid, data.where(~F.col("is_test")), "mae",
-                               ["maxDepth", "minInstancesPerNode", "numTrees"])
-    forest = _predictions(result.best_model.transform(data.where(F.col("is_test"))), F.col("prediction"))
+    cv, best, forest = forest_depth_grid(spark, rows, list(range(1, 10)), [100, 150, 200], [2, 3, 4],
+                                         key=["month", "technology"])
     fr = evaluation.absolute_error(forest).first()
-    best = result.candidates[result.best_index]
+    best = {"minInstancesPerNode": best[0], "numTrees": best[1], "maxDepth": best[2]}
     out = [
         ("linear", lin["rows"], lin["mae"], lin["mae_pct"], None, None, None),
         ("forest", fr["rows"], fr["mae"], fr["mae_pct"], best["minInstancesPerNode"], best["maxDepth"],

@@ -48,3 +48,30 @@ def numbered_top(df: DataFrame, k: int, order, label: str, end: str = "end") ->
 def exclude_rows(df: DataFrame, rows: DataFrame, keys) -> DataFrame:
     """Remove the rows whose key appears in ``rows``."""
     return df.join(rows.select(*keys), list(keys), "left_anti")
+
+
+def ordinal_encode(df: DataFrame, column: str, order, out: str | None = None) -> DataFrame:
+    """Number the categories of ``column`` 1..n in order of first appearance.
+
+    "First" is the smallest value of the ``order`` columns among the category's rows; only
+    the distinct categories (a dimension-sized set) are ranked, and the numbering is
+    joined back.
+    """
+    out = out or f"{column}_code"
+    order = list(order)
+    first = df.groupBy(column).agg(F.min(F.struct(*order)).alias("_first"))
+    numbered = first.select(column, F.row_number().over(Window.orderBy("_first", column)).cast("int").alias(out))
+    return df.join(numbered, column, "left")
+
+
+def one_hot(df: DataFrame, column: str, levels=None) -> DataFrame:
+    """One 0/1 column per level of ``column`` (alphabetical, none dropped), named by the level.
+
+    ``levels`` defaults to the column's distinct values, read once as a dimension.
+    """
+    if levels is None:
+        levels = [r[0] for r in df.select(column).distinct().where(F.col(column).isNotNull()).collect()]
+    out = df
+    for level in sorted(levels):
+        out = out.withColumn(str(level), (F.col(column) == F.lit(level)).cast("int"))
+    return out

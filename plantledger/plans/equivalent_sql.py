@@ -399,3 +399,97 @@ pairs as (
 select month, unit, technology, cost, avg(neighbour_cost) as prediction, cost - avg(neighbour_cost) as residual
 from pairs where r <= 15 group by month, unit, technology, cost"""
 
+
+RESIDUAL_HISTOGRAM = f"""{LINEAR_COST_MODEL.rsplit('select month, unit, technology, cost, prediction', 1)[0]},
+r as (select cost - prediction as x from p),
+b as (select min(x) as lo, max(x) as hi, (max(x) - min(x)) / 50 as width from r),
+bins as (select cast(range as integer) as bin from range(1, 51))
+select bins.bin, lo + (bins.bin - 1) * width as lower, lo + bins.bin * width as upper,
+       count(r.x) filter (where (width > 0 and r.x >= lo + (bins.bin - 1) * width and r.x < lo + bins.bin * width)
+                           or (bins.bin = 50 and width > 0 and r.x = hi)
+                           or (width = 0 and bins.bin = 1)) as rows
+from bins, b, r group by bins.bin, lo, width"""
+
+_KNN_FEATURES_D2 = ("(q.month - t.month) * (q.month - t.month) + (q.num_tech - t.num_tech) * (q.num_tech - t.num_tech)"
+                    " + (q.power_mwh - t.power_mwh) * (q.power_mwh - t.power_mwh)")
+
+KNN_GRID_SEARCH = f"""with {_SPLIT},
+tr as (select * from split where not is_test),
+te as (select * from split where is_test),
+cv_pairs as (
+  select q.month, q.unit, q.technology, q.fold, q.cost, t.cost as nc,
+         row_number() over (partition by q.month, q.unit, q.technology
+                            order by {_KNN_FEATURES_D2}, t.unit, t.month) as rn
+  from tr q join tr t on t.fold <> q.fold),
+test_pairs as (
+  select q.month, q.unit, q.technology, q.cost, t.cost as nc,
+         row_number() over (partition by q.month, q.unit, q.technology
+                            order by {_KNN_FEATURES_D2}, t.unit, t.month) as rn
+  from te q, tr t),
+ks as (select cast(range as integer) as k from range(3, 50)),
+cv_pred as (select k, month, unit, technology, fold, cost, avg(nc) as prediction
+            from cv_pairs, ks where rn <= k group by all),
+cv as (select k, avg(mae) as cv_mae from (
+         select k, fold, avg(abs(cost - prediction)) as mae from cv_pred group by k, fold) group by k),
+test_pred as (select k, month, unit, technology, cost, avg(nc) as prediction
+              from test_pairs, ks where rn <= k group by all),
+test as (select k, avg(abs(cost - prediction)) as test_mae from test_pred group by k),
+ranked as (select cv.k, cv.cv_mae, row_number() over (order by cv.cv_mae, cv.k) = 1 as best, test.test_mae
+           from cv left join test using (k))
+select k, cv_mae, best, case when best then test_mae end as test_mae from ranked"""
+
+_FORECAST = FORECAST_FEATURES.split("select f.month, f.unit", 1)[0].rstrip()
+_FORECAST_ROWS = "select f.month, f.unit" + FORECAST_FEATURES.split("select f.month, f.unit", 1)[1]
+_SCALED_NAMES = ["power_mwh", "year", "month_of_year", "month_index", "CI", "EB", "GN", "HN", "LN", "NC",
+                 "cost_lag_1", "BP", "BX"]
+
+SCALED_FEATURES = f"""{_FORECAST},
+ff as ({_FORECAST_ROWS}),
+hashed as (select *, ('0x' || substr(md5(unit || '|' || cast(month as varchar)), 1, 8))::ubigint as h from ff),
+split as (select *, h % 10 = 0 as is_test,
+                 case when h % 10 <> 0 then cast((h // 10) % 5 as integer) end as fold from hashed),
+stats as (select {', '.join(f'avg({c}) as m_{c}, stddev_pop({c}) as s_{c}' for c in _SCALED_NAMES)}
+          from split where not is_test)
+select month, unit, technology, is_test, fold,
+       {', '.join(f'case when s_{c} = 0 or s_{c} is null then 0.0 else ({c} - m_{c}) / s_{c} end as {c}'
+                  for c in _SCALED_NAMES)},
+       cost
+from split, stats"""
+
+_EXPORT_TEXT = ("select cast(month as varchar) as month, unit, company, technology, market, "
+                "replace(cast(value as varchar), '.', ',') as value, measure from {}")
+
+SETTLEMENT_FILE_EXPORTS = (f"with {_STUDIED_LINES}\n" + _EXPORT_TEXT.format("amounts")
+                           + "\nunion all\n" + _EXPORT_TEXT.format("energy"))
+
+SETTLEMENT_STREAM_LEDGER = f"""with {_STUDIED_LINES}
+select month, unit, company, technology, market, measure, cast(value as decimal(29,3)) as value from amounts
+union all
+select month, unit, company, technology, market, measure, cast(value as decimal(29,3)) from energy"""
+
+SETTLEMENT_CSV_INGEST = "select * from settlements"
+
+WASTE_WORKBOOK_INGEST = "select * from waste_entries"
+
+COST_WORKBOOK_INGEST = "select * from cost_balances"
+
+LEDGER_LATIN1_INGEST = INTEGRATED_LEDGER
+
+MODEL_TABLE_EXPORT = MODEL_TABLE
+
+LEDGER_REFRESH = MODEL_TABLE
+
+_CORRELATED = MODELLED_COLUMNS + ["power_mwh", "integral_margin"]
+
+CONCEPT_CORRELATION = f"""with {_MODEL_TABLE},
+filled as (
+  select row_number() over () as rid,
+         {', '.join(f'cast(coalesce({c}, 0) as double) as {c}' for c in MODELLED_COLUMNS)},
+         cast(coalesce(power_mwh, 0) as double) as power_mwh,
+         cast({_sum_of(MODELLED_COLUMNS)} as double) as integral_margin
+  from model_table),
+long as (unpivot filled on {', '.join(_CORRELATED)} into name col value v),
+pairs as (select a.col as col_a, b.col as col_b, a.v as x, b.v as y from long a join long b using (rid))
+select col_a, col_b,
+       case when var_pop(x) = 0 or var_pop(y) = 0 then null else corr(x, y) end as r
+from pairs group by col_a, col_b"""

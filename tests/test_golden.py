@@ -284,3 +284,20 @@ def test_dates_as_timestamps_parse(spark):
     from plantledger.functions.dates import parse_dmy_timestamp
 
     assert df.select(parse_dmy_timestamp("s").alias("t")).first().t == dt.datetime(2018, 3, 10)
+
+
+def test_ordinal_encode_follows_first_appearance(spark):
+    from plantledger.operators.relational import ordinal_encode
+
+    df = spark.createDataFrame([("GN", 3), ("NC", 1), ("GN", 2), ("EB", 5)], "t string, pos int")
+    got = {r.t: r.t_code for r in ordinal_encode(df, "t", ["pos"]).collect()}
+    assert got == {"NC": 1, "GN": 2, "EB": 3}
+
+
+def test_one_hot_levels_are_alphabetical(spark):
+    from plantledger.operators.relational import one_hot
+
+    df = spark.createDataFrame([("GN",), ("NC",)], "t string")
+    out = one_hot(df, "t")
+    assert out.columns == ["t", "GN", "NC"]
+    assert [tuple(r) for r in out.orderBy("t").collect()] == [("GN", 1, 0), ("NC", 0, 1)]
