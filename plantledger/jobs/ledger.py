@@ -122,3 +122,9 @@ def technology_series(spark: SparkSession, folder: str, technology: str = "GN")
 def forecast_features(spark: SparkSession, folder: str) -> DataFrame:
     """Thirteen features and the label of the final cost model."""
     return LedgerPipeline(spark, folder).forecast
+
+
+def balance_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Months missing inside each year of each accounting balance series."""
+    inputs = LedgerInputs(spark, folder)
+    return costs.balance_gaps(inputs.cost_balances(), inputs.catalog.denied)

@@ -85,3 +85,9 @@ def settlement_ledger_upsert(spark: SparkSession, folder: str, store_path: str |
     if store.merge(lines) or store.current_version() != version:
         raise AssertionError("a repeated merge of the same lines changed the ledger")
     return store.read()
+
+
+def late_settlement_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Studied lines and net euros per settlement month and months between the month and the load."""
+    lines = plan.studied_lines(plan.conform_lines(LedgerInputs(spark, folder).settlements()))
+    return plan.late_lines(lines)

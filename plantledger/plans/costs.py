@@ -96,3 +96,26 @@ def balance_quarantine(raw: DataFrame) -> DataFrame:
         "id_upr", "id_e4e_nodo", "id_concepto_ctrl", "valor",
         F.when(unit_missing, F.lit("unit")).otherwise(F.lit("value")).alias("reason"),
     )
+
+
+def balance_gaps(raw: DataFrame, denied, technologies=TECHNOLOGIES) -> DataFrame:
+    """Per balance series and year: first and last month present and the months missing between.
+
+    Uses the rows the accounting job keeps. A missing month inside a year is folded
+    into the next month present when balances are de-accumulated.
+    """
+    kept = _balances(raw).where(
+        nonblank("id_upr") & F.col("amount").isNotNull() & F.col("id_tecnologia").isin(*technologies)
+        & not_denied("id_concepto_ctrl", denied)
+    )
+    months = kept.select(
+        F.col("id_upr").alias("unit"), F.col("id_e4e_nodo").alias("node"),
+        F.col("id_concepto_ctrl").alias("concept"), F.col("version").cast("int").alias("month"),
+    ).distinct()
+    return (
+        months.groupBy("unit", "node", "concept", F.floor(F.col("month") / 100).cast("int").alias("year"))
+        .agg(F.min("month").alias("first_month"), F.max("month").alias("last_month"),
+             F.count(F.lit(1)).alias("months_present"))
+        .withColumn("months_missing",
+                    (F.col("last_month") - F.col("first_month") + 1 - F.col("months_present")).cast("long"))
+    )

@@ -493,3 +493,28 @@ pairs as (select a.col as col_a, b.col as col_b, a.v as x, b.v as y from long a
 select col_a, col_b,
        case when var_pop(x) = 0 or var_pop(y) = 0 then null else corr(x, y) end as r
 from pairs group by col_a, col_b"""
+
+LATE_SETTLEMENT_LINES = f"""with lines as (
+  select id_tecnologia as technology, id_grupo_empresarial as company, id_mercado_electrico as market,
+         cast((i_v_tot * 100) as bigint) + cast((i_c_tot * 100) as bigint) as net_cents,
+         {DAY_FIRST_DATE} as day, try_strptime(fc_carga, '%d/%m/%Y %H:%M:%S') as loaded_at
+  from settlements)
+select cast(year(day) * 100 + month(day) as integer) as month,
+       cast((year(loaded_at) * 12 + month(loaded_at)) - (year(day) * 12 + month(day)) as integer) as months_late,
+       count(*) as lines, cast(cast(coalesce(sum(net_cents), 0) as decimal(38,0)) * 0.01 as decimal(29,2)) as net_euros
+from lines
+where technology in ({_quoted(TECHNOLOGIES)}) and company in ({_quoted(COMPANIES)})
+  and market not in ({_quoted(EXCLUDED_MARKETS)}) and day is not null and loaded_at is not null
+group by 1, 2"""
+
+BALANCE_GAPS = f"""with {_COSTS.split('balances as (', 1)[0].rstrip().rstrip(',')},
+months as (
+  select distinct id_upr as unit, id_e4e_nodo as node, id_concepto_ctrl as concept, cast(version as integer) as month
+  from parsed
+  where id_upr is not null and id_upr <> '' and amount is not null
+    and id_tecnologia in ({_quoted(TECHNOLOGIES)})
+    and (id_concepto_ctrl is null or id_concepto_ctrl not in (select concept from concepts where denied)))
+select unit, node, concept, cast(month // 100 as integer) as year, min(month) as first_month,
+       max(month) as last_month, count(*) as months_present,
+       cast(max(month) - min(month) + 1 - count(*) as bigint) as months_missing
+from months group by unit, node, concept, month // 100"""

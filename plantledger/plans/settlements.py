@@ -211,3 +211,22 @@ def concept_trend(amounts: DataFrame, year: int = 2018, bound: float = 1e9) -> D
 def preview(raw: DataFrame, n: int = 1000) -> DataFrame:
     """A small slice of the settlement lines with the named columns."""
     return raw.select(*SETTLEMENT_COLUMNS).limit(n)
+
+
+def late_lines(lines: DataFrame) -> DataFrame:
+    """Studied lines per settlement month and number of months between that month and their load.
+
+    ``lines`` are conformed lines (:func:`conform_lines` then :func:`studied_lines`);
+    lines whose day or load stamp cannot be read are left out. A large count months
+    after a month closed is what the merge-by-key ledger has to absorb.
+    """
+    loaded_month = (F.year("loaded_at") * 12 + F.month("loaded_at"))
+    day_month = (F.year("day") * 12 + F.month("day"))
+    return (
+        lines.where(F.col("day").isNotNull() & F.col("loaded_at").isNotNull())
+        .groupBy("month", (loaded_month - day_month).cast("int").alias("months_late"))
+        .agg(F.count(F.lit(1)).alias("lines"),
+             F.coalesce(F.sum("net_cents"), F.lit(0)).alias("cents"))
+        .select("month", "months_late", "lines",
+                (F.col("cents").cast("decimal(38,0)") / F.lit(100)).cast("decimal(29,2)").alias("net_euros"))
+    )
