@@ -41,9 +41,14 @@ def integrated_ledger(spark: SparkSession, folder: str) -> DataFrame:
     return LedgerPipeline(spark, folder).ledger
 
 
-def ledger_control_total(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows, exact total, whole-euro total and negative rows of the integrated ledger."""
-    return plan.control_total(LedgerPipeline(spark, folder).ledger)
+def ledger_control_total(spark: SparkSession, folder: str, expected=None) -> DataFrame:
+    """Rows, exact total, whole-euro total and negative rows of the integrated ledger.
+
+    With ``expected`` (a known figure), returns the expected total, the actual exact
+    total and their difference instead.
+    """
+    totals = plan.control_total(LedgerPipeline(spark, folder).ledger)
+    return totals if expected is None else plan.compare_control_total(totals, expected)
 
 
 def model_table(spark: SparkSession, folder: str) -> DataFrame:

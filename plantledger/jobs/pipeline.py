@@ -26,8 +26,15 @@ class LedgerPipeline:
 
     @cached_property
     def settlement_totals(self) -> DataFrame:
+        """Monthly totals of both measures, computed by one scan of the settlement lines.
+
+        The euro ledger, the energy ledger and its market list each prune different
+        aggregate columns, which would stop Spark from reusing one exchange and make it
+        scan the largest table once per consumer. The totals (a monthly aggregate) are
+        therefore persisted, so every consumer reads the same computed partitions.
+        """
         lines = settlements.studied_lines(settlements.conform_lines(self.inputs.settlements()))
-        return settlements.monthly_totals(lines)
+        return settlements.monthly_totals(lines).persist()
 
     @cached_property
     def amounts(self) -> DataFrame:

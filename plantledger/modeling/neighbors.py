@@ -19,8 +19,6 @@ equi-joins on (group, bucket); no pair outside the band is formed.
 
 from __future__ import annotations
 
-import bisect
-
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 
@@ -180,8 +178,3 @@ def lsh_neighbours(queries: DataFrame, references: DataFrame, features, label: s
     w = Window.partitionBy(*query_key).orderBy("dist", *[f"t_{c}" for c in tiebreak])
     return (flat.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .select(*query_key, F.col("rank").cast("int"), label))
-
-
-def bisect_bucket(value: float, splits: list[float]) -> int:
-    """Driver-side twin of the bucket expression, for tests."""
-    return bisect.bisect_right(splits, value)

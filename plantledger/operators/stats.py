@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
+from pyspark.sql import DataFrame, Window, functions as F
 
 
 def profile_table(df: DataFrame) -> DataFrame:
@@ -204,11 +204,14 @@ def correlation_long(df: DataFrame, columns) -> DataFrame:
                               handleInvalid="keep").transform(centred).select("v")
     matrix = Correlation.corr(vectors, "v", "pearson").first()[0].toArray()
     rows = []
+    constant = {c for c in cols if not moments[c][1]}
     for i, a in enumerate(cols):
         for j, b in enumerate(cols):
             lo, hi = min(i, j), max(i, j)
             r = float(matrix[lo][hi])
-            rows.append((a, b, None if math.isnan(r) else r))
+            # MLlib puts 1.0 on the diagonal even for a constant column; r is undefined there.
+            undefined = a in constant or b in constant or math.isnan(r)
+            rows.append((a, b, None if undefined else r))
     return df.sparkSession.createDataFrame(rows, "col_a string, col_b string, r double")
 
 
@@ -250,7 +253,3 @@ def histogram(df: DataFrame, column: str, bins: int = 50) -> DataFrame:
             F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
         )
     )
-
-
-def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)

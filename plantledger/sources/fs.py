@@ -40,28 +40,6 @@ def list_files(spark: SparkSession, path: str, suffix: str = "") -> list[str]:
     return sorted(out)
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small marker or state file (overwriting)."""
-    fs, hpath = _fs_and_path(spark, path)
-    stream = fs.create(hpath, True)
-    try:
-        stream.write(bytearray(text.encode("utf-8")))
-    finally:
-        stream.close()
-
-
-def read_text(spark: SparkSession, path: str) -> str | None:
-    fs, hpath = _fs_and_path(spark, path)
-    if not fs.exists(hpath):
-        return None
-    stream = fs.open(hpath)
-    try:
-        jvm = spark.sparkContext._jvm
-        return str(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
-    finally:
-        stream.close()
-
-
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Sub-folders directly in a folder, skipping hidden ones."""
     fs, hpath = _fs_and_path(spark, path)

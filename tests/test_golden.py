@@ -301,3 +301,12 @@ def test_one_hot_levels_are_alphabetical(spark):
     out = one_hot(df, "t")
     assert out.columns == ["t", "GN", "NC"]
     assert [tuple(r) for r in out.orderBy("t").collect()] == [("GN", 1, 0), ("NC", 0, 1)]
+
+
+def test_control_total_truncates_each_row_and_compares_with_a_figure(spark):
+    df = spark.createDataFrame([(Decimal("-1234.560000"),), (Decimal("10.900000"),), (None,)],
+                               "value decimal(38,6)")
+    t = ledger.control_total(df).first()
+    assert (t.rows, t.total, t.whole_euros, t.negative_rows) == (3, Decimal("-1223.660000"), -1224, 1)
+    c = ledger.compare_control_total(ledger.control_total(df), "-1200").first()
+    assert c.difference == Decimal("-23.660000")
