@@ -26,23 +26,32 @@ class LedgerPipeline:
 
     @cached_property
     def settlement_totals(self) -> DataFrame:
-        """Monthly totals of both measures, computed by one scan of the settlement lines.
+        """Monthly totals of both measures from one scan of the settlement lines (lazy)."""
+        lines = settlements.studied_lines(settlements.conform_lines(self.inputs.settlements()))
+        return settlements.monthly_totals(lines)
+
+    @cached_property
+    def stored_settlement_totals(self) -> DataFrame:
+        """The monthly totals written once and read back, for plans with several consumers.
 
         The euro ledger, the energy ledger and its market list each prune different
-        aggregate columns, which would stop Spark from reusing one exchange and make it
-        scan the largest table once per consumer. The totals (a monthly aggregate) are
-        therefore persisted, so every consumer reads the same computed partitions.
+        aggregate columns, which stops Spark from reusing one exchange; without the
+        written table every consumer would scan the settlement lines again.
         """
-        lines = settlements.studied_lines(settlements.conform_lines(self.inputs.settlements()))
-        return settlements.monthly_totals(lines).persist()
+        return materialize(self.settlement_totals, self.spark, "settlement_totals")
 
     @cached_property
     def amounts(self) -> DataFrame:
-        return settlements.amounts_from_totals(self.settlement_totals)
+        return settlements.amounts_from_totals(self.stored_settlement_totals)
 
     @cached_property
     def energy(self) -> DataFrame:
-        return settlements.energy_from_totals(self.settlement_totals)
+        return settlements.energy_from_totals(self.stored_settlement_totals)
+
+    @cached_property
+    def amounts_only(self) -> DataFrame:
+        """The euro ledger alone, one lazy scan; for jobs that read nothing else."""
+        return settlements.amounts_from_totals(self.settlement_totals)
 
     @cached_property
     def waste(self) -> DataFrame:

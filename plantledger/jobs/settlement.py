@@ -18,7 +18,7 @@ AMOUNT_COLUMNS = ["q_v_tot", "q_c_tot", "i_v_tot", "i_c_tot"]
 
 def settlement_amounts(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly net euros per unit, company, technology and market."""
-    return LedgerPipeline(spark, folder).amounts
+    return LedgerPipeline(spark, folder).amounts_only
 
 
 def settlement_energy(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,7 +28,7 @@ def settlement_energy(spark: SparkSession, folder: str) -> DataFrame:
 
 def settled_markets(spark: SparkSession, folder: str) -> DataFrame:
     """Markets of the euro ledger with their months and rows."""
-    return plan.settled_markets(LedgerPipeline(spark, folder).amounts)
+    return plan.settled_markets(LedgerPipeline(spark, folder).amounts_only)
 
 
 def settlement_codes(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,12 +45,12 @@ def settlement_bad_dates(spark: SparkSession, folder: str, quarantine_path: str
 
 def technology_ranking(spark: SparkSession, folder: str, year: int = 2018) -> DataFrame:
     """Technologies ranked by one year's settled euros."""
-    return plan.technology_ranking(LedgerPipeline(spark, folder).amounts, year)
+    return plan.technology_ranking(LedgerPipeline(spark, folder).amounts_only, year)
 
 
 def concept_trend(spark: SparkSession, folder: str, year: int = 2018) -> DataFrame:
     """One year's monthly euros per market, within a billion euros either way."""
-    return plan.concept_trend(LedgerPipeline(spark, folder).amounts, year)
+    return plan.concept_trend(LedgerPipeline(spark, folder).amounts_only, year)
 
 
 def profile_settlements(spark: SparkSession, folder: str) -> DataFrame:
