@@ -15,7 +15,7 @@ from plantledger.session import materialize
 from plantledger.sources.tables import LedgerInputs
 
 
-class LedgerPipeline:
+class LedgerChain:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.inputs = LedgerInputs(spark, folder)

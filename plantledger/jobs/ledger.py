@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from plantledger.catalog import STUDIED_COMPANY
-from plantledger.jobs.pipeline import LedgerPipeline
+from plantledger.jobs.chain import LedgerChain
 from plantledger.operators.relational import sample_rows
 from plantledger.operators.stats import correlation_long, describe_numeric
 from plantledger.plans import costs, ledger as plan, margins
@@ -15,12 +15,12 @@ from plantledger.sources.tables import LedgerInputs
 
 def waste_costs(spark: SparkSession, folder: str) -> DataFrame:
     """Nuclear-waste rows as negative monthly euro cost rows."""
-    return LedgerPipeline(spark, folder).waste
+    return LedgerChain(spark, folder).waste
 
 
 def accounting_costs(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly cost movements per unit, node and concept from year-to-date balances."""
-    return LedgerPipeline(spark, folder).accounting
+    return LedgerChain(spark, folder).accounting
 
 
 def balance_quarantine(spark: SparkSession, folder: str, quarantine_path: str | None = None) -> DataFrame:
@@ -32,13 +32,13 @@ def balance_quarantine(spark: SparkSession, folder: str, quarantine_path: str |
 
 def unit_area_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """One area per production unit."""
-    p = LedgerPipeline(spark, folder)
+    p = LedgerChain(spark, folder)
     return plan.unit_area_lookup(p.accounting, p.amounts, p.waste)
 
 
 def integrated_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """The studied company's monthly ledger of settled euros, accounting and waste costs."""
-    return LedgerPipeline(spark, folder).ledger
+    return LedgerChain(spark, folder).ledger
 
 
 def ledger_control_total(spark: SparkSession, folder: str, expected=None) -> DataFrame:
@@ -47,18 +47,18 @@ def ledger_control_total(spark: SparkSession, folder: str, expected=None) -> Dat
     With ``expected`` (a known figure), returns the expected total, the actual exact
     total and their difference instead.
     """
-    totals = plan.control_total(LedgerPipeline(spark, folder).ledger)
+    totals = plan.control_total(LedgerChain(spark, folder).ledger)
     return totals if expected is None else plan.compare_control_total(totals, expected)
 
 
 def model_table(spark: SparkSession, folder: str) -> DataFrame:
     """Wide monthly table per unit and technology with production."""
-    return LedgerPipeline(spark, folder).model_table
+    return LedgerChain(spark, folder).model_table
 
 
 def ledger_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Totals of the studied company at each stage; raises when money is not conserved."""
-    p = LedgerPipeline(spark, folder)
+    p = LedgerChain(spark, folder)
     stages = plan.reconciliation(p.amounts, p.accounting, p.waste, p.ledger, p.model_table, p.catalog)
     rows = stages.unionByName(plan.unmodelled_stage(p.ledger, p.catalog)).collect()
     plan.check_reconciliation(rows)
@@ -68,13 +68,13 @@ def ledger_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 def production_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Summary statistics of the studied company's monthly production per unit."""
-    p = LedgerPipeline(spark, folder)
+    p = LedgerChain(spark, folder)
     return describe_numeric(plan.production_by_unit(p.energy, STUDIED_COMPANY), "power_mwh")
 
 
 def concept_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """Pearson correlation between every pair of concept, production and margin columns."""
-    p = LedgerPipeline(spark, folder)
+    p = LedgerChain(spark, folder)
     cols = list(p.catalog.modelled_columns)
     filled = p.model_table.select(
         *[F.coalesce(F.col(c), F.lit(0)).cast("double").alias(c) for c in cols],
@@ -86,47 +86,47 @@ def concept_correlation(spark: SparkSession, folder: str) -> DataFrame:
 
 def sample_model_rows(spark: SparkSession, folder: str, n: int = 20, seed: int = 42) -> DataFrame:
     """A seeded uniform sample of exactly n rows of the wide model table."""
-    return sample_rows(LedgerPipeline(spark, folder).model_table, n, seed, ["month", "unit", "technology"])
+    return sample_rows(LedgerChain(spark, folder).model_table, n, seed, ["month", "unit", "technology"])
 
 
 def integral_margin(spark: SparkSession, folder: str) -> DataFrame:
     """Integral margin per unit and month with production and technology number."""
-    return LedgerPipeline(spark, folder).margins
+    return LedgerChain(spark, folder).margins
 
 
 def margin_outlier_filter(spark: SparkSession, folder: str) -> DataFrame:
     """Margin rows within two standard deviations in production, margin and technology number."""
-    return margins.margin_outlier_filter(LedgerPipeline(spark, folder).margins)
+    return margins.margin_outlier_filter(LedgerChain(spark, folder).margins)
 
 
 def extreme_margins(spark: SparkSession, folder: str) -> DataFrame:
     """The five highest and three lowest unit-month margins."""
-    return margins.extreme_margins(LedgerPipeline(spark, folder).margins)
+    return margins.extreme_margins(LedgerChain(spark, folder).margins)
 
 
 def integral_costs(spark: SparkSession, folder: str) -> DataFrame:
     """Integral cost per unit and month with production."""
-    return LedgerPipeline(spark, folder).costs
+    return LedgerChain(spark, folder).costs
 
 
 def cost_training_set(spark: SparkSession, folder: str) -> DataFrame:
     """Rows that teach cost from production."""
-    return LedgerPipeline(spark, folder).training
+    return LedgerChain(spark, folder).training
 
 
 def technology_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """Training cost and production per month and technology."""
-    return margins.technology_monthly(LedgerPipeline(spark, folder).training)
+    return margins.technology_monthly(LedgerChain(spark, folder).training)
 
 
 def technology_series(spark: SparkSession, folder: str, technology: str = "GN") -> DataFrame:
     """Dated cost and production of one technology per unit."""
-    return margins.technology_series(LedgerPipeline(spark, folder).training, technology)
+    return margins.technology_series(LedgerChain(spark, folder).training, technology)
 
 
 def forecast_features(spark: SparkSession, folder: str) -> DataFrame:
     """Thirteen features and the label of the final cost model."""
-    return LedgerPipeline(spark, folder).forecast
+    return LedgerChain(spark, folder).forecast
 
 
 def balance_gaps(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from plantledger.catalog import COMPETITORS, PUMPED_STORAGE
-from plantledger.jobs.pipeline import LedgerPipeline
+from plantledger.jobs.chain import LedgerChain
 from plantledger.modeling import evaluation, trees
 from plantledger.modeling.features import assemble, standard_scale
 from plantledger.modeling.kernel import fourier_features, kernel_regression
@@ -33,7 +33,7 @@ FOLDS = 5
 
 def round_one_rows(spark: SparkSession, folder: str) -> DataFrame:
     """cost_training_set rows with their split, written once and read back."""
-    split = assign_split(LedgerPipeline(spark, folder).training, "unit", "month", FOLDS)
+    split = assign_split(LedgerChain(spark, folder).training, "unit", "month", FOLDS)
     return materialize(split, spark, "round_one_rows").persist()
 
 
@@ -52,7 +52,7 @@ def _train(rows):
 
 def cost_split(spark: SparkSession, folder: str) -> DataFrame:
     """Seeded hold-out split and five folds of the cost training rows."""
-    split = assign_split(LedgerPipeline(spark, folder).training, "unit", "month", FOLDS)
+    split = assign_split(LedgerChain(spark, folder).training, "unit", "month", FOLDS)
     return split.select(*KEYS, "is_test", "fold")
 
 
@@ -313,7 +313,7 @@ def model_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
 
 def coarse_grain_models(spark: SparkSession, folder: str) -> DataFrame:
     """Linear fit and a tuned forest on technology-month totals."""
-    monthly = monthly_totals(LedgerPipeline(spark, folder).training)
+    monthly = monthly_totals(LedgerChain(spark, folder).training)
     rows = materialize(assign_split(monthly, "technology", "month", FOLDS), spark, "coarse_rows").persist()
     linear = _predictions(_test(rows), fit_least_squares(_train(rows), ROUND_ONE, "cost").predict(),
                           ["month", "technology"])
@@ -338,7 +338,7 @@ def competitor_margin_estimate(spark: SparkSession, folder: str, estimates_path:
     applied to the competitors' unit-months with production; the estimates are written
     as a table and returned.
     """
-    p = LedgerPipeline(spark, folder)
+    p = LedgerChain(spark, folder)
     rows = round_one_rows(spark, folder)
     model = trees.boosted_trees(100, 0.1, 6, 0.7, 1.0).fit(assemble(_train(rows), ROUND_ONE))
     keys = ["month", "unit", "company", "technology"]
@@ -370,7 +370,7 @@ def competitor_margin_estimate(spark: SparkSession, folder: str, estimates_path:
 
 def scaled_rows(spark: SparkSession, folder: str, drop: DataFrame | None = None) -> DataFrame:
     """forecast_features with split, scaled on training rows; ``drop`` removes rows by key first."""
-    features = LedgerPipeline(spark, folder).forecast
+    features = LedgerChain(spark, folder).forecast
     if drop is not None:
         features = features.join(drop.select(*KEYS), KEYS, "left_anti")
     split = assign_split(features, "unit", "month", FOLDS)

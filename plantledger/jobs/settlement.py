@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plantledger.jobs.pipeline import LedgerPipeline
+from plantledger.jobs.chain import LedgerChain
 from plantledger.operators.stats import approx_describe, profile_table
 from plantledger.plans import settlements as plan
 from plantledger.plans.upsert import MonthlyLedgerStore
@@ -18,17 +18,17 @@ AMOUNT_COLUMNS = ["q_v_tot", "q_c_tot", "i_v_tot", "i_c_tot"]
 
 def settlement_amounts(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly net euros per unit, company, technology and market."""
-    return LedgerPipeline(spark, folder).amounts_only
+    return LedgerChain(spark, folder).amounts_only
 
 
 def settlement_energy(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly net MWh per unit, company, technology and market of the settling markets."""
-    return LedgerPipeline(spark, folder).energy
+    return LedgerChain(spark, folder).energy
 
 
 def settled_markets(spark: SparkSession, folder: str) -> DataFrame:
     """Markets of the euro ledger with their months and rows."""
-    return plan.settled_markets(LedgerPipeline(spark, folder).amounts_only)
+    return plan.settled_markets(LedgerChain(spark, folder).amounts_only)
 
 
 def settlement_codes(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,12 +45,12 @@ def settlement_bad_dates(spark: SparkSession, folder: str, quarantine_path: str
 
 def technology_ranking(spark: SparkSession, folder: str, year: int = 2018) -> DataFrame:
     """Technologies ranked by one year's settled euros."""
-    return plan.technology_ranking(LedgerPipeline(spark, folder).amounts_only, year)
+    return plan.technology_ranking(LedgerChain(spark, folder).amounts_only, year)
 
 
 def concept_trend(spark: SparkSession, folder: str, year: int = 2018) -> DataFrame:
     """One year's monthly euros per market, within a billion euros either way."""
-    return plan.concept_trend(LedgerPipeline(spark, folder).amounts_only, year)
+    return plan.concept_trend(LedgerChain(spark, folder).amounts_only, year)
 
 
 def profile_settlements(spark: SparkSession, folder: str) -> DataFrame:
