@@ -69,10 +69,22 @@ def grid_search(estimator, grid: dict, train: DataFrame, metric: str, order_keys
     for combo in combos:
         maps.append({estimator.getParam(n): v for n, v in combo.items()})
     evaluator = RegressionEvaluator(labelCol="cost", predictionCol="prediction", metricName=metric)
-    cv = CrossValidator(estimator=estimator, estimatorParamMaps=maps or builder.build(),
-                        evaluator=evaluator, numFolds=folds, foldCol="fold",
-                        parallelism=parallelism, seed=SEED)
-    fitted = cv.fit(train)
+
+    def cross_validate(concurrency: int):
+        cv = CrossValidator(estimator=estimator, estimatorParamMaps=maps or builder.build(),
+                            evaluator=evaluator, numFolds=folds, foldCol="fold",
+                            parallelism=concurrency, seed=SEED)
+        return cv.fit(train)
+
+    try:
+        fitted = cross_validate(parallelism)
+    except Exception as err:
+        # Many concurrent MLlib fits occasionally fail while reading their parameters
+        # ("Cannot parse null string"); the fits are deterministic, so rerun them once
+        # with less concurrency. Any other error is raised as it is.
+        if "Cannot parse null string" not in str(err):
+            raise
+        fitted = cross_validate(max(1, parallelism // 2))
     scores = list(fitted.avgMetrics)
     best = min(range(len(combos)), key=lambda i: (scores[i], *[combos[i][k] for k in order_keys]))
     cv_best = min(range(len(combos)), key=lambda i: scores[i])
