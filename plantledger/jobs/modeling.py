@@ -13,7 +13,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from plantledger.catalog import COMPETITORS, PUMPED_STORAGE
+from plantledger.catalog import COMPETITORS, PUMPED_STORAGE, technology_number
 from plantledger.jobs.chain import LedgerChain
 from plantledger.modeling import evaluation, trees
 from plantledger.modeling.features import assemble, standard_scale
@@ -27,7 +27,6 @@ from plantledger.session import materialize, work_path
 
 KEYS = ["month", "unit", "technology"]
 ROUND_ONE = ["month", "num_tech", "power_mwh"]
-PREDICTION_COLUMNS = ["month", "unit", "technology", "cost", "prediction", "residual"]
 FOLDS = 5
 
 
@@ -351,8 +350,6 @@ def competitor_margin_estimate(spark: SparkSession, folder: str, estimates_path:
         p.amounts.where(F.col("company").isin(*COMPETITORS))
         .groupBy(*keys).agg(F.sum("value").alias("euros"))
     )
-    from plantledger.catalog import technology_number
-
     units = production.join(revenue, keys, "left").select(
         *keys, F.col("mwh").cast("double").alias("power_mwh"),
         F.coalesce(F.col("euros"), F.lit(0)).cast("double").alias("revenue"),
@@ -435,11 +432,10 @@ def final_grid(spark, rows, grid=None, rounds: int = 500):
     result = trees.grid_search(est, grid, train, "mse", ["stepSize", "maxDepth", "featureSubsetStrategy"])
     pred = _predictions(result.best_model.transform(data.where(F.col("is_test"))), F.col("prediction"))
     test_mse = evaluation.squared_error(pred).first()["mse"]
-    share = {"all": 1.0}
     out = []
     for i, c in enumerate(result.candidates):
         s = c["featureSubsetStrategy"]
-        out.append((float(c["stepSize"]), int(c["maxDepth"]), share.get(s, None) or float(s),
+        out.append((float(c["stepSize"]), int(c["maxDepth"]), 1.0 if s == "all" else float(s),
                     float(result.scores[i]), i == result.best_index,
                     float(test_mse) if i == result.best_index else None))
     return spark.createDataFrame(out, "learning_rate double, max_depth int, feature_share double, "
