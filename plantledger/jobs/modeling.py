@@ -1,5 +1,5 @@
-"""Cost-model jobs: round one (month, technology number and MWh, unscaled) and round two
-(thirteen scaled forecast features), with their tuning and evaluation.
+"""Cost-model jobs: the base models (month, technology number and MWh, unscaled) and the
+forecast models (thirteen scaled forecast features), with their tuning and evaluation.
 
 Training inputs are small aggregates of the ledger (one row per unit and month), but
 every job still reads the whole tables; the split rows are written once to the work
@@ -26,14 +26,14 @@ from plantledger.plans.margins import FORECAST_FEATURES, technology_monthly as m
 from plantledger.session import materialize, work_path
 
 KEYS = ["month", "unit", "technology"]
-ROUND_ONE = ["month", "num_tech", "power_mwh"]
+BASE_FEATURES = ["month", "num_tech", "power_mwh"]
 FOLDS = 5
 
 
-def round_one_rows(spark: SparkSession, folder: str) -> DataFrame:
+def base_model_rows(spark: SparkSession, folder: str) -> DataFrame:
     """cost_training_set rows with their split, written once and read back."""
     split = assign_split(LedgerChain(spark, folder).training, "unit", "month", FOLDS)
-    return materialize(split, spark, "round_one_rows").persist()
+    return materialize(split, spark, "base_model_rows").persist()
 
 
 def _predictions(rows: DataFrame, prediction, keys=KEYS) -> DataFrame:
@@ -58,13 +58,13 @@ def cost_split(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- linear model
 
 def linear_predictions(rows: DataFrame) -> DataFrame:
-    fit = fit_least_squares(_train(rows), ROUND_ONE, "cost")
+    fit = fit_least_squares(_train(rows), BASE_FEATURES, "cost")
     return _predictions(_test(rows), fit.predict())
 
 
 def linear_cost_model(spark: SparkSession, folder: str) -> DataFrame:
     """Least-squares predictions of cost for the held-out rows."""
-    return linear_predictions(round_one_rows(spark, folder))
+    return linear_predictions(base_model_rows(spark, folder))
 
 
 def absolute_error(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,14 +82,14 @@ def residual_histogram(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- nearest neighbours
 
 def _knn_test_predictions(rows: DataFrame, k: int) -> DataFrame:
-    neighbours = nearest_neighbours(_test(rows), _train(rows), ROUND_ONE, "cost", k, KEYS, ["unit", "month"])
+    neighbours = nearest_neighbours(_test(rows), _train(rows), BASE_FEATURES, "cost", k, KEYS, ["unit", "month"])
     pred = knn_predict(neighbours, KEYS, "cost", k)
     return _predictions(_test(rows).join(pred, KEYS, "left"), F.col("prediction"))
 
 
 def knn_cost_model(spark: SparkSession, folder: str, k: int = 15) -> DataFrame:
     """Mean cost of the k nearest training rows for every held-out row."""
-    return _knn_test_predictions(round_one_rows(spark, folder), k)
+    return _knn_test_predictions(base_model_rows(spark, folder), k)
 
 
 def knn_grid(rows: DataFrame, ks=range(3, 50)) -> DataFrame:
@@ -105,13 +105,13 @@ def knn_grid(rows: DataFrame, ks=range(3, 50)) -> DataFrame:
     queries = train.withColumn("g", F.col("fold"))
     serve = F.explode(F.array(*[F.lit(f) for f in range(FOLDS)]))
     refs = train.withColumn("g", serve).where(F.col("g") != F.col("fold"))
-    cv_neighbours = nearest_neighbours(queries, refs, ROUND_ONE, "cost", kmax, KEYS, ["unit", "month"],
+    cv_neighbours = nearest_neighbours(queries, refs, BASE_FEATURES, "cost", kmax, KEYS, ["unit", "month"],
                                        group="g")
     cv_pred = knn_predict_all_k(cv_neighbours, KEYS, "cost", ks).join(
         train.select(*KEYS, "cost", "fold"), KEYS)
     per_fold = cv_pred.groupBy("k", "fold").agg(F.avg(F.abs(F.col("cost") - F.col("prediction"))).alias("mae"))
     cv = per_fold.groupBy("k").agg(F.avg("mae").alias("cv_mae"))
-    test_neighbours = nearest_neighbours(_test(rows), train, ROUND_ONE, "cost", kmax, KEYS, ["unit", "month"])
+    test_neighbours = nearest_neighbours(_test(rows), train, BASE_FEATURES, "cost", kmax, KEYS, ["unit", "month"])
     test_pred = knn_predict_all_k(test_neighbours, KEYS, "cost", ks).join(_test(rows).select(*KEYS, "cost"), KEYS)
     test = test_pred.groupBy("k").agg(F.avg(F.abs(F.col("cost") - F.col("prediction"))).alias("test_mae"))
     best = F.row_number().over(Window.orderBy("cv_mae", "k")) == 1
@@ -125,7 +125,7 @@ def knn_grid(rows: DataFrame, ks=range(3, 50)) -> DataFrame:
 
 def knn_grid_search(spark: SparkSession, folder: str) -> DataFrame:
     """Neighbour count from 3 to 49 chosen by five-fold cross-validated MAE."""
-    return knn_grid(round_one_rows(spark, folder))
+    return knn_grid(base_model_rows(spark, folder))
 
 
 def knn_lsh_cost_model(spark: SparkSession, folder: str, k: int = 15) -> DataFrame:
@@ -136,14 +136,14 @@ def knn_lsh_cost_model(spark: SparkSession, folder: str, k: int = 15) -> DataFra
     radius. A row with fewer candidates averages the ones it has, and a row without
     any gets the training mean; ``candidates`` reports how many were used.
     """
-    rows = round_one_rows(spark, folder)
+    rows = base_model_rows(spark, folder)
     train, test = _train(rows), _test(rows)
     stats = train.agg(F.count(F.lit(1)).alias("n"), F.avg("cost").alias("mean"),
                       *[(F.max(F.col(f).cast("double")) - F.min(F.col(f).cast("double"))).alias(f)
-                        for f in ROUND_ONE]).first()
-    spread = max(stats[f] or 0.0 for f in ROUND_ONE) or 1.0
+                        for f in BASE_FEATURES]).first()
+    spread = max(stats[f] or 0.0 for f in BASE_FEATURES) or 1.0
     radius = max(spread * 4 * k / max(stats["n"], 1), 1e-9)
-    neighbours = lsh_neighbours(test, train, ROUND_ONE, "cost", k, KEYS, ["unit", "month"],
+    neighbours = lsh_neighbours(test, train, BASE_FEATURES, "cost", k, KEYS, ["unit", "month"],
                                 threshold=radius, bucket_length=radius)
     pred = neighbours.groupBy(*KEYS).agg(F.avg("cost").alias("nn_mean"), F.count(F.lit(1)).alias("candidates"))
     joined = test.join(pred, KEYS, "left")
@@ -157,8 +157,8 @@ def knn_lsh_cost_model(spark: SparkSession, folder: str, k: int = 15) -> DataFra
 
 def kernel_predictions(rows: DataFrame, dimensions: int = 200) -> DataFrame:
     is_train = ~F.col("is_test")
-    inputs = [f"x_{f}" for f in ROUND_ONE]
-    scaled = standard_scale(rows.select("*", *[F.col(f).alias(x) for f, x in zip(ROUND_ONE, inputs)]),
+    inputs = [f"x_{f}" for f in BASE_FEATURES]
+    scaled = standard_scale(rows.select("*", *[F.col(f).alias(x) for f, x in zip(BASE_FEATURES, inputs)]),
                             inputs, is_train)
     label_mean, label_std = fit_moments(rows.where(is_train), ["cost"])["cost"]
     label_std = label_std or 1.0
@@ -173,12 +173,12 @@ def kernel_predictions(rows: DataFrame, dimensions: int = 200) -> DataFrame:
 
 def kernel_cost_model(spark: SparkSession, folder: str) -> DataFrame:
     """RBF kernel regression of cost (random Fourier features), scored on held-out rows."""
-    return kernel_predictions(round_one_rows(spark, folder))
+    return kernel_predictions(base_model_rows(spark, folder))
 
 
 # ---------------------------------------------------------------- trees
 
-def _fit_predict(estimator, rows: DataFrame, features=ROUND_ONE) -> DataFrame:
+def _fit_predict(estimator, rows: DataFrame, features=BASE_FEATURES) -> DataFrame:
     data = assemble(rows, features)
     model = estimator.fit(data.where(~F.col("is_test")))
     return _predictions(model.transform(data.where(F.col("is_test"))), F.col("prediction"))
@@ -186,12 +186,12 @@ def _fit_predict(estimator, rows: DataFrame, features=ROUND_ONE) -> DataFrame:
 
 def tree_cost_model(spark: SparkSession, folder: str) -> DataFrame:
     """One regression tree of depth at most 10."""
-    return _fit_predict(trees.decision_tree(10), round_one_rows(spark, folder))
+    return _fit_predict(trees.decision_tree(10), base_model_rows(spark, folder))
 
 
 def boosted_cost_model(spark: SparkSession, folder: str) -> DataFrame:
     """Boosted trees: 100 rounds, rate 0.1, 70% of rows per round, depth at most 6."""
-    return _fit_predict(trees.boosted_trees(100, 0.1, 6, 0.7, 1.0), round_one_rows(spark, folder))
+    return _fit_predict(trees.boosted_trees(100, 0.1, 6, 0.7, 1.0), base_model_rows(spark, folder))
 
 
 def _grid_frame(spark, result: trees.GridResult, columns: dict, metric: str, test_score) -> DataFrame:
@@ -205,7 +205,7 @@ def _grid_frame(spark, result: trees.GridResult, columns: dict, metric: str, tes
     return spark.createDataFrame(out, f"{params}, cv_{metric} double, best boolean, test_{metric} double")
 
 
-def _tuned(spark, rows, estimator, grid, order, metric, columns, features=ROUND_ONE):
+def _tuned(spark, rows, estimator, grid, order, metric, columns, features=BASE_FEATURES):
     data = assemble(rows, features)
     train = data.where(~F.col("is_test"))
     result = trees.grid_search(estimator, grid, train, metric, order)
@@ -218,7 +218,7 @@ def _tuned(spark, rows, estimator, grid, order, metric, columns, features=ROUND_
     return _grid_frame(spark, result, columns, metric, value), pred
 
 
-def forest_depth_grid(spark, rows, leaves, tree_counts, depths, key=KEYS, features=ROUND_ONE,
+def forest_depth_grid(spark, rows, leaves, tree_counts, depths, key=KEYS, features=BASE_FEATURES,
                       parallelism: int = 8):
     """Five-fold MAE of random forests over leaf size x tree count x depth, and the best one.
 
@@ -272,7 +272,7 @@ def forest_grid(spark, rows):
 
 def forest_grid_search(spark: SparkSession, folder: str) -> DataFrame:
     """A 500-tree random forest tuned over leaf size 1-3 and depth 3-19 by five-fold MAE."""
-    return forest_grid(spark, round_one_rows(spark, folder))[0]
+    return forest_grid(spark, base_model_rows(spark, folder))[0]
 
 
 def boosted_grid(spark, rows):
@@ -284,14 +284,14 @@ def boosted_grid(spark, rows):
 
 def boosted_grid_search(spark: SparkSession, folder: str) -> DataFrame:
     """Boosted trees (100 rounds, 30% of features) tuned over rate and depth by five-fold MAE."""
-    return boosted_grid(spark, round_one_rows(spark, folder))[0]
+    return boosted_grid(spark, base_model_rows(spark, folder))[0]
 
 
 # ---------------------------------------------------------------- comparisons
 
 def model_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
-    """The eight round-one models scored on the same held-out rows."""
-    rows = round_one_rows(spark, folder)
+    """The eight base models scored on the same held-out rows."""
+    rows = base_model_rows(spark, folder)
     knn = knn_grid(rows).where("best").first()
     preds = {
         "linear": linear_predictions(rows),
@@ -314,7 +314,7 @@ def coarse_grain_models(spark: SparkSession, folder: str) -> DataFrame:
     """Linear fit and a tuned forest on technology-month totals."""
     monthly = monthly_totals(LedgerChain(spark, folder).training)
     rows = materialize(assign_split(monthly, "technology", "month", FOLDS), spark, "coarse_rows").persist()
-    linear = _predictions(_test(rows), fit_least_squares(_train(rows), ROUND_ONE, "cost").predict(),
+    linear = _predictions(_test(rows), fit_least_squares(_train(rows), BASE_FEATURES, "cost").predict(),
                           ["month", "technology"])
     lin = evaluation.absolute_error(linear).first()
     cv, best, forest = forest_depth_grid(spark, rows, list(range(1, 10)), [100, 150, 200], [2, 3, 4],
@@ -338,8 +338,8 @@ def competitor_margin_estimate(spark: SparkSession, folder: str, estimates_path:
     as a table and returned.
     """
     p = LedgerChain(spark, folder)
-    rows = round_one_rows(spark, folder)
-    model = trees.boosted_trees(100, 0.1, 6, 0.7, 1.0).fit(assemble(_train(rows), ROUND_ONE))
+    rows = base_model_rows(spark, folder)
+    model = trees.boosted_trees(100, 0.1, 6, 0.7, 1.0).fit(assemble(_train(rows), BASE_FEATURES))
     keys = ["month", "unit", "company", "technology"]
     production = (
         p.energy.where(F.col("company").isin(*COMPETITORS) & ~F.col("technology").isin(*PUMPED_STORAGE))
@@ -355,7 +355,7 @@ def competitor_margin_estimate(spark: SparkSession, folder: str, estimates_path:
         F.coalesce(F.col("euros"), F.lit(0)).cast("double").alias("revenue"),
         technology_number(F.col("technology")).alias("num_tech"),
     )
-    scored = model.transform(assemble(units, ROUND_ONE))
+    scored = model.transform(assemble(units, BASE_FEATURES))
     out = scored.select(*keys, "power_mwh", "revenue", F.col("prediction").alias("estimated_cost"),
                         (F.col("revenue") + F.col("prediction")).alias("estimated_margin"))
     path = estimates_path or work_path(spark, "competitor_estimates")
@@ -363,7 +363,7 @@ def competitor_margin_estimate(spark: SparkSession, folder: str, estimates_path:
     return spark.read.parquet(path)
 
 
-# ---------------------------------------------------------------- round two
+# ---------------------------------------------------------------- forecast models
 
 def scaled_rows(spark: SparkSession, folder: str, drop: DataFrame | None = None) -> DataFrame:
     """forecast_features with split, scaled on training rows; ``drop`` removes rows by key first."""
@@ -392,7 +392,7 @@ def _final_fit(rows: DataFrame):
 
 def final_boosted_model(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """The final booster on scaled features; the fitted model is saved for later scoring."""
-    rows = materialize(scaled_rows(spark, folder), spark, "round_two_rows").persist()
+    rows = materialize(scaled_rows(spark, folder), spark, "forecast_model_rows").persist()
     model, pred = _final_fit(rows)
     model.write().save(model_path or work_path(spark, "final_boosted_model"))
     return pred
@@ -415,7 +415,7 @@ def fold_scores(rows: DataFrame, estimator, features, parallelism: int = FOLDS)
 
 def boosted_cross_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Five-fold squared error of the final booster's settings on the training rows."""
-    rows = materialize(scaled_rows(spark, folder), spark, "round_two_rows").persist()
+    rows = materialize(scaled_rows(spark, folder), spark, "forecast_model_rows").persist()
     scores = fold_scores(rows, trees.boosted_trees(**FINAL_BOOSTER), FORECAST_FEATURES)
     return spark.createDataFrame(scores, "fold int, rows long, mse double")
 
@@ -444,7 +444,7 @@ def final_grid(spark, rows, grid=None, rounds: int = 500):
 
 def final_boosted_grid_search(spark: SparkSession, folder: str) -> DataFrame:
     """The final booster tuned over rate, depth and feature share by five-fold MSE (500 rounds)."""
-    rows = materialize(scaled_rows(spark, folder), spark, "round_two_rows").persist()
+    rows = materialize(scaled_rows(spark, folder), spark, "forecast_model_rows").persist()
     return final_grid(spark, rows)
 
 
@@ -460,9 +460,9 @@ DIAGNOSTIC = {"comment": "diagnostic: rows were removed using held-out residuals
 
 
 def _trimmed_refit(spark: SparkSession, folder: str):
-    rows = materialize(scaled_rows(spark, folder), spark, "round_two_rows").persist()
+    rows = materialize(scaled_rows(spark, folder), spark, "forecast_model_rows").persist()
     _, before = _final_fit(rows)
-    before = materialize(before, spark, "round_two_predictions")
+    before = materialize(before, spark, "forecast_predictions")
     worst = (before.withColumn("abs_r", F.abs("residual"))
              .orderBy(F.col("abs_r").desc(), "unit", "month").limit(5).select(*KEYS))
     refit_rows = materialize(scaled_rows(spark, folder, drop=worst), spark, "trimmed_rows").persist()

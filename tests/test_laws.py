@@ -65,9 +65,9 @@ def test_competitor_estimates_keep_the_margin_identity(spark, data_root):
         ") where company in ('EMPRESA2', 'EMPRESA3') and technology not in ('BX', 'BP') group by all "
         "having sum(value) > 0").fetchall())
     assert {(r.month, r.unit, r.company, r.technology): r.power_mwh for r in rows} == pytest.approx(want)
-    split = modeling.round_one_rows(spark, folder)
-    model = trees.boosted_trees(100, 0.1, 6, 0.7, 1.0).fit(assemble(split.where(~F.col("is_test")), modeling.ROUND_ONE))
-    test = model.transform(assemble(split.where(F.col("is_test")), modeling.ROUND_ONE))
+    split = modeling.base_model_rows(spark, folder)
+    model = trees.boosted_trees(100, 0.1, 6, 0.7, 1.0).fit(assemble(split.where(~F.col("is_test")), modeling.BASE_FEATURES))
+    test = model.transform(assemble(split.where(F.col("is_test")), modeling.BASE_FEATURES))
     mean = split.where(~F.col("is_test")).agg(F.avg("cost")).first()[0]
     mae = test.agg(F.avg(F.abs(F.col("cost") - F.col("prediction")))).first()[0]
     mean_mae = test.agg(F.avg(F.abs(F.col("cost") - F.lit(mean)))).first()[0]
