@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantledger.llm import sharding, warc
+from plantledger.llm import bpe, sharding, warc
 from plantledger.session import materialize, work_path
 
 
@@ -43,3 +45,13 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     return responses.unionByName(revisits.select(
         "page_id", F.col("stored_bytes").alias("payload_bytes"),
         F.coalesce("stored_digest", "payload_digest").alias("payload_digest"), "record_type", "refers_to"))
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's token ids and of the text they decode to."""
+    return bpe.encoding_digests(read_table(spark, folder, "documents"), "doc_id", "text", word_vocabulary())
+
+
+def word_vocabulary() -> str:
+    """The word-level vocabulary file of the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
