@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantledger.llm import bpe, sharding, warc
+from plantledger.llm import bpe, ngram_join, sharding, warc
 from plantledger.session import materialize, work_path
 
 
@@ -47,6 +47,11 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce("stored_digest", "payload_digest").alias("payload_digest"), "record_type", "refers_to"))
 
 
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The component of each document under links of 90 % similarity on three-word shingles."""
+    return ngram_join.similarity_components(read_table(spark, folder, "documents"), "doc_id", "text", width=3, percent=90)
+
+
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the text they decode to."""
     return bpe.encoding_digests(read_table(spark, folder, "documents"), "doc_id", "text", word_vocabulary())
