@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantledger.llm import bpe, ngram_join, sharding, warc
+from plantledger.llm import bpe, decontaminate, ngram_join, passages, sharding, warc
 from plantledger.session import materialize, work_path
 
 
@@ -52,6 +52,18 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     return ngram_join.similarity_components(read_table(spark, folder, "documents"), "doc_id", "text", width=3, percent=90)
 
 
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages of 20 or more words that an earlier document holds."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return passages.remove_repeats(docs, "doc_id", "text", least_words=20)
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold 80 % or more of a benchmark item's five-word shingles, with the item."""
+    return decontaminate.contained_items(read_table(spark, folder, "documents"), "doc_id", "text",
+                                         read_table(spark, folder, "benchmark"), "item_id", "text")
+
+
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the text they decode to."""
     return bpe.encoding_digests(read_table(spark, folder, "documents"), "doc_id", "text", word_vocabulary())

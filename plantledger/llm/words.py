@@ -15,6 +15,9 @@ import pyarrow as pa
 WHITE = np.zeros(256, dtype=bool)
 WHITE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 
+#: White space and ASCII punctuation: between these lie letters, digits and other scripts.
+NO_LETTER = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
+
 CHUNK_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 _MASK = (1 << 64) - 1
@@ -86,10 +89,13 @@ def _bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def split_words(texts: pa.Array, fold_case: bool) -> Words:
-    """Words of every text; null texts have none. ``fold_case`` ignores the case of A-Z."""
+def split_words(texts: pa.Array, fold_case: bool, between: np.ndarray = WHITE) -> Words:
+    """Words of every text; null texts have none. ``fold_case`` ignores the case of A-Z.
+
+    ``between`` marks the byte values that separate words.
+    """
     data, offsets = _bytes_of(texts)
-    inside = ~WHITE[data]
+    inside = ~between[data]
     first = inside.copy()
     first[1:] &= ~inside[:-1]
     last = inside.copy()
