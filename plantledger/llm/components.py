@@ -30,11 +30,8 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     null end and links of a node to itself are ignored.
     """
     spark = edges.sparkSession
-    stars = materialize(
-        edges.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).where(f"`{a}` != `{b}`").distinct()
-        if a != "a" or b != "b" else
-        edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct(),
-        spark, "component-edges")
+    links = edges.selectExpr(f"greatest({a}, {b}) AS a", f"least({a}, {b}) AS b").where("a != b").distinct()
+    stars = materialize(links, spark, "component-links")
     before = None
     while True:
         both = stars.selectExpr("a AS u", "b AS v").union(stars.selectExpr("b AS u", "a AS v"))

@@ -13,6 +13,7 @@ from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,11 +28,15 @@ _FACTORS = np.random.default_rng(7).integers(1, 1 << 63, size=HASHES, dtype=np.u
 _NONE = np.uint64((1 << 64) - 1)
 
 
+def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    return shingles(split_words(pc.utf8_lower(texts), fold_case=False, between=NO_LETTER), width)
+
+
 class ItemIndex:
     """MinHash values of a block of items, by size class."""
 
     def __init__(self, texts: pa.Array, width: int):
-        rows, keys = shingles(split_words(texts, fold_case=True, between=NO_LETTER), width)
+        rows, keys = _shingles(texts, width)
         bounds = np.searchsorted(rows, np.arange(len(texts) + 1))
         self.sets = [np.unique(keys[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
         self.classes: dict[int, list[dict[int, list[int]]]] = {}
@@ -85,7 +90,7 @@ def contained_items(docs: DataFrame, doc_id: str, text: str, items: DataFrame, i
                     width: int = 5, percent: int = 80, items_bytes: int = 16 << 20) -> DataFrame:
     """(doc id, item id, ``containment``): items with ``percent`` or more of their shingles in a document.
 
-    Words are runs of letters and digits, case of A-Z ignored. An item of fewer than
+    Words are runs of letters and digits in lower case. An item of fewer than
     ``width`` words is only found where it is a whole document. Empty and null items are
     found nowhere. Every document is searched for every item: the items are taken in
     blocks of about ``items_bytes`` of text, with one pass over the documents for each
@@ -101,7 +106,7 @@ def contained_items(docs: DataFrame, doc_id: str, text: str, items: DataFrame, i
             index = ItemIndex(texts, width)
             for batch in batches:
                 for part in slices(batch, text):
-                    rows, keys = shingles(split_words(part.column(1), fold_case=True, between=NO_LETTER), width)
+                    rows, keys = _shingles(part.column(1), width)
                     at, which, shares = [], [], []
                     for row, item in sorted(index.candidates(rows, keys)):
                         a, b = np.searchsorted(rows, (row, row + 1))

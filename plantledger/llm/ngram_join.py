@@ -15,67 +15,88 @@ documents, and every document still gets the component that all links give it.
 from __future__ import annotations
 
 import hashlib
-from fractions import Fraction
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantledger.llm.components import connected_components
-from plantledger.llm.words import shingles, slices, split_words
+from plantledger.llm.words import run_sums, shingles, slices, split_words
 from plantledger.session import materialize
 
-#: Counters of the n-gram frequency sketch. They order the n-grams; any order gives the same result.
-SLOTS = 1 << 22
+#: Counters of the frequency sketch, for n-grams and again for words. They order the n-grams; any order gives the same result.
+SLOT_BITS = 22
+SLOTS = 1 << SLOT_BITS
 PARITY_WORDS = 8
 
 
-def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, int]:
-    """(row, key) of the distinct n-grams of each text, ordered by row and key."""
-    rows, keys = shingles(split_words(texts, fold_case=True), width)
-    order = np.argsort(keys)
-    order = order[np.argsort(rows[order].astype(np.uint16 if len(texts) < 1 << 16 else np.int64), kind="stable")]
+def _slot(keys: np.ndarray) -> np.ndarray:
+    return (keys >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+
+
+def _by_row(rows: np.ndarray, order: np.ndarray, count: int) -> np.ndarray:
+    """``order`` with the rows together, otherwise unchanged."""
+    small = rows[order].astype(np.uint16) if count < 1 << 16 else rows[order]
+    return order[np.argsort(small, kind="stable")]
+
+
+def _ngram_sets(texts: pa.Array, width: int, weights: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """(row, key, rank) of the distinct n-grams of each text, ordered by row and key.
+
+    Low ranks mark n-grams that few texts can be expected to hold.
+    """
+    words = split_words(texts, fold_case=True)
+    rows, keys = shingles(words, width)
+    order = _by_row(rows, np.argsort(keys), len(texts))
     rows, keys = rows[order], keys[order]
     fresh = np.ones(len(keys), dtype=bool)
     fresh[1:] = (keys[1:] != keys[:-1]) | (rows[1:] != rows[:-1])
-    return rows[fresh], keys[fresh], len(texts)
-
-
-def _slot(keys: np.ndarray) -> np.ndarray:
-    return (keys >> np.uint64(64 - 22)).astype(np.int64)
+    if weights is None:
+        return rows[fresh], keys[fresh]
+    common_words = run_sums(words, width, weights[SLOTS + _slot(words.key)].astype(np.int64))[order][fresh]
+    keys = keys[fresh]
+    return rows[fresh], keys, np.minimum(common_words + 8 * weights[_slot(keys)].astype(np.int64), 65535).astype(np.uint16)
 
 
-def common_ngrams(docs: DataFrame, text: str, width: int) -> np.ndarray:
-    """How frequent the n-grams of each sketch slot are, as a coarse logarithm (0: not above the average).
+def frequency_sketch(docs: DataFrame, text: str, width: int) -> np.ndarray:
+    """How frequent the n-grams, then the words, of each hash slot are, as a coarse logarithm.
 
-    Tasks only report slots that stand out, and the result has one small number for
-    each slot, so its size is fixed.
+    Tasks only report slots that stand out (the others count as 0), and the result has
+    one small number for each slot, so its size is fixed.
     """
 
     def count(batches):
-        total = np.zeros(SLOTS, dtype=np.int64)
+        ngrams, words = np.zeros(SLOTS, dtype=np.int64), np.zeros(SLOTS, dtype=np.int64)
         for batch in batches:
             for part in slices(batch, text):
-                total += np.bincount(_slot(_shingle_sets(part.column(0), width)[1]), minlength=SLOTS)
-        high = np.flatnonzero(total > 4 + 4 * total.mean())
-        yield pa.RecordBatch.from_arrays([pa.array(high), pa.array(total[high])], ["slot", "n"])
+                split = split_words(part.column(0), fold_case=True)
+                words += np.bincount(_slot(split.key), minlength=SLOTS)
+                ngrams += np.bincount(_slot(shingles(split, width)[1]), minlength=SLOTS)
+        for begin, total in ((0, ngrams), (SLOTS, words)):
+            high = np.flatnonzero(total > 4 + 4 * total.mean())
+            yield pa.RecordBatch.from_arrays([pa.array(begin + high), pa.array(total[high])], ["slot", "n"])
 
     found = (docs.select(text).mapInArrow(count, "slot long, n long")
              .groupBy("slot").agg(F.sum("n").alias("n")).toArrow())
-    weight = np.zeros(SLOTS, dtype=np.uint16)
-    weight[found.column("slot").to_numpy()] = 1 + 64 * np.log2(1 + found.column("n").to_numpy())
-    return weight
+    weights = np.zeros(2 * SLOTS, dtype=np.uint16)
+    weights[found.column("slot").to_numpy()] = 1 + 64 * np.log2(1 + found.column("n").to_numpy())
+    return weights
+
+
+def _parities(rows: np.ndarray, keys: np.ndarray, count: int) -> list[pa.Array]:
+    """For each row, whether it has an odd number of n-grams in each of 512 hashed column blocks."""
+    bits = 64 * PARITY_WORDS
+    held = np.bincount(rows * bits + (keys % np.uint64(bits)).astype(np.int64), minlength=count * bits)
+    words = np.packbits((held & 1).astype(np.uint8).reshape(count, bits), axis=1).view(np.int64)
+    return [pa.array(words[:, i].copy()) for i in range(PARITY_WORDS)]
 
 
-def _least_overlap(size: int, other: int, percent: int) -> int:
-    """Shared n-grams that two sets need: 100 * shared >= percent * union."""
-    return ceil(Fraction(percent * (size + other), 100 + percent))
+PARITIES = [f"p{i}" for i in range(PARITY_WORDS)]
 
 
-def _rare_ngrams(docs: DataFrame, doc_id: str, text: str, width: int, percent: int, weight: np.ndarray) -> DataFrame:
-    """One row for each document: set size, digest of the set, and its rarest n-grams in the common order.
+def _rare_ngrams(docs: DataFrame, doc_id: str, text: str, width: int, percent: int, weights: np.ndarray) -> DataFrame:
+    """One row for each document: set size, digest and parities of the set, and its rarest n-grams.
 
     A set that a task has met before gets no n-grams again; equal digests link it.
     """
@@ -85,14 +106,13 @@ def _rare_ngrams(docs: DataFrame, doc_id: str, text: str, width: int, percent: i
         seen = set()
         for batch in batches:
             for part in slices(batch, text):
-                rows, keys, count = _shingle_sets(part.column(1), width)
+                rows, keys, ranks = _ngram_sets(part.column(1), width, weights)
+                count = part.num_rows
                 sizes = np.bincount(rows, minlength=count)
                 ends = np.cumsum(sizes)
                 digests = [hashlib.md5(keys[e - n:e].tobytes()).digest() if n else None for e, n in zip(ends, sizes)]
-                order = np.argsort(weight[_slot(keys)], kind="stable")
-                order = order[np.argsort(rows[order].astype(np.uint16), kind="stable")] if count < 1 << 16 else \
-                    order[np.argsort(rows[order], kind="stable")]
-                ranked, rare = keys[order].view(np.int64), []
+                ranked = keys[_by_row(rows, np.argsort(ranks, kind="stable"), count)].view(np.int64)
+                rare = []
                 for end, size, digest in zip(ends.tolist(), sizes.tolist(), digests):
                     alone = digest is None or digest in seen or size * 100 < percent * (size + 1)
                     seen.add(digest)
@@ -100,42 +120,36 @@ def _rare_ngrams(docs: DataFrame, doc_id: str, text: str, width: int, percent: i
                     rare.append(None if alone else ranked[end - size:end - size + prefix])
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
-                     pa.array(rare, pa.list_(pa.int64()))], [doc_id, "n_shingles", "digest", "rare"])
+                     pa.array(rare, pa.list_(pa.int64())), *_parities(rows, keys, count)],
+                    [doc_id, "n_shingles", "digest", "rare", *PARITIES])
 
+    parities = ", ".join(f"{p} long" for p in PARITIES)
     return docs.select(doc_id, text).mapInArrow(
-        index, f"`{doc_id}` {kind}, n_shingles long, digest binary, rare array<long>")
+        index, f"`{doc_id}` {kind}, n_shingles long, digest binary, rare array<long>, {parities}")
 
 
-def _full_sets(docs: DataFrame, doc_id: str, text: str, width: int) -> DataFrame:
-    """(doc, set, parity words) with the whole n-gram set of each document."""
+def _full_sets(docs: DataFrame, doc_id: str, text: str, width: int, pairs: DataFrame) -> DataFrame:
+    """(doc, grams): the whole n-gram sets of the documents in ``pairs``, and of few others.
+
+    A bitmap of fixed size says which documents to skip, so the texts aren't shuffled.
+    """
     kind = docs.schema[doc_id].dataType.simpleString()
+    slot = lambda column: F.pmod(F.xxhash64(column), F.lit(SLOTS))
+    wanted = np.zeros(SLOTS, dtype=bool)
+    wanted[pairs.select(F.explode(F.array(slot("a"), slot("b"))).alias("slot")).distinct().toArrow()
+           .column(0).to_numpy()] = True
 
     def build(batches):
         for batch in batches:
+            batch = batch.filter(pa.array(wanted[batch.column(2).to_numpy()]))
             for part in slices(batch, text):
-                rows, keys, count = _shingle_sets(part.column(1), width)
-                ends = np.cumsum(np.bincount(rows, minlength=count))
-                width_bits = 64 * PARITY_WORDS
-                held = np.bincount(rows * width_bits + (keys % np.uint64(width_bits)).astype(np.int64),
-                                   minlength=count * width_bits)
-                words = np.packbits((held & 1).astype(np.uint8).reshape(count, width_bits), axis=1).view(np.int64)
-                sets = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], ends)), pa.int32()),
-                                                pa.array(keys.view(np.int64)))
+                rows, keys = _ngram_sets(part.column(1), width)
+                ends = np.concatenate(([0], np.cumsum(np.bincount(rows, minlength=part.num_rows))))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), sets, *(pa.array(words[:, i].copy()) for i in range(PARITY_WORDS))],
-                    ["doc", "grams", *(f"p{i}" for i in range(PARITY_WORDS))])
-
-    parities = ", ".join(f"p{i} long" for i in range(PARITY_WORDS))
-    return docs.select(doc_id, text).mapInArrow(build, f"doc {kind}, grams array<long>, {parities}")
-
+                    [part.column(0), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys.view(np.int64)))],
+                    ["doc", "grams"])
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full overlap reaches the similarity."""
-    left = sets.selectExpr("doc AS a", "grams AS x")
-    right = sets.selectExpr("doc AS b", "grams AS y")
-    shared = F.size(F.array_intersect("x", "y"))
-    return (pairs.join(left, "a").join(right, "b")
-            .where(100 * shared >= percent * (F.size("x") + F.size("y") - shared)).select("a", "b"))
+    return docs.select(doc_id, text, slot(doc_id).alias("slot")).mapInArrow(build, f"doc {kind}, grams array<long>")
 
 
 def similarity_components(docs: DataFrame, doc_id: str, text: str, width: int, percent: int) -> DataFrame:
@@ -144,55 +158,57 @@ def similarity_components(docs: DataFrame, doc_id: str, text: str, width: int, p
     The sets hold the distinct runs of ``width`` words, the case of A-Z ignored; fewer
     words count as one run. ``component_id`` is the smallest id reachable by links. Texts
     without words (and nulls) have no n-grams and link to nothing. Ids should be unique:
-    rows that share one are linked through it. A row without an id keeps a null component
-    unless it equals another text.
+    rows that share one are linked through it. A row without an id has no component.
     """
     spark = docs.sparkSession
-    weight = common_ngrams(docs, text, width)
-    index = materialize(_rare_ngrams(docs, doc_id, text, width, percent, weight), spark, "ngram-index")
-
-    groups = index.where("digest IS NOT NULL").groupBy("digest").agg(F.min(doc_id).alias("first_id"))
-    places = index.where("rare IS NOT NULL").select(
-        F.col(doc_id).alias("doc"), F.col("n_shingles").alias("size"), F.posexplode("rare").alias("at", "gram"))
-    ends = (places.groupBy("gram")
-            .agg(F.min(F.struct("at", "size", "doc")).alias("first"), F.min("doc").alias("least"), F.max("doc").alias("most"))
-            .where("least != most").select("gram", F.col("first.doc").alias("pivot")))
-    shared = materialize(places.join(ends, "gram").select("gram", "doc", "pivot"), spark, "ngram-shared")
-
-    involved = shared.select(F.col("doc").alias(doc_id)).distinct()
-    sets = materialize(_full_sets(docs.join(involved, doc_id, "left_semi"), doc_id, text, width), spark, "ngram-sets")
-    parities = [f"p{i}" for i in range(PARITY_WORDS)]
-    marks = sets.select("doc", F.size("grams").alias("size"), *parities)
-
-    def possible(pairs: DataFrame) -> DataFrame:
-        """Drop pairs whose sizes or parities show that they share too little."""
-        apart = sum((F.bit_count(F.col(f"a_{p}").bitwiseXOR(F.col(f"b_{p}"))) for p in parities), F.lit(0))
-        return pairs.where((100 + percent) * apart <= (100 - percent) * (F.col("a_size") + F.col("b_size")))
-
-    def marked(side: str) -> DataFrame:
-        return marks.select(*(F.col(c).alias(side if c == "doc" else f"{side}_{c}") for c in marks.columns))
+    weights = frequency_sketch(docs, text, width)
+    index = materialize(_rare_ngrams(docs, doc_id, text, width, percent, weights), spark, "ngram-index")
+    named = index.where(F.col(doc_id).isNotNull())
+    marks = named.where("rare IS NOT NULL").select(F.col(doc_id).alias("doc"), F.col("n_shingles").alias("size"), *PARITIES)
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        """Rows with their columns, except the n-gram's, named after one side of a pair."""
+        return rows.select(*(F.col(c).alias(c if c == "gram" else name if c == "doc" else f"{name}_{c}")
+                             for c in rows.columns))
+
+    def possible() -> Column:
+        """Whether sizes and parities leave room for the similarity."""
+        apart = sum((F.bit_count(F.col(f"a_{p}").bitwiseXOR(F.col(f"b_{p}"))) for p in PARITIES), F.lit(0))
+        return (100 + percent) * apart <= (100 - percent) * (F.col("a_size") + F.col("b_size"))
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        """The pairs whose full overlap reaches the similarity."""
+        sets = materialize(_full_sets(docs, doc_id, text, width, pairs), spark, "ngram-sets")
+        shared = F.size(F.array_intersect("a_grams", "b_grams"))
+        held = pairs.join(side(sets, "a"), "a").join(side(sets, "b"), "b")
+        return materialize(
+            held.where(100 * shared >= percent * (F.size("a_grams") + F.size("b_grams") - shared)).select("a", "b"),
+            spark, "ngram-links")
+
+    places = named.where("rare IS NOT NULL").select(F.col(doc_id).alias("doc"), F.posexplode("rare").alias("at", "gram"))
+    columns = (places.groupBy("gram")
+               .agg(F.min(F.struct("at", "doc")).alias("first"), F.min("doc").alias("least"), F.max("doc").alias("most"))
+               .where("least != most").select("gram", F.col("first.doc").alias("pivot")))
+    shared = materialize(places.join(columns, "gram").select("gram", "doc", "pivot"), spark, "ngram-shared")
 
     stars = shared.where("doc != pivot").select(F.col("pivot").alias("a"), F.col("doc").alias("b")).distinct()
-    stars = possible(stars.join(marked("a"), "a").join(marked("b"), "b")).select("a", "b")
-    links = materialize(_linked(stars, sets, percent), spark, "ngram-links")
-    copies = index.join(groups, "digest").where(F.col(doc_id) != F.col("first_id")).select(
-        F.col("first_id").alias("a"), F.col(doc_id).alias("b"))
-    found = connected_components(links.union(copies), "a", "b")
-
-    placed = (shared.join(found, shared.doc == found.node, "left").withColumn("part", F.coalesce("component", "doc"))
-              .select("gram", "doc", "pivot", "part"))
-    ends = placed.where("doc = pivot").selectExpr("gram", "part AS pivot_part").distinct()
-    placed = materialize(placed.join(ends, "gram"), spark, "ngram-placed")
-    split = placed.where("part != pivot_part").select("gram").distinct()
-    members = placed.join(split, "gram", "left_semi")
-    tagged = members.join(marks, "doc")
-    outside = tagged.where("part != pivot_part")
-    side = lambda rows, name: rows.select(
-        "gram", *(F.col(c).alias(name if c == "doc" else f"{name}_{c}") for c in ("doc", "part", "size", *parities)))
-    pairs = side(outside, "a").join(side(tagged, "b"), "gram").where("a_part != b_part")
-    rest = possible(pairs).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    late = materialize(_linked(rest.join(stars, ["a", "b"], "left_anti"), sets, percent), spark, "ngram-late-links")
+    stars = materialize(stars.join(side(marks, "a"), "a").join(side(marks, "b"), "b").where(possible()).select("a", "b"),
+                        spark, "ngram-pairs")
+    copies = (named.join(named.where("digest IS NOT NULL").groupBy("digest").agg(F.min(doc_id).alias("a")), "digest")
+              .select("a", F.col(doc_id).alias("b")).where("a != b"))
+    links = linked(stars).union(copies)
+    found = connected_components(links, "a", "b")
+
+    placed = (shared.join(found, shared.doc == found.node, "left")
+              .select("gram", "doc", "pivot", F.coalesce("component", "doc").alias("part")))
+    pivots = placed.where("doc = pivot").select("gram", F.col("part").alias("pivot_part")).distinct()
+    placed = placed.join(pivots, "gram").drop("pivot").join(marks, "doc")
+    others = placed.where("part != pivot_part")
+    late = (side(others, "a").join(side(placed, "b"), "gram").where("a_part != b_part").where(possible())
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    tried = stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    late = materialize(late.join(tried, ["a", "b"], "left_anti"), spark, "ngram-late-pairs")
     if not late.isEmpty():
-        found = connected_components(links.union(copies).union(late), "a", "b")
+        found = connected_components(links.union(linked(late)), "a", "b")
     return (index.select(doc_id, "n_shingles").join(found, F.col(doc_id) == found.node, "left")
             .select(doc_id, "n_shingles", F.coalesce("component", doc_id).alias("component_id")))

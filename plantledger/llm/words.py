@@ -122,6 +122,22 @@ def split_words(texts: pa.Array, fold_case: bool, between: np.ndarray = WHITE) -
     return Words(data, offsets, row, start, end, mix(key))
 
 
+def run_sums(words: Words, width: int, values: np.ndarray) -> np.ndarray:
+    """Sums of a value of each word over the same runs, in the same order, as ``shingles``."""
+    sums = np.concatenate(([0], np.cumsum(values)))
+    counts = words.counts()
+    ends = np.cumsum(counts)
+    inside = words.row[:max(0, len(words.key) - width + 1)] == words.row[width - 1:]
+    first = np.flatnonzero(inside)
+    few = np.flatnonzero((counts > 0) & (counts < width))
+    if len(few):
+        begins = np.concatenate((first, ends[few] - counts[few]))
+        last = np.concatenate((first + width, ends[few]))
+        order = np.argsort(begins, kind="stable")
+        return sums[last[order]] - sums[begins[order]]
+    return sums[first + width] - sums[first]
+
+
 def shingles(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
     """(row, key) of every run of ``width`` words; a shorter text gives its whole sequence once."""
     total = len(words.key)
