@@ -22,13 +22,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantledger.llm.components import connected_components
-from plantledger.llm.words import run_sums, shingles, slices, split_words
+from plantledger.llm.words import runs, shingles, slices, split_words
 from plantledger.session import materialize
 
 #: Counters of the frequency sketch, for n-grams and again for words. They order the n-grams; any order gives the same result.
 SLOT_BITS = 22
 SLOTS = 1 << SLOT_BITS
 PARITY_WORDS = 8
+#: One in so many n-grams belongs to the column block that is compared before whole sets.
+BLOCKS = 8
 
 
 def _slot(keys: np.ndarray) -> np.ndarray:
@@ -47,14 +49,16 @@ def _ngram_sets(texts: pa.Array, width: int, weights: np.ndarray | None = None)
     Low ranks mark n-grams that few texts can be expected to hold.
     """
     words = split_words(texts, fold_case=True)
-    rows, keys = shingles(words, width)
+    first, beyond, keys = runs(words, width)
+    rows = words.row[first]
     order = _by_row(rows, np.argsort(keys), len(texts))
     rows, keys = rows[order], keys[order]
     fresh = np.ones(len(keys), dtype=bool)
     fresh[1:] = (keys[1:] != keys[:-1]) | (rows[1:] != rows[:-1])
     if weights is None:
         return rows[fresh], keys[fresh]
-    common_words = run_sums(words, width, weights[SLOTS + _slot(words.key)].astype(np.int64))[order][fresh]
+    sums = np.concatenate(([0], np.cumsum(weights[SLOTS + _slot(words.key)].astype(np.int64))))
+    common_words = (sums[beyond] - sums[first])[order][fresh]
     keys = keys[fresh]
     return rows[fresh], keys, np.minimum(common_words + 8 * weights[_slot(keys)].astype(np.int64), 65535).astype(np.uint16)
 
@@ -95,6 +99,13 @@ def _parities(rows: np.ndarray, keys: np.ndarray, count: int) -> list[pa.Array]:
 PARITIES = [f"p{i}" for i in range(PARITY_WORDS)]
 
 
+def _listed(rows: np.ndarray, keys: np.ndarray, count: int, kind: type) -> pa.Array:
+    """The keys of each row as a list, all 64 bits of them or the upper 32."""
+    keys = keys.view(np.int64) if kind is np.int64 else (keys >> np.uint64(32)).astype(np.uint32).view(np.int32)
+    return pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(np.bincount(rows, minlength=count)))), pa.int32()),
+                                    pa.array(keys))
+
+
 def _rare_ngrams(docs: DataFrame, doc_id: str, text: str, width: int, percent: int, weights: np.ndarray) -> DataFrame:
     """One row for each document: set size, digest and parities of the set, and its rarest n-grams.
 
@@ -110,6 +121,7 @@ def _rare_ngrams(docs: DataFrame, doc_id: str, text: str, width: int, percent: i
                 count = part.num_rows
                 sizes = np.bincount(rows, minlength=count)
                 ends = np.cumsum(sizes)
+                part_of = keys % np.uint64(BLOCKS) == 0
                 digests = [hashlib.md5(keys[e - n:e].tobytes()).digest() if n else None for e, n in zip(ends, sizes)]
                 ranked = keys[_by_row(rows, np.argsort(ranks, kind="stable"), count)].view(np.int64)
                 rare = []
@@ -120,20 +132,22 @@ def _rare_ngrams(docs: DataFrame, doc_id: str, text: str, width: int, percent: i
                     rare.append(None if alone else ranked[end - size:end - size + prefix])
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
-                     pa.array(rare, pa.list_(pa.int64())), *_parities(rows, keys, count)],
-                    [doc_id, "n_shingles", "digest", "rare", *PARITIES])
+                     pa.array(rare, pa.list_(pa.int64())), _listed(rows[part_of], keys[part_of], count, np.int32),
+                     *_parities(rows, keys, count)],
+                    [doc_id, "n_shingles", "digest", "rare", "block", *PARITIES])
 
     parities = ", ".join(f"{p} long" for p in PARITIES)
     return docs.select(doc_id, text).mapInArrow(
-        index, f"`{doc_id}` {kind}, n_shingles long, digest binary, rare array<long>, {parities}")
+        index, f"`{doc_id}` {kind}, n_shingles long, digest binary, rare array<long>, block array<int>, {parities}")
 
 
-def _full_sets(docs: DataFrame, doc_id: str, text: str, width: int, pairs: DataFrame) -> DataFrame:
+def _full_sets(docs: DataFrame, doc_id: str, text: str, width: int, pairs: DataFrame, kind: type) -> DataFrame:
     """(doc, grams): the whole n-gram sets of the documents in ``pairs``, and of few others.
 
     A bitmap of fixed size says which documents to skip, so the texts aren't shuffled.
     """
-    kind = docs.schema[doc_id].dataType.simpleString()
+    id_type = docs.schema[doc_id].dataType.simpleString()
+    item = "long" if kind is np.int64 else "int"
     slot = lambda column: F.pmod(F.xxhash64(column), F.lit(SLOTS))
     wanted = np.zeros(SLOTS, dtype=bool)
     wanted[pairs.select(F.explode(F.array(slot("a"), slot("b"))).alias("slot")).distinct().toArrow()
@@ -144,12 +158,9 @@ def _full_sets(docs: DataFrame, doc_id: str, text: str, width: int, pairs: DataF
             batch = batch.filter(pa.array(wanted[batch.column(2).to_numpy()]))
             for part in slices(batch, text):
                 rows, keys = _ngram_sets(part.column(1), width)
-                ends = np.concatenate(([0], np.cumsum(np.bincount(rows, minlength=part.num_rows))))
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys.view(np.int64)))],
-                    ["doc", "grams"])
+                yield pa.RecordBatch.from_arrays([part.column(0), _listed(rows, keys, part.num_rows, kind)], ["doc", "grams"])
 
-    return docs.select(doc_id, text, slot(doc_id).alias("slot")).mapInArrow(build, f"doc {kind}, grams array<long>")
+    return docs.select(doc_id, text, slot(doc_id).alias("slot")).mapInArrow(build, f"doc {id_type}, grams array<{item}>")
 
 
 def similarity_components(docs: DataFrame, doc_id: str, text: str, width: int, percent: int) -> DataFrame:
@@ -165,6 +176,7 @@ def similarity_components(docs: DataFrame, doc_id: str, text: str, width: int, p
     index = materialize(_rare_ngrams(docs, doc_id, text, width, percent, weights), spark, "ngram-index")
     named = index.where(F.col(doc_id).isNotNull())
     marks = named.where("rare IS NOT NULL").select(F.col(doc_id).alias("doc"), F.col("n_shingles").alias("size"), *PARITIES)
+    blocks = named.select(F.col(doc_id).alias("doc"), "block")
 
     def side(rows: DataFrame, name: str) -> DataFrame:
         """Rows with their columns, except the n-gram's, named after one side of a pair."""
@@ -176,14 +188,36 @@ def similarity_components(docs: DataFrame, doc_id: str, text: str, width: int, p
         apart = sum((F.bit_count(F.col(f"a_{p}").bitwiseXOR(F.col(f"b_{p}"))) for p in PARITIES), F.lit(0))
         return (100 + percent) * apart <= (100 - percent) * (F.col("a_size") + F.col("b_size"))
 
+    def overlaps(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
+        """Add ``shared``, the equal entries of a list column of both sides."""
+        sets = sets.select("doc", column)
+        return (pairs.join(side(sets, "a"), "a").join(side(sets, "b"), "b")
+                .withColumn("shared", F.size(F.array_intersect(f"a_{column}", f"b_{column}")).cast("long")))
+
+    def reaches(shared: Column) -> Column:
+        return 100 * shared >= percent * (F.col("a_size") + F.col("b_size") - shared)
+
     def linked(pairs: DataFrame) -> DataFrame:
-        """The pairs whose full overlap reaches the similarity."""
-        sets = materialize(_full_sets(docs, doc_id, text, width, pairs), spark, "ngram-sets")
-        shared = F.size(F.array_intersect("a_grams", "b_grams"))
-        held = pairs.join(side(sets, "a"), "a").join(side(sets, "b"), "b")
-        return materialize(
-            held.where(100 * shared >= percent * (F.size("a_grams") + F.size("b_grams") - shared)).select("a", "b"),
-            spark, "ngram-links")
+        """The pairs that reach the similarity: one column block is compared first, then whole sets.
+
+        Whole sets are compared by half of each key. Where keys that agree by chance could
+        decide, the whole keys are compared.
+        """
+        apart = F.size("a_block") + F.size("b_block") - 2 * F.col("shared")
+        near = materialize(
+            overlaps(pairs, blocks, "block")
+            .where((100 + percent) * apart <= (100 - percent) * (F.col("a_size") + F.col("b_size")))
+            .select("a", "b", "a_size", "b_size"), spark, "ngram-near-pairs")
+        halves = materialize(_full_sets(docs, doc_id, text, width, near, np.int32), spark, "ngram-half-sets")
+        chance = 4 + F.shiftright(F.col("a_size") * F.col("b_size"), 29)
+        met = materialize(overlaps(near, halves, "grams").where(reaches(F.col("shared")))
+                          .select("a", "b", "a_size", "b_size", reaches(F.col("shared") - chance).alias("sure")),
+                          spark, "ngram-links")
+        doubtful = met.where("NOT sure").drop("sure")
+        exact = _full_sets(docs, doc_id, text, width, doubtful, np.int64)
+        return met.where("sure").select("a", "b").union(
+            materialize(overlaps(doubtful, exact, "grams").where(reaches(F.col("shared"))).select("a", "b"),
+                        spark, "ngram-exact-links"))
 
     places = named.where("rare IS NOT NULL").select(F.col(doc_id).alias("doc"), F.posexplode("rare").alias("at", "gram"))
     columns = (places.groupBy("gram")
@@ -192,8 +226,8 @@ def similarity_components(docs: DataFrame, doc_id: str, text: str, width: int, p
     shared = materialize(places.join(columns, "gram").select("gram", "doc", "pivot"), spark, "ngram-shared")
 
     stars = shared.where("doc != pivot").select(F.col("pivot").alias("a"), F.col("doc").alias("b")).distinct()
-    stars = materialize(stars.join(side(marks, "a"), "a").join(side(marks, "b"), "b").where(possible()).select("a", "b"),
-                        spark, "ngram-pairs")
+    stars = materialize(stars.join(side(marks, "a"), "a").join(side(marks, "b"), "b").where(possible())
+                        .select("a", "b", "a_size", "b_size"), spark, "ngram-pairs")
     copies = (named.join(named.where("digest IS NOT NULL").groupBy("digest").agg(F.min(doc_id).alias("a")), "digest")
               .select("a", F.col(doc_id).alias("b")).where("a != b"))
     links = linked(stars).union(copies)
@@ -202,12 +236,15 @@ def similarity_components(docs: DataFrame, doc_id: str, text: str, width: int, p
     placed = (shared.join(found, shared.doc == found.node, "left")
               .select("gram", "doc", "pivot", F.coalesce("component", "doc").alias("part")))
     pivots = placed.where("doc = pivot").select("gram", F.col("part").alias("pivot_part")).distinct()
-    placed = placed.join(pivots, "gram").drop("pivot").join(marks, "doc")
+    placed = placed.join(pivots, "gram").drop("pivot").join(marks.select("doc", "size"), "doc")
     others = placed.where("part != pivot_part")
-    late = (side(others, "a").join(side(placed, "b"), "gram").where("a_part != b_part").where(possible())
+    sizes_fit = (100 * F.least("a_size", "b_size") >= percent * F.greatest("a_size", "b_size"))
+    late = (side(others, "a").join(side(placed, "b"), "gram").where((F.col("a_part") != F.col("b_part")) & sizes_fit)
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     tried = stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    late = materialize(late.join(tried, ["a", "b"], "left_anti"), spark, "ngram-late-pairs")
+    late = late.join(tried, ["a", "b"], "left_anti")
+    late = materialize(late.join(side(marks, "a"), "a").join(side(marks, "b"), "b").where(possible())
+                       .select("a", "b", "a_size", "b_size"), spark, "ngram-late-pairs")
     if not late.isEmpty():
         found = connected_components(links.union(linked(late)), "a", "b")
     return (index.select(doc_id, "n_shingles").join(found, F.col(doc_id) == found.node, "left")

@@ -122,46 +122,38 @@ def split_words(texts: pa.Array, fold_case: bool, between: np.ndarray = WHITE) -
     return Words(data, offsets, row, start, end, mix(key))
 
 
-def run_sums(words: Words, width: int, values: np.ndarray) -> np.ndarray:
-    """Sums of a value of each word over the same runs, in the same order, as ``shingles``."""
-    sums = np.concatenate(([0], np.cumsum(values)))
+def windows(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """(first word, key) of every run of ``width`` words within one text."""
+    length = max(0, len(words.key) - width + 1)
+    keys = np.zeros(length, dtype=np.uint64)
+    for shift in range(width):
+        keys += words.key[shift:shift + length] * np.uint64(pow(_BASE, shift, 1 << 64))
+    first = np.flatnonzero(words.row[:length] == words.row[width - 1:]) if length else np.zeros(0, dtype=np.int64)
+    return first, mix(keys[first])
+
+
+def runs(words: Words, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(first word, word after the last, key) of every run of ``width`` words; a shorter text is one run."""
+    first, keys = windows(words, width)
     counts = words.counts()
-    ends = np.cumsum(counts)
-    inside = words.row[:max(0, len(words.key) - width + 1)] == words.row[width - 1:]
-    first = np.flatnonzero(inside)
     few = np.flatnonzero((counts > 0) & (counts < width))
-    if len(few):
-        begins = np.concatenate((first, ends[few] - counts[few]))
-        last = np.concatenate((first + width, ends[few]))
-        order = np.argsort(begins, kind="stable")
-        return sums[last[order]] - sums[begins[order]]
-    return sums[first + width] - sums[first]
+    if not len(few):
+        return first, first + width, keys
+    begins = (np.cumsum(counts) - counts)[few]
+    short = np.zeros(len(few), dtype=np.uint64)
+    for shift in range(width - 1):
+        held = counts[few] > shift
+        short[held] += words.key[begins[held] + shift] * np.uint64(pow(_BASE, shift, 1 << 64))
+    first, beyond = np.concatenate((first, begins)), np.concatenate((first + width, begins + counts[few]))
+    keys = np.concatenate((keys, mix(short ^ counts[few].astype(np.uint64))))
+    order = np.argsort(first, kind="stable")
+    return first[order], beyond[order], keys[order]
 
 
 def shingles(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
     """(row, key) of every run of ``width`` words; a shorter text gives its whole sequence once."""
-    total = len(words.key)
-    counts = words.counts()
-    begins = np.concatenate(([0], np.cumsum(counts)))[:-1]
-    keys = np.zeros(max(0, total - width + 1), dtype=np.uint64)
-    factor = 1
-    for shift in range(width):
-        keys += words.key[shift:shift + len(keys)] * np.uint64(factor)
-        factor = factor * _BASE & _MASK
-    whole = words.row[:len(keys)] == words.row[width - 1:] if len(keys) else np.zeros(0, dtype=bool)
-    rows, keys = words.row[:len(keys)][whole], keys[whole]
-    few = np.flatnonzero((counts > 0) & (counts < width))
-    if len(few):
-        short = np.zeros(len(few), dtype=np.uint64)
-        for shift in range(width - 1):
-            held = counts[few] > shift
-            power = pow(_BASE, shift, 1 << 64)
-            short[held] += words.key[begins[few][held] + shift] * np.uint64(power)
-        short ^= counts[few].astype(np.uint64)
-        rows, keys = np.concatenate((rows, few)), np.concatenate((keys, short))
-        order = np.argsort(rows, kind="stable")
-        rows, keys = rows[order], keys[order]
-    return rows, mix(keys)
+    first, _, keys = runs(words, width)
+    return words.row[first], keys
 
 
 def slices(batch: pa.RecordBatch, column: str, most_bytes: int = 4 << 20):
