@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantledger.llm import bpe, decontaminate, ngram_join, passages, sharding, warc
+from plantledger.llm import bpe, decontaminate, line_labels, ngram_join, passages, quality_classifier, sharding, warc
 from plantledger.session import materialize, work_path
 
 
@@ -64,6 +64,20 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
                                          read_table(spark, folder, "benchmark"), "item_id", "text")
 
 
+def classified_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score and verdict of each document by the classifier learned from heuristics."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return quality_classifier.score_quality(docs, "text").drop("text")
+
+
+def line_judged_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality measurements of each document and the verdict of the line labels."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    labels = read_table(spark, folder, "labels").select("doc_id", "quality")
+    weights, change = line_labels.learn_lines(docs.join(labels, "doc_id"), "text", "quality")
+    return line_labels.judge_lines(docs, "doc_id", "text", weights, change)
+
+
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the text they decode to."""
     return bpe.encoding_digests(read_table(spark, folder, "documents"), "doc_id", "text", word_vocabulary())
