@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantledger.llm import bpe, decontaminate, line_labels, ngram_join, passages, quality_classifier, sharding, warc
+from plantledger.llm import bpe, decontaminate, line_labels, ngram_join, passages, quality_classifier, sharding, toxicity, warc
 from plantledger.session import materialize, work_path
 
 
@@ -78,6 +78,19 @@ def line_judged_documents(spark: SparkSession, folder: str) -> DataFrame:
     return line_labels.judge_lines(docs, "doc_id", "text", weights, change)
 
 
+def fold_of(doc_id: str) -> Column:
+    """One of five folds that depend on the id alone."""
+    return F.pmod(F.crc32(F.col(doc_id).cast("string").cast("binary")), F.lit(5))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of each document; the labels of fold 0 are held out."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    labels = read_table(spark, folder, "labels").select("doc_id", "toxic").where(fold_of("doc_id") != 0)
+    scored = toxicity.score_toxicity(docs, "doc_id", "text", docs.join(labels, "doc_id"), "toxic")
+    return scored.select("doc_id", (fold_of("doc_id") == 0).alias("held_out"), "score", "predicted")
+
+
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the text they decode to."""
     return bpe.encoding_digests(read_table(spark, folder, "documents"), "doc_id", "text", word_vocabulary())

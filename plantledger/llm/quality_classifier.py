@@ -49,7 +49,7 @@ def _shares(words: Words) -> dict[str, np.ndarray]:
     }
 
 
-#: (measurement, junk from this share on, good up to this share); for "short" the other way round.
+#: (measurement, junk from this share on, good up to this share). Few short words are a sign of junk in longer texts.
 HEURISTICS = (("symbols", 0.2, 0.02), ("capitals", 0.5, 0.1), ("repeats", 0.15, 0.02), ("beats", 0.2, 0.05),
               ("bars", 0.15, 0.01), ("shouts", 0.3, 0.05))
 
@@ -59,7 +59,8 @@ def votes(words: Words) -> np.ndarray:
     shares, columns = _shares(words), []
     for name, junk, good in HEURISTICS:
         columns.append(np.where(shares[name] >= junk, JUNK, np.where(shares[name] <= good, GOOD, SILENT)))
-    columns.append(np.where(shares["short"] >= 0.2, GOOD, np.where(shares["short"] <= 0.05, JUNK, SILENT)))
+    enough = words.counts() >= 20
+    columns.append(np.where(shares["short"] >= 0.2, GOOD, np.where((shares["short"] <= 0.05) & enough, JUNK, SILENT)))
     out = np.column_stack(columns)
     out[words.counts() == 0] = JUNK
     return out
