@@ -26,7 +26,7 @@ from plantledger.llm.words import runs, shingles, slices, split_words
 from plantledger.session import materialize
 
 #: Counters of the frequency sketch, for n-grams and again for words. They order the n-grams; any order gives the same result.
-SLOT_BITS = 22
+SLOT_BITS = 21
 SLOTS = 1 << SLOT_BITS
 PARITY_WORDS = 8
 #: One in so many n-grams belongs to the column block that is compared before whole sets.
@@ -223,7 +223,7 @@ def similarity_components(docs: DataFrame, doc_id: str, text: str, width: int, p
     columns = (places.groupBy("gram")
                .agg(F.min(F.struct("at", "doc")).alias("first"), F.min("doc").alias("least"), F.max("doc").alias("most"))
                .where("least != most").select("gram", F.col("first.doc").alias("pivot")))
-    shared = materialize(places.join(columns, "gram").select("gram", "doc", "pivot"), spark, "ngram-shared")
+    shared = materialize(places.join(columns, "gram").select("gram", "doc", "at", "pivot"), spark, "ngram-shared")
 
     stars = shared.where("doc != pivot").select(F.col("pivot").alias("a"), F.col("doc").alias("b")).distinct()
     stars = materialize(stars.join(side(marks, "a"), "a").join(side(marks, "b"), "b").where(possible())
@@ -234,17 +234,18 @@ def similarity_components(docs: DataFrame, doc_id: str, text: str, width: int, p
     found = connected_components(links, "a", "b")
 
     placed = (shared.join(found, shared.doc == found.node, "left")
-              .select("gram", "doc", "pivot", F.coalesce("component", "doc").alias("part")))
+              .select("gram", "doc", "at", "pivot", F.coalesce("component", "doc").alias("part")))
     pivots = placed.where("doc = pivot").select("gram", F.col("part").alias("pivot_part")).distinct()
-    placed = placed.join(pivots, "gram").drop("pivot").join(marks.select("doc", "size"), "doc")
+    placed = placed.join(pivots, "gram").drop("pivot").join(marks, "doc")
     others = placed.where("part != pivot_part")
-    sizes_fit = (100 * F.least("a_size", "b_size") >= percent * F.greatest("a_size", "b_size"))
-    late = (side(others, "a").join(side(placed, "b"), "gram").where((F.col("a_part") != F.col("b_part")) & sizes_fit)
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    tried = stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    late = late.join(tried, ["a", "b"], "left_anti")
-    late = materialize(late.join(side(marks, "a"), "a").join(side(marks, "b"), "b").where(possible())
-                       .select("a", "b", "a_size", "b_size"), spark, "ngram-late-pairs")
+    # The first n-gram that two texts share, in the common order, must leave enough n-grams after it in both.
+    beyond = F.least(F.col("a_size") - F.col("a_at"), F.col("b_size") - F.col("b_at"))
+    enough = (100 + percent) * beyond >= percent * (F.col("a_size") + F.col("b_size"))
+    left, right = side(others, "a"), side(placed, "b")
+    late = (left.join(right, (left.gram == right.gram) & (F.col("a_part") != F.col("b_part")) & enough & possible())
+            .select("a", "b", "a_size", "b_size").distinct())
+    tried = stars.select("a", "b").union(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    late = materialize(late.join(tried, ["a", "b"], "left_anti"), spark, "ngram-late-pairs")
     if not late.isEmpty():
         found = connected_components(links.union(linked(late)), "a", "b")
     return (index.select(doc_id, "n_shingles").join(found, F.col(doc_id) == found.node, "left")
