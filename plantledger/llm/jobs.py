@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantledger.llm import bpe, decontaminate, line_labels, ngram_join, passages, quality_classifier, sharding, toxicity, warc
+from plantledger.llm import bpe, decontaminate, line_labels, ngram_join, passages, ppm, quality_classifier, sharding, toxicity, warc
 from plantledger.session import materialize, work_path
 
 
@@ -91,6 +91,14 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", (fold_of("doc_id") == 0).alias("held_out"), "score", "predicted")
 
 
+def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of each document under a byte-context model; fold 1 is held out."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", (fold_of("doc_id") != 1).alias("training"))
+    scored = ppm.score_texts(docs, "doc_id", "text", "training")
+    return scored.select("doc_id", (fold_of("doc_id") == 1).alias("held_out"), "n_tokens", "n_known",
+                         F.col("train_tokens").cast("long"), "base_score", "score")
+
+
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the text they decode to."""
     return bpe.encoding_digests(read_table(spark, folder, "documents"), "doc_id", "text", word_vocabulary())
