@@ -36,9 +36,6 @@ DEFAULT_AREA = "ESPAÑA"
 EUROS = "EUROS"
 MWH = "MWH"
 
-# Catalogues are dimensions; refuse to pull anything larger to the driver.
-MAX_CATALOG_ROWS = 100_000
-
 
 @dataclass(frozen=True)
 class ConceptCatalog:
@@ -46,7 +43,6 @@ class ConceptCatalog:
 
     cost: tuple[str, ...]
     market: tuple[str, ...]
-    denied: tuple[str, ...]
 
     @property
     def modelled(self) -> tuple[str, ...]:
@@ -66,24 +62,26 @@ class ConceptCatalog:
 
 
 def load_concept_catalog(concepts: DataFrame) -> ConceptCatalog:
-    """Read the concept catalogue (a small dimension) into driver-side lists.
+    """Read the modelled concepts, which name the wide table's columns, to the driver.
 
     Within each kind, concepts are ordered by code in binary order so the wide table's
     columns do not depend on the file's row order.
     """
-    rows = concepts.select("concept", "kind", "denied").limit(MAX_CATALOG_ROWS + 1).collect()
-    if len(rows) > MAX_CATALOG_ROWS:
-        raise ValueError("concept catalogue is larger than a dimension table should be")
+    rows = concepts.where(F.col("kind").isin("cost", "market")).select("concept", "kind").distinct().collect()
     cost = sorted({r.concept for r in rows if r.kind == "cost"}, key=lambda s: s.encode("utf-8"))
     market = sorted({r.concept for r in rows if r.kind == "market"}, key=lambda s: s.encode("utf-8"))
-    denied = sorted({r.concept for r in rows if r.denied}, key=lambda s: s.encode("utf-8"))
-    catalog = ConceptCatalog(tuple(cost), tuple(market), tuple(denied))
+    catalog = ConceptCatalog(tuple(cost), tuple(market))
     names = catalog.modelled_columns
     if len(set(names)) != len(names):
         raise ValueError("two concepts map to the same column name")
     return catalog
 
 
+def denied_concepts(concepts: DataFrame) -> DataFrame:
+    """The concepts whose balances stay out of the ledger, one column ``concept``."""
+    return concepts.where("denied").select("concept").distinct()
+
+
 def technology_number(column) -> "F.Column":
     """Position of a technology code in TECHNOLOGIES, 1-based; null for other codes."""
     position = F.array_position(F.array(*[F.lit(t) for t in TECHNOLOGIES]), column)

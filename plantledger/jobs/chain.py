@@ -59,12 +59,19 @@ class LedgerChain:
 
     @cached_property
     def accounting(self) -> DataFrame:
-        return costs.accounting_costs(self.inputs.cost_balances(), self.catalog.denied)
+        """Monthly cost movements, written once: the ledger and its checks read them several times."""
+        moved = costs.accounting_costs(self.inputs.cost_balances(), self.inputs.denied())
+        return materialize(moved, self.spark, "accounting_costs")
 
     @cached_property
     def ledger(self) -> DataFrame:
         return ledger.integrated_ledger(self.accounting, self.amounts, self.waste)
 
+    @cached_property
+    def stored_ledger(self) -> DataFrame:
+        """The integrated ledger written once and read back, for jobs that read it more than once."""
+        return materialize(self.ledger, self.spark, "integrated_ledger")
+
     @cached_property
     def model_table(self) -> DataFrame:
         return ledger.model_table(self.ledger, self.energy, self.catalog)

@@ -9,18 +9,18 @@ from plantledger.jobs.chain import LedgerChain
 from plantledger.operators.relational import sample_rows
 from plantledger.operators.stats import correlation_long, describe_numeric
 from plantledger.plans import costs, ledger as plan, margins
-from plantledger.session import work_path
+from plantledger.session import materialize, work_path
 from plantledger.sources.tables import LedgerInputs
 
 
-def waste_costs(spark: SparkSession, folder: str) -> DataFrame:
-    """Nuclear-waste rows as negative monthly euro cost rows."""
-    return LedgerChain(spark, folder).waste
+def waste_costs(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Nuclear-waste rows as negative monthly euro cost rows; stored as a table."""
+    return materialize(LedgerChain(spark, folder).waste, spark, "waste_costs", path)
 
 
-def accounting_costs(spark: SparkSession, folder: str) -> DataFrame:
-    """Monthly cost movements per unit, node and concept from year-to-date balances."""
-    return LedgerChain(spark, folder).accounting
+def accounting_costs(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Monthly cost movements per unit, node and concept from year-to-date balances; stored as a table."""
+    return materialize(LedgerChain(spark, folder).accounting, spark, "accounting_costs", path)
 
 
 def balance_quarantine(spark: SparkSession, folder: str, quarantine_path: str | None = None) -> DataFrame:
@@ -36,9 +36,9 @@ def unit_area_lookup(spark: SparkSession, folder: str) -> DataFrame:
     return plan.unit_area_lookup(p.accounting, p.amounts, p.waste)
 
 
-def integrated_ledger(spark: SparkSession, folder: str) -> DataFrame:
-    """The studied company's monthly ledger of settled euros, accounting and waste costs."""
-    return LedgerChain(spark, folder).ledger
+def integrated_ledger(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """The studied company's monthly ledger of settled euros, accounting and waste costs; stored as a table."""
+    return materialize(LedgerChain(spark, folder).ledger, spark, "integrated_ledger", path)
 
 
 def ledger_control_total(spark: SparkSession, folder: str, expected=None) -> DataFrame:
@@ -51,16 +51,16 @@ def ledger_control_total(spark: SparkSession, folder: str, expected=None) -> Dat
     return totals if expected is None else plan.compare_control_total(totals, expected)
 
 
-def model_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Wide monthly table per unit and technology with production."""
-    return LedgerChain(spark, folder).model_table
+def model_table(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Wide monthly table per unit and technology with production; stored as a table."""
+    return materialize(LedgerChain(spark, folder).model_table, spark, "model_table", path)
 
 
 def ledger_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Totals of the studied company at each stage; raises when money is not conserved."""
     p = LedgerChain(spark, folder)
-    stages = plan.reconciliation(p.amounts, p.accounting, p.waste, p.ledger, p.model_table, p.catalog)
-    rows = stages.unionByName(plan.unmodelled_stage(p.ledger, p.catalog)).collect()
+    stages = plan.reconciliation(p.amounts, p.accounting, p.waste, p.stored_ledger, p.model_table, p.catalog)
+    rows = stages.unionByName(plan.unmodelled_stage(p.stored_ledger, p.catalog)).collect()
     plan.check_reconciliation(rows)
     kept = [r for r in rows if r["stage"] != "unmodelled"]
     return spark.createDataFrame(kept, stages.schema)
@@ -76,7 +76,7 @@ def concept_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """Pearson correlation between every pair of concept, production and margin columns."""
     p = LedgerChain(spark, folder)
     cols = list(p.catalog.modelled_columns)
-    filled = p.model_table.select(
+    filled = p.stored_model_table.select(
         *[F.coalesce(F.col(c), F.lit(0)).cast("double").alias(c) for c in cols],
         F.coalesce(F.col("power_mwh"), F.lit(0)).cast("double").alias("power_mwh"),
     )
@@ -132,4 +132,4 @@ def forecast_features(spark: SparkSession, folder: str) -> DataFrame:
 def balance_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Months missing inside each year of each accounting balance series."""
     inputs = LedgerInputs(spark, folder)
-    return costs.balance_gaps(inputs.cost_balances(), inputs.catalog.denied)
+    return costs.balance_gaps(inputs.cost_balances(), inputs.denied())

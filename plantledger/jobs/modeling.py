@@ -17,7 +17,7 @@ from plantledger.catalog import COMPETITORS, PUMPED_STORAGE, technology_number
 from plantledger.jobs.chain import LedgerChain
 from plantledger.modeling import evaluation, trees
 from plantledger.modeling.features import assemble, standard_scale
-from plantledger.modeling.kernel import fourier_features, kernel_regression
+from plantledger.modeling.kernel import fit_kernel_model
 from plantledger.modeling.linear import fit_least_squares
 from plantledger.modeling.neighbors import knn_predict, knn_predict_all_k, lsh_neighbours, nearest_neighbours
 from plantledger.modeling.split import assign_split
@@ -30,9 +30,9 @@ BASE_FEATURES = ["month", "num_tech", "power_mwh"]
 FOLDS = 5
 
 
-def base_model_rows(spark: SparkSession, folder: str) -> DataFrame:
+def base_model_rows(spark: SparkSession, folder: str, chain: LedgerChain | None = None) -> DataFrame:
     """cost_training_set rows with their split, written once and read back."""
-    split = assign_split(LedgerChain(spark, folder).training, "unit", "month", FOLDS)
+    split = assign_split((chain or LedgerChain(spark, folder)).training, "unit", "month", FOLDS)
     return materialize(split, spark, "base_model_rows").persist()
 
 
@@ -128,24 +128,39 @@ def knn_grid_search(spark: SparkSession, folder: str) -> DataFrame:
     return knn_grid(base_model_rows(spark, folder))
 
 
+def neighbours_within_reach(test: DataFrame, train: DataFrame, k: int, size: int, spans: list[float]) -> DataFrame:
+    """(key, nn_mean, candidates): the mean cost of the k nearest LSH candidates of each test row."""
+    spark = test.sparkSession
+    whole = sum(s * s for s in spans) ** 0.5 or 1.0
+    radius = whole * min(1.0, 4 * k / max(size, 1)) ** (1 / len(spans))
+    found, waiting = None, test
+    while True:
+        last = radius >= 2 * whole
+        near = lsh_neighbours(waiting, train, BASE_FEATURES, "cost", k, KEYS, ["unit", "month"],
+                              threshold=radius, bucket_length=radius)
+        means = materialize(near.groupBy(*KEYS).agg(F.avg("cost").alias("nn_mean"), F.count(F.lit(1)).alias("candidates")),
+                            spark, "lsh_neighbours")
+        done = means if last else means.where(F.col("candidates") >= min(k, size))
+        found = done if found is None else found.unionByName(done)
+        waiting = waiting.join(done, KEYS, "left_anti")
+        if last or waiting.isEmpty():
+            return found
+        radius *= 2
+
+
 def knn_lsh_cost_model(spark: SparkSession, folder: str, k: int = 15) -> DataFrame:
     """Neighbour estimate from random-projection LSH candidates.
 
-    The LSH bucket width and the candidate radius are set from the spread of the
-    training rows so that, for evenly spread data, about 4k candidates fall within the
-    radius. A row with fewer candidates averages the ones it has, and a row without
-    any gets the training mean; ``candidates`` reports how many were used.
+    The search starts with a radius that holds about 4k training rows if these are
+    spread evenly, and is doubled for the rows that have found fewer than k, until all
+    have k or have seen every training row. ``candidates`` reports how many were used.
     """
     rows = base_model_rows(spark, folder)
     train, test = _train(rows), _test(rows)
     stats = train.agg(F.count(F.lit(1)).alias("n"), F.avg("cost").alias("mean"),
                       *[(F.max(F.col(f).cast("double")) - F.min(F.col(f).cast("double"))).alias(f)
                         for f in BASE_FEATURES]).first()
-    spread = max(stats[f] or 0.0 for f in BASE_FEATURES) or 1.0
-    radius = max(spread * 4 * k / max(stats["n"], 1), 1e-9)
-    neighbours = lsh_neighbours(test, train, BASE_FEATURES, "cost", k, KEYS, ["unit", "month"],
-                                threshold=radius, bucket_length=radius)
-    pred = neighbours.groupBy(*KEYS).agg(F.avg("cost").alias("nn_mean"), F.count(F.lit(1)).alias("candidates"))
+    pred = neighbours_within_reach(test, train, k, stats["n"], [stats[f] or 0.0 for f in BASE_FEATURES])
     joined = test.join(pred, KEYS, "left")
     prediction = F.coalesce(F.col("nn_mean"), F.lit(stats["mean"]))
     return joined.select(*KEYS, "cost", prediction.alias("prediction"),
@@ -155,7 +170,7 @@ def knn_lsh_cost_model(spark: SparkSession, folder: str, k: int = 15) -> DataFra
 
 # ---------------------------------------------------------------- kernel model
 
-def kernel_predictions(rows: DataFrame, dimensions: int = 200) -> DataFrame:
+def kernel_predictions(rows: DataFrame, c: float = 1.0, tube: float = 0.1) -> DataFrame:
     is_train = ~F.col("is_test")
     inputs = [f"x_{f}" for f in BASE_FEATURES]
     scaled = standard_scale(rows.select("*", *[F.col(f).alias(x) for f, x in zip(BASE_FEATURES, inputs)]),
@@ -163,12 +178,9 @@ def kernel_predictions(rows: DataFrame, dimensions: int = 200) -> DataFrame:
     label_mean, label_std = fit_moments(rows.where(is_train), ["cost"])["cost"]
     label_std = label_std or 1.0
     scaled = scaled.withColumn("label_scaled", (F.col("cost") - F.lit(label_mean)) / F.lit(label_std))
-    with_rff, cols = fourier_features(scaled, inputs, gamma=1.0 / len(inputs), dimensions=dimensions)
-    data = assemble(with_rff, cols)
-    model = kernel_regression().fit(data.where(is_train))
-    pred = model.transform(data.where(F.col("is_test")))
-    prediction = F.col("pred_scaled") * F.lit(label_std) + F.lit(label_mean)
-    return _predictions(pred, prediction)
+    model = fit_kernel_model(scaled.where(is_train), inputs, "label_scaled", gamma=1.0 / len(inputs), c=c, tube=tube)
+    scored = model.predict(scaled.where(F.col("is_test")), "pred_scaled")
+    return _predictions(scored, F.col("pred_scaled") * F.lit(label_std) + F.lit(label_mean))
 
 
 def kernel_cost_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -338,7 +350,7 @@ def competitor_margin_estimate(spark: SparkSession, folder: str, estimates_path:
     as a table and returned.
     """
     p = LedgerChain(spark, folder)
-    rows = base_model_rows(spark, folder)
+    rows = base_model_rows(spark, folder, p)
     model = trees.boosted_trees(100, 0.1, 6, 0.7, 1.0).fit(assemble(_train(rows), BASE_FEATURES))
     keys = ["month", "unit", "company", "technology"]
     production = (
@@ -365,9 +377,10 @@ def competitor_margin_estimate(spark: SparkSession, folder: str, estimates_path:
 
 # ---------------------------------------------------------------- forecast models
 
-def scaled_rows(spark: SparkSession, folder: str, drop: DataFrame | None = None) -> DataFrame:
+def scaled_rows(spark: SparkSession, folder: str, drop: DataFrame | None = None,
+                chain: LedgerChain | None = None) -> DataFrame:
     """forecast_features with split, scaled on training rows; ``drop`` removes rows by key first."""
-    features = LedgerChain(spark, folder).forecast
+    features = (chain or LedgerChain(spark, folder)).forecast
     if drop is not None:
         features = features.join(drop.select(*KEYS), KEYS, "left_anti")
     split = assign_split(features, "unit", "month", FOLDS)
@@ -460,12 +473,13 @@ DIAGNOSTIC = {"comment": "diagnostic: rows were removed using held-out residuals
 
 
 def _trimmed_refit(spark: SparkSession, folder: str):
-    rows = materialize(scaled_rows(spark, folder), spark, "forecast_model_rows").persist()
+    chain = LedgerChain(spark, folder)
+    rows = materialize(scaled_rows(spark, folder, chain=chain), spark, "forecast_model_rows").persist()
     _, before = _final_fit(rows)
     before = materialize(before, spark, "forecast_predictions")
     worst = (before.withColumn("abs_r", F.abs("residual"))
              .orderBy(F.col("abs_r").desc(), "unit", "month").limit(5).select(*KEYS))
-    refit_rows = materialize(scaled_rows(spark, folder, drop=worst), spark, "trimmed_rows").persist()
+    refit_rows = materialize(scaled_rows(spark, folder, drop=worst, chain=chain), spark, "trimmed_rows").persist()
     _, after = _final_fit(refit_rows)
     return rows, before, refit_rows, after
 

@@ -10,20 +10,20 @@ from plantledger.jobs.chain import LedgerChain
 from plantledger.operators.stats import approx_describe, profile_table
 from plantledger.plans import settlements as plan
 from plantledger.plans.upsert import MonthlyLedgerStore
-from plantledger.session import work_path
+from plantledger.session import materialize, work_path
 from plantledger.sources.tables import LedgerInputs
 
 AMOUNT_COLUMNS = ["q_v_tot", "q_c_tot", "i_v_tot", "i_c_tot"]
 
 
-def settlement_amounts(spark: SparkSession, folder: str) -> DataFrame:
-    """Monthly net euros per unit, company, technology and market."""
-    return LedgerChain(spark, folder).amounts_only
+def settlement_amounts(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Monthly net euros per unit, company, technology and market; stored as a table."""
+    return materialize(LedgerChain(spark, folder).amounts_only, spark, "settlement_amounts", path)
 
 
-def settlement_energy(spark: SparkSession, folder: str) -> DataFrame:
-    """Monthly net MWh per unit, company, technology and market of the settling markets."""
-    return LedgerChain(spark, folder).energy
+def settlement_energy(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Monthly net MWh per unit, company, technology and market of the settling markets; stored as a table."""
+    return materialize(LedgerChain(spark, folder).energy, spark, "settlement_energy", path)
 
 
 def settled_markets(spark: SparkSession, folder: str) -> DataFrame:

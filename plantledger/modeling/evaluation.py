@@ -60,19 +60,22 @@ def trimmed_error(predictions: DataFrame, factor: float = 1e7) -> DataFrame:
 
     trimmed_rmse is the root mean square of the remaining residuals; score is the root
     of their sum of squares times ``factor`` over the squared mean cost of all the test
-    rows, rounded half to even. One aggregation finds the dropped row with ``min_by``
-    and removes its square from the totals.
+    rows, rounded half to even.
     """
-    r = F.col("cost") - F.col("prediction")
-    s = predictions.agg(
-        F.min_by(F.struct("unit", "month", r.alias("residual")),
-                 F.struct(r.alias("residual"), "unit", "month")).alias("dropped"),
-        F.count(F.lit(1)).alias("n"), F.sum(r * r).alias("ss"), F.avg("cost").alias("mean_cost"))
-    rest_ss = F.greatest(F.col("ss") - F.col("dropped.residual") ** 2, F.lit(0.0))
-    rows = F.col("n") - 1
+    rows = predictions.select("unit", "month", "cost", (F.col("cost") - F.col("prediction")).alias("residual"))
+    order = [F.col("residual").asc_nulls_last(), "unit", "month"]
+    dropped = rows.orderBy(*order).limit(1)
+    place = F.struct("residual", "unit", "month")
+    worst = dropped.select(place.alias("worst"), F.col("unit").alias("dropped_unit"),
+                           F.col("month").cast("int").alias("dropped_month"))
+    marked = rows.join(F.broadcast(worst))
+    rest = place != F.col("worst")
+    s = marked.groupBy("dropped_unit", "dropped_month").agg(
+        F.count_if(rest).alias("rows"), F.sum(F.when(rest, F.col("residual") ** 2)).alias("ss"),
+        F.avg("cost").alias("mean_cost"))
     return s.select(
-        F.col("dropped.unit").alias("dropped_unit"), F.col("dropped.month").cast("int").alias("dropped_month"),
-        rows.cast("long").alias("rows"),
-        F.when(rows > 0, F.sqrt(rest_ss / rows)).alias("trimmed_rmse"),
-        F.bround(F.sqrt(rest_ss) * F.lit(factor) / (F.col("mean_cost") ** 2), 0).cast("long").alias("score"),
+        "dropped_unit", "dropped_month", F.col("rows").cast("long"),
+        F.when(F.col("rows") > 0, F.sqrt(F.col("ss") / F.col("rows"))).alias("trimmed_rmse"),
+        F.bround(F.sqrt(F.coalesce("ss", F.lit(0.0))) * F.lit(factor) / (F.col("mean_cost") ** 2), 0)
+        .cast("long").alias("score"),
     )

@@ -1,9 +1,8 @@
 """Ordinary least squares with an intercept, fitted from distributed moment sums.
 
 Two aggregations over the training rows give the feature and label means and the
-centred cross-product sums; the small normal-equation system is solved on the driver
-with a pseudo-inverse, which yields the minimum-norm solution when features are
-collinear. Centring keeps the sums free of cancellation for large feature values.
+centred cross-product sums; the small normal-equation system is solved on the driver,
+with the minimum-norm solution when features are collinear. Centring keeps the sums free of cancellation for large feature values.
 """
 
 from __future__ import annotations
@@ -27,6 +26,21 @@ class LinearFit:
         return out
 
 
+def _least_norm(xtx: np.ndarray, xty: np.ndarray) -> np.ndarray:
+    """The shortest of all least-squares solutions.
+
+    The rank is judged on standardised features, so it doesn't depend on their units.
+    """
+    scale = np.sqrt(np.diag(xtx))
+    scale[scale == 0] = 1.0
+    values, vectors = np.linalg.eigh(xtx / np.outer(scale, scale))
+    real = values > 1e-10 * max(values.max(initial=0.0), 1e-300)
+    inverse = (vectors[:, real] / values[real]) @ vectors[:, real].T
+    w = inverse @ (xty / scale) / scale
+    free = vectors[:, ~real] / scale[:, None]
+    return w - free @ np.linalg.lstsq(free, w, rcond=None)[0] if free.size else w
+
+
 def fit_least_squares(train: DataFrame, features, label: str) -> LinearFit:
     features = tuple(features)
     cols = list(features) + [label]
@@ -48,6 +62,6 @@ def fit_least_squares(train: DataFrame, features, label: str) -> LinearFit:
         for j in range(i, n):
             xtx[i, j] = xtx[j, i] = sums[f"xx_{a}_{features[j]}"]
         xty[i] = sums[f"xy_{a}"]
-    w = np.linalg.pinv(xtx) @ xty
+    w = _least_norm(xtx, xty)
     intercept = means[label] - float(sum(w[i] * means[f] for i, f in enumerate(features)))
     return LinearFit(features, float(intercept), tuple(float(x) for x in w))

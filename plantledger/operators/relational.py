@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 
-def not_denied(column: str, denied) -> Column:
-    """True unless the value is in ``denied``; a missing value is kept."""
-    if not denied:
-        return F.lit(True)
-    return ~F.coalesce(F.col(column).isin(*denied), F.lit(False))
+def without_denied(df: DataFrame, column: str, denied: DataFrame | None) -> DataFrame:
+    """Rows whose value is not among the concepts of ``denied``; a missing value is kept."""
+    if denied is None:
+        return df
+    return df.join(denied.select(F.col("concept").alias("denied_concept")),
+                   F.col(column) == F.col("denied_concept"), "left_anti")
 
 
 def recode_area(column: str, keep: str = "PORTUGAL", other: str = "ESPAÑA") -> Column:

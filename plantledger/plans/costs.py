@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, functions as F
 from plantledger.catalog import AREA_PORTUGAL, DEFAULT_AREA, EUROS, STUDIED_COMPANY, TECHNOLOGIES
 from plantledger.functions.dates import month_key
 from plantledger.functions.numbers import parse_decimal
-from plantledger.operators.relational import nonblank, not_denied, recode_area
+from plantledger.operators.relational import nonblank, recode_area, without_denied
 from plantledger.operators.timeseries import deaccumulate
 
 WASTE_TECHNOLOGY = "NC"
@@ -44,7 +44,7 @@ def _balances(raw: DataFrame) -> DataFrame:
     return raw.withColumn("amount", parse_decimal("valor"))
 
 
-def accounting_costs(raw: DataFrame, denied, technologies=TECHNOLOGIES) -> DataFrame:
+def accounting_costs(raw: DataFrame, denied: DataFrame | None, technologies=TECHNOLOGIES) -> DataFrame:
     """Year-to-date accounting balances -> monthly cost movements per unit, node and concept.
 
     Rows without a unit or a readable value, of other technologies or of a denied
@@ -52,11 +52,10 @@ def accounting_costs(raw: DataFrame, denied, technologies=TECHNOLOGIES) -> DataF
     concept are summed, then each series is de-accumulated within its calendar year.
     The sign is left as booked: costs negative, credits positive.
     """
-    kept = _balances(raw).where(
+    kept = without_denied(_balances(raw), "id_concepto_ctrl", denied).where(
         nonblank("id_upr")
         & F.col("amount").isNotNull()
         & F.col("id_tecnologia").isin(*technologies)
-        & not_denied("id_concepto_ctrl", denied)
     )
     series = ["unit", "node", "concept"]
     balances = (
@@ -98,15 +97,14 @@ def balance_quarantine(raw: DataFrame) -> DataFrame:
     )
 
 
-def balance_gaps(raw: DataFrame, denied, technologies=TECHNOLOGIES) -> DataFrame:
+def balance_gaps(raw: DataFrame, denied: DataFrame | None, technologies=TECHNOLOGIES) -> DataFrame:
     """Per balance series and year: first and last month present and the months missing between.
 
     Uses the rows the accounting job keeps. A missing month inside a year is folded
     into the next month present when balances are de-accumulated.
     """
-    kept = _balances(raw).where(
+    kept = without_denied(_balances(raw), "id_concepto_ctrl", denied).where(
         nonblank("id_upr") & F.col("amount").isNotNull() & F.col("id_tecnologia").isin(*technologies)
-        & not_denied("id_concepto_ctrl", denied)
     )
     months = kept.select(
         F.col("id_upr").alias("unit"), F.col("id_e4e_nodo").alias("node"),

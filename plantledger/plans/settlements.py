@@ -76,20 +76,21 @@ def _nonzero(c: Column) -> Column:
     return c.isNotNull() & (c != 0)
 
 
-def monthly_totals(lines: DataFrame) -> DataFrame:
+def monthly_totals(lines: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Both measures per month, unit, company, technology and market in one aggregation.
 
     ``euros`` sums the lines whose net money is non-zero and ``euro_lines`` counts them;
     ``mwh`` and ``mwh_lines`` do the same for energy. A group belongs to a measure's
     ledger when it has at least one such line, even if its sum is zero. Spark plans the
     aggregation as a map-side partial sum followed by a final sum, so a unit holding a
-    large share of the lines is collapsed before the shuffle.
+    large share of the lines is collapsed before the shuffle. ``by`` names further columns
+    to keep apart.
     """
     euro_ok = _nonzero(F.col("net_cents"))
     mwh_ok = _nonzero(F.col("net_millis"))
     sums = (
         lines.where(euro_ok | mwh_ok)
-        .groupBy(*LEDGER_KEYS)
+        .groupBy(*LEDGER_KEYS, *by)
         .agg(
             F.sum(F.when(euro_ok, F.col("net_cents"))).alias("cents"),
             F.count_if(euro_ok).alias("euro_lines"),
@@ -99,7 +100,7 @@ def monthly_totals(lines: DataFrame) -> DataFrame:
         .where(F.col("month").isNotNull())
     )
     return sums.select(
-        *LEDGER_KEYS,
+        *LEDGER_KEYS, *by,
         _from_units("cents", 2, "decimal(29,2)").alias("euros"), "euro_lines",
         _from_units("millis", 3, "decimal(29,3)").alias("mwh"), "mwh_lines",
     )

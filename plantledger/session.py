@@ -37,13 +37,15 @@ def build_session(master: str = "local[*]", app_name: str = "plantledger",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, creating a private one only when none is set."""
+    """The session's checkpoint folder; a session on one machine gets a private one if none is set."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="plantledger-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir().rstrip("/")
@@ -54,12 +56,12 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/plantledger/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df, spark: SparkSession, name: str):
-    """Write ``df`` as Parquet under the work folder and read it back.
+def materialize(df, spark: SparkSession, name: str, path: str | None = None):
+    """Write ``df`` as Parquet to ``path``, or to a new folder under the work folder, and read it back.
 
     This cuts the lineage of long iterative plans (model fitting, grid searches), so a
     lost executor recomputes from the written table rather than from the raw sources.
     """
-    path = work_path(spark, name)
+    path = path or work_path(spark, name)
     df.write.parquet(path)
     return spark.read.parquet(path)

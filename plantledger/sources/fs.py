@@ -18,15 +18,17 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def modification_time(spark: SparkSession, path: str) -> int | None:
-    """Latest modification time (ms) of a file or of the files directly in a folder."""
+    """Latest modification time (ms) of a file or of all files below a folder."""
     fs, hpath = _fs_and_path(spark, path)
     if not fs.exists(hpath):
         return None
     status = fs.getFileStatus(hpath)
     if not status.isDirectory():
         return int(status.getModificationTime())
-    times = [int(s.getModificationTime()) for s in fs.listStatus(hpath)]
-    return max(times) if times else int(status.getModificationTime())
+    latest, files = int(status.getModificationTime()), fs.listFiles(hpath, True)
+    while files.hasNext():
+        latest = max(latest, int(files.next().getModificationTime()))
+    return latest
 
 
 def list_files(spark: SparkSession, path: str, suffix: str = "") -> list[str]:

@@ -6,7 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plantledger.catalog import ConceptCatalog, load_concept_catalog
+from plantledger.catalog import ConceptCatalog, denied_concepts, load_concept_catalog
 
 
 class LedgerInputs:
@@ -39,6 +39,9 @@ class LedgerInputs:
     def technologies(self) -> DataFrame:
         return self.table("technologies")
 
+    def denied(self) -> DataFrame:
+        return denied_concepts(self.concepts())
+
     @cached_property
     def catalog(self) -> ConceptCatalog:
         return load_concept_catalog(self.concepts())

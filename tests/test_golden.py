@@ -14,7 +14,7 @@ from plantledger.modeling.features import standard_scale
 from plantledger.modeling.linear import fit_least_squares
 from plantledger.modeling.neighbors import knn_predict, knn_predict_all_k, nearest_neighbours
 from plantledger.modeling.split import assign_split
-from plantledger.operators.relational import not_denied, recode_area, sample_rows
+from plantledger.operators.relational import recode_area, sample_rows, without_denied
 from plantledger.operators.stats import describe_numeric, histogram, zscore_filter
 from plantledger.operators.timeseries import deaccumulate, lag_exact_month
 from plantledger.plans import costs, ledger, settlements
@@ -113,7 +113,7 @@ def test_deaccumulation_per_year(spark):
             (201712, "E1", "U1", "N1", "ATR", "GN", "ESPAÑA", "EUROS", "-130"),
             (201801, "E1", "U1", "N1", "ATR", "GN", "ESPAÑA", "EUROS", "-20"),
             (201803, "E1", "U1", "N1", "ATR", "GN", "ESPAÑA", "EUROS", "-70")]
-    out = costs.accounting_costs(spark.createDataFrame(rows, BALANCES), denied=[]).orderBy("month").collect()
+    out = costs.accounting_costs(spark.createDataFrame(rows, BALANCES), denied=None).orderBy("month").collect()
     assert [float(r.value) for r in out] == [-100, -30, -20, -50]
 
 
@@ -122,15 +122,16 @@ def test_two_nodes_do_not_subtract_from_each_other(spark):
             (201802, "E1", "U1", "A", "ATR", "GN", None, "EUROS", "-30"),
             (201801, "E1", "U1", "B", "ATR", "GN", None, "EUROS", "-100"),
             (201802, "E1", "U1", "B", "ATR", "GN", None, "EUROS", "-150")]
-    out = (costs.accounting_costs(spark.createDataFrame(rows, BALANCES), denied=[])
+    out = (costs.accounting_costs(spark.createDataFrame(rows, BALANCES), denied=None)
            .groupBy("month").agg(F.sum("value").alias("v")).orderBy("month").collect())
     assert [float(r.v) for r in out] == [-110, -70]
 
 
 def test_deny_list_keeps_missing_concepts(spark):
     df = spark.createDataFrame([("ATR",), ("INGR_MERCADO",), (None,)], "c string")
-    kept = [r.c for r in df.where(not_denied("c", ["INGR_MERCADO"])).collect()]
-    assert kept == ["ATR", None]
+    denied = spark.createDataFrame([("INGR_MERCADO",)], "concept string")
+    kept = [r.c for r in without_denied(df, "c", denied).collect()]
+    assert sorted(kept, key=str) == ["ATR", None]
 
 
 def test_area_recoding(spark):

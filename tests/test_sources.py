@@ -7,9 +7,10 @@ from decimal import Decimal
 
 import pytest
 
-from plantledger.jobs import files
+from plantledger.jobs import files, ledger
 from plantledger.schemas import schema
-from plantledger.sources.delimited import read_named_columns, read_text_table
+from plantledger.sources import fs
+from plantledger.sources.delimited import read_named_columns, read_text_table, short_line_count, write_delimited
 from plantledger.sources.workbooks import read_workbooks
 
 
@@ -73,3 +74,34 @@ def test_workbook_without_the_sheet_fails(spark, scratch):
             zf.writestr(name, body)
     with pytest.raises(Exception, match="RESULT"):
         files.read_waste_workbooks(spark, scratch).collect()
+
+
+def test_strict_read_rejects_short_lines_beside_unread_columns(spark, scratch):
+    # A made-up file with a cut-off line; h01 and h02 are never asked for.
+    with open(f"{scratch}/lines.csv", "w") as file:
+        file.write("h01;name;value;h02\n1;a;2.5;3\n1;c\n")
+    wanted = schema("name string, value string")
+    with pytest.raises(Exception, match="MALFORMED|Malformed"):
+        read_named_columns(spark, scratch, wanted, strict=True).collect()
+    lenient = read_named_columns(spark, scratch, wanted, strict=False)
+    assert short_line_count(lenient) == 1
+
+
+def test_text_keeps_its_outer_blanks(spark, scratch):
+    rows = spark.createDataFrame([(" a ",), ("b",)], "name string")
+    write_delimited(rows, f"{scratch}/out")
+    again = read_text_table(spark, f"{scratch}/out", rows.schema)
+    assert sorted(r.name for r in again.collect()) == [" a ", "b"]
+
+
+def test_modification_time_sees_files_in_partition_folders(spark, scratch):
+    spark.range(4).selectExpr("id", "id % 2 AS part").write.partitionBy("part").parquet(f"{scratch}/t")
+    before = fs.modification_time(spark, f"{scratch}/t")
+    inner = next(os.path.join(d, f) for d, _, names in os.walk(f"{scratch}/t/part=0") for f in names if f.endswith(".parquet"))
+    os.utime(inner, (before / 1000 + 60, before / 1000 + 60))
+    assert fs.modification_time(spark, f"{scratch}/t") >= before + 59_000
+
+
+def test_ledger_jobs_write_their_tables(spark, data_root, scratch):
+    written = ledger.waste_costs(spark, f"{data_root}/sf0.001", f"{scratch}/waste")
+    assert written.count() == spark.read.parquet(f"{scratch}/waste").count() > 0
