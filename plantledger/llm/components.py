@@ -23,7 +23,7 @@ def _towards_least(edges: DataFrame, larger_only: bool) -> DataFrame:
 
 
 def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
-    """(``node``, ``component``) for every linked node; the component is its smallest node.
+    """(``node``, ``component``) for every linked node but the smallest of its component, which names it.
 
     The stars settle after a number of rounds that grows with the logarithm of the
     longest chain. Each round is written to the shared checkpoint folder. Links with a

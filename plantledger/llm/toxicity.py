@@ -26,9 +26,9 @@ REPORTING = ("said", "says", "called", "calls", "wrote", "word", "words", "term"
 ADDRESS = ("you", "your", "youre", "du", "dich", "ihr", "tu", "toi", "vous", "eres", "usted")
 CONTEXT_WORDS = 8
 CONTEXT_BYTES = 60
-#: Weights before any label is seen: intercept, terms, misspelled terms, quoted terms, addressed terms,
-#: words with a toxic stem, and the share of these.
-PRIOR = np.array([-3.0, 4.0, 3.0, 0.5, 1.0, 0.0, 3.0])
+#: Weights before any label is seen: intercept, terms in any spelling, misspelled terms among them, quoted
+#: terms, addressed terms, words with a toxic stem, and the share of these.
+PRIOR = np.array([-3.0, 4.0, -0.5, 0.5, 1.0, 0.0, 3.0])
 #: What the automaton says of a word with a toxic stem; other words get their edit distance or -1.
 STEM = 3
 STEM_LETTERS = range(3, 8)
@@ -164,7 +164,7 @@ def term_features(words: Words, lexicon: Lexicon) -> np.ndarray:
     quoted = (opened & closed & inside) | _near(np.isin(words.key, _keys(REPORTING)), at, words.row)
     addressed = _near(np.isin(words.key, _keys(ADDRESS)), at, words.row) & ~quoted
     exact = distance[at] == 0
-    for column, held in enumerate((exact & ~quoted, ~exact & ~quoted, quoted, addressed), start=1):
+    for column, held in enumerate((~quoted, ~exact & ~quoted, quoted, addressed), start=1):
         out[:, column] = np.log1p(np.bincount(row[held], minlength=words.rows))
     return out
 
