@@ -249,9 +249,9 @@ def forest_depth_grid(spark, rows, leaves, tree_counts, depths, key=KEYS, featur
         leaf, count, f = job
         fit_rows = assemble(train.where(F.col("fold") != f), features)
         model = trees.random_forest(count, max_depth, leaf).fit(fit_rows)
-        nodes = trees.forest_nodes(spark, model, work_path(spark, "forest_model"))
-        scored = trees.depth_path_predictions(train.where(F.col("fold") == f), nodes, features, depths,
-                                              key + ["cost"])
+        held_out = assemble(train.where(F.col("fold") == f), features)
+        scored = trees.depth_path_predictions(spark, model, held_out, depths, key + ["cost"],
+                                              work_path(spark, "forest_model"))
         maes = scored.groupBy("max_depth").agg(F.avg(F.abs(F.col("cost") - F.col("prediction"))).alias("mae"))
         return leaf, count, f, {r["max_depth"]: r["mae"] for r in maes.collect()}
 

@@ -12,9 +12,10 @@ import itertools
 from dataclasses import dataclass
 
 from pyspark.ml.evaluation import RegressionEvaluator
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomForestRegressor
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, functions as F
 
 SEED = 42
 MAX_BINS = 256
@@ -92,80 +93,42 @@ def grid_search(estimator, grid: dict, train: DataFrame, metric: str, order_keys
     return GridResult(combos, scores, best, model)
 
 
-def forest_nodes(spark, model, path: str):
-    """The node arrays of a fitted MLlib forest, read from its saved form.
+def _branch_predictions(nodes):
+    """One row for each leaf of a tree: the mean labels of the nodes from the root down to it.
 
-    Returns, per tree, arrays of (left child, right child, split feature, threshold,
-    prediction) indexed by node id; internal nodes keep the mean label of their rows,
-    which is the prediction the tree would make if it stopped growing there.
+    Leaves are numbered from left to right, as the model numbers them.
     """
-    import numpy as np
+    import pandas as pd
 
-    model.write().save(path)
-    nodes = spark.read.parquet(f"{path}/data").select(
-        "treeID", "nodeData.id", "nodeData.leftChild", "nodeData.rightChild",
-        "nodeData.split.featureIndex", "nodeData.split.leftCategoriesOrThreshold", "nodeData.prediction",
-    ).toPandas()
-    trees = []
-    for _, t in nodes.groupby("treeID"):
-        size = int(t["id"].max()) + 1
-        left = np.full(size, -1, dtype=np.int64)
-        right = np.full(size, -1, dtype=np.int64)
-        feature = np.zeros(size, dtype=np.int64)
-        threshold = np.zeros(size)
-        prediction = np.zeros(size)
-        ids = t["id"].to_numpy()
-        left[ids] = t["leftChild"].to_numpy()
-        right[ids] = t["rightChild"].to_numpy()
-        feature[ids] = t["featureIndex"].fillna(0).to_numpy()
-        threshold[ids] = [v[0] if v is not None and len(v) else 0.0 for v in t["leftCategoriesOrThreshold"]]
-        prediction[ids] = t["prediction"].to_numpy()
-        root = int(t.loc[t["id"].idxmin(), "id"])
-        trees.append((root, left, right, feature, threshold, prediction))
-    return trees
-
-
-def depth_path_predictions(df: DataFrame, trees, features, depths, keys) -> DataFrame:
+    by_id = nodes.set_index("id")
+    left, right, mean = by_id["left"].to_dict(), by_id["right"].to_dict(), by_id["mean"].to_dict()
+    out, waiting = [], [(0, [])]
+    while waiting:
+        node, above = waiting.pop()
+        branch = [*above, mean[node]]
+        if left[node] < 0:
+            out.append(branch)
+        else:
+            waiting += [(right[node], branch), (left[node], branch)]
+    return pd.DataFrame({"tree": nodes["tree"].iloc[0], "leaf": range(len(out)), "branch": out})
+
+
+def depth_path_predictions(spark, model, data: DataFrame, depths, keys, path: str) -> DataFrame:
     """Forest predictions of every row as if the trees had been grown to each depth in ``depths``.
 
-    Rows are scored in Arrow batches on the executors: every tree is walked from its
-    root, and at each depth the node reached (or the leaf met earlier) gives that
-    depth's prediction; a depth's forest prediction is the mean over trees.
+    The fitted forest is saved to ``path``. Its leaves, each with the means of the nodes
+    above it, are joined to the leaf that the model finds for each row and tree; a depth
+    takes the mean of the node at that depth, or of the leaf if that comes earlier.
     """
-    import numpy as np
-    import pandas as pd
-
-    depths = sorted(depths)
-    features = list(features)
-    keys = list(keys)
-    key_schema = [f for f in df.schema.fields if f.name in keys]
-    out_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in key_schema)
-    out_schema += ", max_depth int, prediction double"
-
-    def score(batches):
-        for pdf in batches:
-            x = pdf[features].to_numpy(dtype=float)
-            n = len(pdf)
-            totals = np.zeros((len(depths), n))
-            for root, left, right, feature, threshold, prediction in trees:
-                node = np.full(n, root, dtype=np.int64)
-                level = 0
-                for i, d in enumerate(depths):
-                    while level < d:
-                        inner = left[node] >= 0
-                        go_left = x[np.arange(n), feature[node]] <= threshold[node]
-                        nxt = np.where(go_left, left[node], right[node])
-                        node = np.where(inner, nxt, node)
-                        level += 1
-                    totals[i] += prediction[node]
-            totals /= len(trees)
-            frames = []
-            for i, d in enumerate(depths):
-                part = pdf[keys].copy()
-                part["max_depth"] = d
-                part["prediction"] = totals[i]
-                frames.append(part)
-            yield pd.concat(frames, ignore_index=True)
-
-    columns = keys + [f for f in features if f not in keys]
-    return df.select(*columns).mapInPandas(score, out_schema)
+    model.write().save(path)
+    nodes = spark.read.parquet(f"{path}/data").select(
+        F.col("treeID").alias("tree"), "nodeData.id", F.col("nodeData.leftChild").alias("left"),
+        F.col("nodeData.rightChild").alias("right"), F.col("nodeData.prediction").alias("mean"))
+    branches = nodes.groupBy("tree").applyInPandas(_branch_predictions, "tree int, leaf int, branch array<double>")
+    found = model.copy().setLeafCol("leaves").transform(data)
+    reached = (found.select(*keys, F.posexplode(vector_to_array("leaves")).alias("tree", "leaf"))
+               .withColumn("leaf", F.col("leaf").cast("int")))
+    means = [F.avg(F.element_at("branch", F.least(F.lit(d + 1), F.size("branch")))).alias(f"d{d}") for d in depths]
+    wide = reached.join(branches, ["tree", "leaf"]).groupBy(*keys).agg(*means)
+    each = F.explode(F.array(*[F.struct(F.lit(d).alias("max_depth"), F.col(f"d{d}").alias("prediction")) for d in depths]))
+    return wide.select(*keys, each.alias("at")).select(*keys, "at.max_depth", "at.prediction")

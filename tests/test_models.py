@@ -5,8 +5,10 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from plantledger.jobs.modeling import neighbours_within_reach
 from plantledger.modeling import trees
 from plantledger.modeling.features import assemble
+from plantledger.modeling.kernel import fit_kernel_model
 
 
 @pytest.fixture(scope="module")
@@ -24,12 +26,11 @@ FEATURES = ["month", "num_tech", "power_mwh"]
 def test_forest_truncated_at_depth_equals_forest_grown_to_depth(spark, planted, scratch):
     data = assemble(planted, FEATURES)
     deep = trees.random_forest(20, 12, 2).fit(data)
-    nodes = trees.forest_nodes(spark, deep, f"{scratch}/deep")
-    scored = trees.depth_path_predictions(planted, nodes, FEATURES, [3, 5], ["unit", "month"])
+    scored = trees.depth_path_predictions(spark, deep, data, [3, 5], ["unit", "month", "power_mwh"], f"{scratch}/deep")
     for depth in (3, 5):
         shallow = trees.random_forest(20, depth, 2).fit(data).transform(data)
-        want = {(r.unit, r.month): r.prediction for r in shallow.collect()}
-        got = {(r.unit, r.month): r.prediction for r in scored.where(F.col("max_depth") == depth).collect()}
+        want = {r.power_mwh: r.prediction for r in shallow.collect()}
+        got = {r.power_mwh: r.prediction for r in scored.where(F.col("max_depth") == depth).collect()}
         assert got.keys() == want.keys()
         assert all(abs(got[k] - want[k]) < 1e-6 * max(1.0, abs(want[k])) for k in want)
 
@@ -46,3 +47,22 @@ def test_tree_predictions_are_training_means(spark, planted):
     mean = planted.agg(F.avg("cost")).first()[0]
     mean_mae = planted.agg(F.avg(F.abs(F.col("cost") - F.lit(mean)))).first()[0]
     assert tree_mae <= mean_mae
+
+
+def test_kernel_model_follows_a_planted_signal(spark, planted):
+    scaled = planted.selectExpr("(power_mwh - 500) / 290 AS x", "cost / 1000 AS y")
+    scored = fit_kernel_model(scaled, ["x"], "y", gamma=1.0).predict(scaled, "guess")
+    error, spread = scored.agg(F.avg(F.abs(F.col("y") - F.col("guess"))),
+                               F.avg(F.abs(F.col("y") - scaled.agg(F.avg("y")).first()[0]))).first()
+    assert error < 0.9 * spread
+
+
+def test_approximate_neighbours_are_found_for_every_row_of_a_large_set(spark):
+    # Made-up rows: dense in the middle, sparse at the ends.
+    rows = spark.range(6000).selectExpr(
+        "CAST(201801 + id % 12 AS INT) AS month", "concat('U', id) AS unit", "'GN' AS technology",
+        "CAST(1 + id % 8 AS INT) AS num_tech", "CAST(pow((id - 3000) / 100.0, 3) AS DOUBLE) AS power_mwh",
+        "CAST(-id AS DOUBLE) AS cost")
+    test, train = rows.where("pmod(hash(unit), 40) = 0"), rows.where("pmod(hash(unit), 40) != 0")
+    found = neighbours_within_reach(test, train, 15, train.count(), [11.0, 7.0, 54000.0])
+    assert found.count() == test.count() and found.agg(F.min("candidates")).first()[0] == 15
