@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from plantledger.catalog import COMPETITORS, PUMPED_STORAGE, technology_number
 from plantledger.jobs.chain import LedgerChain
 from plantledger.modeling import evaluation, trees
+from plantledger.modeling.boosting import Candidate, boost_together
 from plantledger.modeling.features import assemble, standard_scale
 from plantledger.modeling.kernel import fit_kernel_model
 from plantledger.modeling.linear import fit_least_squares
@@ -206,30 +207,6 @@ def boosted_cost_model(spark: SparkSession, folder: str) -> DataFrame:
     return _fit_predict(trees.boosted_trees(100, 0.1, 6, 0.7, 1.0), base_model_rows(spark, folder))
 
 
-def _grid_frame(spark, result: trees.GridResult, columns: dict, metric: str, test_score) -> DataFrame:
-    """One row per candidate: its parameters, cv score, best flag and the best one's test score."""
-    out = []
-    for i, combo in enumerate(result.candidates):
-        values = [cast(combo[param]) for param, (_, cast) in columns.items()]
-        out.append((*values, float(result.scores[i]), i == result.best_index,
-                    float(test_score) if i == result.best_index else None))
-    params = ", ".join(f"{name} {'double' if cast is float else 'int'}" for name, cast in columns.values())
-    return spark.createDataFrame(out, f"{params}, cv_{metric} double, best boolean, test_{metric} double")
-
-
-def _tuned(spark, rows, estimator, grid, order, metric, columns, features=BASE_FEATURES):
-    data = assemble(rows, features)
-    train = data.where(~F.col("is_test"))
-    result = trees.grid_search(estimator, grid, train, metric, order)
-    test = data.where(F.col("is_test"))
-    pred = _predictions(result.best_model.transform(test), F.col("prediction"))
-    if metric == "mae":
-        value = evaluation.absolute_error(pred).first()["mae"]
-    else:
-        value = evaluation.squared_error(pred).first()["mse"]
-    return _grid_frame(spark, result, columns, metric, value), pred
-
-
 def forest_depth_grid(spark, rows, leaves, tree_counts, depths, key=KEYS, features=BASE_FEATURES,
                       parallelism: int = 8):
     """Five-fold MAE of random forests over leaf size x tree count x depth, and the best one.
@@ -287,11 +264,28 @@ def forest_grid_search(spark: SparkSession, folder: str) -> DataFrame:
     return forest_grid(spark, base_model_rows(spark, folder))[0]
 
 
-def boosted_grid(spark, rows):
-    est = trees.boosted_trees(100, 0.1, 6, 1.0, 0.3)
-    grid = {"stepSize": [0.01, 0.05, 0.1], "maxDepth": list(range(3, 10))}
-    cols = {"stepSize": ("learning_rate", float), "maxDepth": ("max_depth", int)}
-    return _tuned(spark, rows, est, grid, ["stepSize", "maxDepth"], "mae", cols)
+def boosted_grid(spark, rows, rounds: int = 100):
+    """Scores of 21 boosted candidates and the test predictions of the best one."""
+    settings = [(rate, depth) for rate in (0.01, 0.05, 0.1) for depth in range(3, 10)]
+    folds = [*range(FOLDS), -1]
+    model = boost_together(_train(rows), BASE_FEATURES, "cost", "fold",
+                           [Candidate(rate, depth, fold) for fold in folds for rate, depth in settings], rounds)
+    inputs = [F.col(f).cast("double").alias(f) for f in BASE_FEATURES]
+    scored = model.predict(_train(rows).select(*inputs, F.col("cost").cast("double").alias("cost"), "fold"), "all")
+    own = F.posexplode(F.slice("all", F.col("fold") * len(settings) + 1, len(settings))).alias("candidate", "prediction")
+    errors = (scored.select("fold", "cost", own).groupBy("candidate", "fold")
+              .agg(F.avg(F.abs(F.col("cost") - F.col("prediction"))).alias("mae"))
+              .groupBy("candidate").agg(F.avg("mae").alias("mae")).collect())
+    mae = {r["candidate"]: r["mae"] for r in errors}
+    best = min(mae, key=lambda i: (mae[i], *settings[i]))
+    ids = [F.col(k).alias(f"key_{k}") for k in KEYS]
+    tested = model.predict(_test(rows).select(*ids, *inputs, "cost"), "all").select(
+        *[F.col(f"key_{k}").alias(k) for k in KEYS], "cost", F.element_at("all", FOLDS * len(settings) + best + 1).alias("p"))
+    pred = _predictions(tested, F.col("p"))
+    test_mae = evaluation.absolute_error(pred).first()["mae"]
+    out = [(*settings[i], float(mae[i]), i == best, float(test_mae) if i == best and test_mae is not None else None)
+           for i in sorted(mae)]
+    return spark.createDataFrame(out, "learning_rate double, max_depth int, cv_mae double, best boolean, test_mae double"), pred
 
 
 def boosted_grid_search(spark: SparkSession, folder: str) -> DataFrame:
