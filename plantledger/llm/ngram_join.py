@@ -15,6 +15,7 @@ documents, and every document still gets the component that all links give it.
 from __future__ import annotations
 
 import hashlib
+from math import log
 
 import numpy as np
 import pyarrow as pa
@@ -179,9 +180,8 @@ def similarity_components(docs: DataFrame, doc_id: str, text: str, width: int, p
     blocks = named.select(F.col(doc_id).alias("doc"), "block")
 
     def side(rows: DataFrame, name: str) -> DataFrame:
-        """Rows with their columns, except the n-gram's, named after one side of a pair."""
-        return rows.select(*(F.col(c).alias(c if c == "gram" else name if c == "doc" else f"{name}_{c}")
-                             for c in rows.columns))
+        """Rows with their columns named after one side of a pair."""
+        return rows.select(*(F.col(c).alias(name if c == "doc" else f"{name}_{c}") for c in rows.columns))
 
     def possible() -> Column:
         """Whether sizes and parities leave room for the similarity."""
@@ -223,9 +223,9 @@ def similarity_components(docs: DataFrame, doc_id: str, text: str, width: int, p
     columns = (places.groupBy("gram")
                .agg(F.min(F.struct("at", "doc")).alias("first"), F.min("doc").alias("least"), F.max("doc").alias("most"))
                .where("least != most").select("gram", F.col("first.doc").alias("pivot")))
-    shared = materialize(places.join(columns, "gram").select("gram", "doc", "at", "pivot"), spark, "ngram-shared")
+    shared = materialize(places.join(columns, "gram").select("doc", "pivot").distinct(), spark, "ngram-shared")
 
-    stars = shared.where("doc != pivot").select(F.col("pivot").alias("a"), F.col("doc").alias("b")).distinct()
+    stars = shared.where("doc != pivot").select(F.col("pivot").alias("a"), F.col("doc").alias("b"))
     stars = materialize(stars.join(side(marks, "a"), "a").join(side(marks, "b"), "b").where(possible())
                         .select("a", "b", "a_size", "b_size"), spark, "ngram-pairs")
     copies = (named.join(named.where("digest IS NOT NULL").groupBy("digest").agg(F.min(doc_id).alias("a")), "digest")
@@ -233,16 +233,21 @@ def similarity_components(docs: DataFrame, doc_id: str, text: str, width: int, p
     links = linked(stars).union(copies)
     found = connected_components(links, "a", "b")
 
-    placed = (shared.join(found, shared.doc == found.node, "left")
-              .select("gram", "doc", "at", "pivot", F.coalesce("component", "doc").alias("part")))
-    pivots = placed.where("doc = pivot").select("gram", F.col("part").alias("pivot_part")).distinct()
-    placed = placed.join(pivots, "gram").drop("pivot").join(marks, "doc")
-    others = placed.where("part != pivot_part")
-    # The first n-gram that two texts share, in the common order, must leave enough n-grams after it in both.
-    beyond = F.least(F.col("a_size") - F.col("a_at"), F.col("b_size") - F.col("b_at"))
-    enough = (100 + percent) * beyond >= percent * (F.col("a_size") + F.col("b_size"))
-    left, right = side(others, "a"), side(placed, "b")
-    late = (left.join(right, (left.gram == right.gram) & (F.col("a_part") != F.col("b_part")) & enough & possible())
+    # Texts that share a rare n-gram share the pivot of that n-gram. Pairs that the links so far leave in
+    # different components are compared if one of them isn't in the component of their pivot.
+    parts = found.select(F.col("node").alias("doc"), F.col("component").alias("part"))
+    near = shared.join(parts, "doc", "left").withColumn("part", F.coalesce("part", "doc"))
+    near = near.join(parts.select(F.col("doc").alias("pivot"), F.col("part").alias("pivot_part")), "pivot", "left")
+    outside = F.col("part") != F.coalesce("pivot_part", "pivot")
+    split = near.where(outside).select("pivot").distinct()
+    band = F.floor(F.log(F.col("size")) / log(100 / percent + 1e-9)).cast("int")
+    near = (near.join(split, "pivot", "left_semi").withColumn("outside", outside).drop("pivot_part").join(marks, "doc")
+            .withColumn("band", band))
+    left = side(near.where("outside"), "a")
+    right = side(near.withColumn("band", F.explode(F.array(*[F.col("band") + i for i in (-1, 0, 1)]))), "b")
+    sizes_fit = 100 * F.least("a_size", "b_size") >= percent * F.greatest("a_size", "b_size")
+    late = (left.join(right, (left.a_pivot == right.b_pivot) & (left.a_band == right.b_band)
+                      & (F.col("a_part") != F.col("b_part")) & sizes_fit & possible())
             .select("a", "b", "a_size", "b_size").distinct())
     tried = stars.select("a", "b").union(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
     late = materialize(late.join(tried, ["a", "b"], "left_anti"), spark, "ngram-late-pairs")
