@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantledger.llm import bpe, decontaminate, line_labels, ngram_join, passages, ppm, quality_classifier, sharding, toxicity, warc
+from plantledger.llm import bpe, decontaminate, line_labels, ngram_join, passages, ppm, quality_classifier
+from plantledger.llm import sharding, toxicity, warc
 from plantledger.session import materialize, work_path
 
 

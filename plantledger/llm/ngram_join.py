@@ -26,7 +26,8 @@ from plantledger.llm.components import connected_components
 from plantledger.llm.words import runs, shingles, slices, split_words
 from plantledger.session import materialize
 
-#: Counters of the frequency sketch, for n-grams and again for words. They order the n-grams; any order gives the same result.
+#: Counters of the frequency sketch, for n-grams and again for words. They order the n-grams;
+#: any order gives the same result.
 SLOT_BITS = 21
 SLOTS = 1 << SLOT_BITS
 PARITY_WORDS = 8
@@ -149,7 +150,10 @@ def _full_sets(docs: DataFrame, doc_id: str, text: str, width: int, pairs: DataF
     """
     id_type = docs.schema[doc_id].dataType.simpleString()
     item = "long" if kind is np.int64 else "int"
-    slot = lambda column: F.pmod(F.xxhash64(column), F.lit(SLOTS))
+
+    def slot(column: str) -> Column:
+        return F.pmod(F.xxhash64(column), F.lit(SLOTS))
+
     wanted = np.zeros(SLOTS, dtype=bool)
     wanted[pairs.select(F.explode(F.array(slot("a"), slot("b"))).alias("slot")).distinct().toArrow()
            .column(0).to_numpy()] = True

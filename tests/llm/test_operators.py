@@ -1,5 +1,6 @@
 """Each operator against a brute-force version or an exact round trip, on rows made up here."""
 
+import gzip
 import hashlib
 import math
 import os
@@ -121,9 +122,8 @@ def test_archives_round_trip_and_survive_damage(spark, table, scratch):
 
 
 def test_salvage_goes_on_after_damage_and_reports_the_gap():
-    digest = lambda b: hashlib.sha256(b).hexdigest()
-    plain = [warc.record_bytes(str(i), "u", b"body %d" % i, digest(b"body %d" % i), None) for i in range(4)]
-    import gzip
+    bodies = [b"body %d" % i for i in range(4)]
+    plain = [warc.record_bytes(str(i), "u", body, hashlib.sha256(body).hexdigest(), None) for i, body in enumerate(bodies)]
     for members in ([gzip.compress(r) for r in plain], plain):
         damaged = bytearray(b"".join(members))
         at = len(members[0])
