@@ -105,7 +105,7 @@ def _buckets(words: Words) -> np.ndarray:
     return np.stack((mix(form + np.uint64(1)) % half, half + words.key % half)).astype(np.int64)
 
 
-def score_quality(docs: DataFrame, text: str, sample_rows: int = 20_000) -> DataFrame:
+def score_quality(docs: DataFrame, text: str, sample_rows: int = 10_000) -> DataFrame:
     """``docs`` with ``quality`` (0 to 1) and ``keep`` (quality of a half or more).
 
     Votes are counted over all documents. The linear scorer is trained on at most about

@@ -11,6 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 WHITE = np.zeros(256, dtype=bool)
 WHITE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
@@ -156,10 +157,10 @@ def shingles(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
     return words.row[first], keys
 
 
-def slices(batch: pa.RecordBatch, column: str, most_bytes: int = 4 << 20):
+def slices(batch: pa.RecordBatch, column: str, most_bytes: int = 2 << 20):
     """Cut a batch into runs of rows whose texts hold about ``most_bytes`` together."""
-    sizes = batch.column(column).cast(pa.large_binary()).fill_null(b"")
-    ends = np.frombuffer(sizes.buffers()[1], dtype=np.int64)[sizes.offset:sizes.offset + len(sizes) + 1]
+    sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+    ends = np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))
     at = 0
     while at < batch.num_rows:
         stop = int(np.searchsorted(ends, ends[at] + most_bytes, side="right")) - 1
