@@ -226,7 +226,7 @@ def learn_terms(sample: pa.Table, text: str, label: str, most_terms: int = 500)
 
 
 def score_toxicity(docs: DataFrame, doc_id: str, text: str, labelled: DataFrame, label: str,
-                   sample_rows: int = 4_000) -> DataFrame:
+                   sample_rows: int = 1_500) -> DataFrame:
     """(id, ``score`` between 0 and 1, ``predicted`` 1 from a half on) for every document.
 
     ``labelled`` holds texts with a 0/1 ``label``; up to about ``sample_rows`` of each
