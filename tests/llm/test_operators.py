@@ -96,6 +96,13 @@ def test_repeated_passage_stays_in_the_first_document_only(table):
     assert all(found[i].text == t for i, t in ODD)
 
 
+def test_common_phrases_of_different_documents_are_no_passage(table):
+    rng = random.Random(8)
+    rows = [(i, " ".join(rng.choice(WORDS) for _ in range(300))) for i in range(1500)]
+    found = passages.remove_repeats(table(rows), "doc_id", "text", least_words=20).collect()
+    assert {r.doc_id: r.text for r in found} == dict(rows)
+
+
 def test_short_items_are_found_inside_long_documents(table):
     rng = random.Random(6)
     items = [(i, prose(rng, rng.choice((7, 20, 45)))) for i in range(12)] + [(20, None), (21, ""), (22, "two words")]
