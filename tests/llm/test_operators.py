@@ -103,6 +103,26 @@ def test_common_phrases_of_different_documents_are_no_passage(table):
     assert {r.doc_id: r.text for r in found} == dict(rows)
 
 
+def test_passages_inside_lines_go_from_their_first_to_their_last_word(table):
+    rng = random.Random(9)
+    held = [prose(rng, rng.choice((20, 21, 50))) for _ in range(40)]
+    rows = [(i, f"{prose(rng, 30)} {p} {prose(rng, 30)}") for i, p in enumerate(held)]
+    rows += [(100 + i, f"{prose(rng, 9)} {p.encode().upper().decode()} {prose(rng, 9)} {held[i - 1]} {prose(rng, 9)}") for i, p in enumerate(held)]
+    rows += [(200, "again " * 90), (201, f"{rows[0][1]}\n{prose(rng, 15)}\n{rows[5][1]}")]
+    met, expected = {}, {}
+    for i, text in rows:
+        words = text.encode().upper().split()
+        cut = set()
+        for at in range(len(words) - 19):
+            first = met.setdefault(tuple(words[at:at + 20]), (i, at))
+            if first[0] != i or first[1] + 20 <= at:
+                cut.update(range(at, at + 20))
+        expected[i] = [w for at, w in enumerate(text.split()) if at not in cut]
+    found = passages.remove_repeats(table(rows), "doc_id", "text", least_words=20).collect()
+    assert {r.doc_id: r.text.split() for r in found} == expected
+    assert all(len(expected[100 + i]) <= 27 for i in range(40))
+
+
 def test_short_items_are_found_inside_long_documents(table):
     rng = random.Random(6)
     items = [(i, prose(rng, rng.choice((7, 20, 45)))) for i in range(12)] + [(20, None), (21, ""), (22, "two words")]
