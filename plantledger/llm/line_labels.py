@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plantledger.llm.sampling import draw_texts
 from plantledger.llm.words import NO_LETTER, WHITE, Words, slices, split_words, windows
 
 SYMBOLS = np.zeros(256, dtype=bool)
@@ -150,10 +151,9 @@ def fit_field(rows: np.ndarray, features: np.ndarray, labels: np.ndarray, steps:
 def learn_lines(docs: DataFrame, text: str, good: str, sample_rows: int = 4_000) -> tuple[np.ndarray, np.ndarray]:
     """Fit the field on documents labelled 1 (their lines are content) or 0 (boilerplate).
 
-    At most about ``sample_rows`` documents are used, drawn by a hash of their text.
+    At most about ``sample_rows`` different texts are used, drawn by their hash.
     """
     labelled = docs.where(F.col(good).isNotNull() & F.col(text).isNotNull()).select(text, good)
-    share = min(1.0, sample_rows / max(1, labelled.count()))
 
     def measure(batches):
         for batch in batches:
@@ -166,8 +166,7 @@ def learn_lines(docs: DataFrame, text: str, good: str, sample_rows: int = 4_000)
                     [part.column(1).cast(pa.int32()),
                      pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(found.ravel()))], ["good", "lines"])
 
-    drawn = F.pmod(F.xxhash64(text), F.lit(1 << 30)) < int(share * (1 << 30)) if share < 1 else F.lit(True)
-    sample = labelled.where(drawn).mapInArrow(measure, "good int, lines array<double>").toArrow().combine_chunks()
+    sample = draw_texts(labelled, text, sample_rows).mapInArrow(measure, "good int, lines array<double>").toArrow().combine_chunks()
     if not sample.num_rows:
         return np.zeros(FEATURES), np.zeros((2, 2))
     found = sample.column("lines").combine_chunks()

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantledger.llm.linear import fit_sparse, sigmoid
+from plantledger.llm.sampling import draw_texts
 from plantledger.llm.words import Words, mix, slices, split_words
 
 BUCKETS = 1 << 15
@@ -108,10 +109,12 @@ def _buckets(words: Words) -> np.ndarray:
 def score_quality(docs: DataFrame, text: str, sample_rows: int = 10_000) -> DataFrame:
     """``docs`` with ``quality`` (0 to 1) and ``keep`` (quality of a half or more).
 
-    Votes are counted over all documents. The linear scorer is trained on at most about
-    ``sample_rows`` documents, drawn by a hash of their text. Texts without words, and
-    nulls, have quality 0. With no documents at all the result is empty.
+    Votes are counted over all documents with words. The linear scorer is trained on at
+    most about ``sample_rows`` different texts, drawn by their hash. Texts without words,
+    and nulls, have quality 0 and teach nothing. With no documents at all the result is
+    empty.
     """
+    worded = docs.select(text).where(F.col(text).rlike(r"[^ \t\n\x0B\f\r]"))
     heuristics = len(HEURISTICS) + 1
     powers = 3 ** np.arange(heuristics)
 
@@ -123,13 +126,12 @@ def score_quality(docs: DataFrame, text: str, sample_rows: int = 10_000) -> Data
         held = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(total[held])], ["pattern", "n"])
 
-    counted = (docs.select(text).mapInArrow(vote, "pattern long, n long").groupBy("pattern").agg(F.sum("n").alias("n"))
+    counted = (worded.mapInArrow(vote, "pattern long, n long").groupBy("pattern").agg(F.sum("n").alias("n"))
                .orderBy("pattern").toArrow())
     pattern, number = counted.column("pattern").to_numpy(), counted.column("n").to_numpy()
     posterior = np.zeros(3 ** heuristics)
     if len(pattern):
         posterior[pattern] = fit_accuracies(pattern[:, None] // powers % 3, number)
-    share = min(1.0, sample_rows / max(1, int(number.sum())))
 
     def features(batches):
         for batch in batches:
@@ -146,8 +148,7 @@ def score_quality(docs: DataFrame, text: str, sample_rows: int = 10_000) -> Data
                     [pa.array(label), pa.ListArray.from_arrays(offsets, pa.array(column, pa.int32())),
                      pa.ListArray.from_arrays(offsets, pa.array(value, pa.float32()))], ["label", "buckets", "shares"])
 
-    drawn = F.pmod(F.xxhash64(text), F.lit(1 << 30)) < int(share * (1 << 30))
-    sample = (docs.where(drawn if share < 1 else F.lit(True)).select(text)
+    sample = (draw_texts(worded, text, sample_rows)
               .mapInArrow(features, "label double, buckets array<int>, shares array<float>").toArrow().combine_chunks())
     weights, bias = np.zeros(BUCKETS), 0.0
     if sample.num_rows:

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantledger.llm.linear import fit_logistic, sigmoid
+from plantledger.llm.sampling import draw_texts
 from plantledger.llm.words import NO_LETTER, Words, slices, split_words
 
 #: Words of reporting (English, German, French, Spanish), and words that address somebody.
@@ -229,15 +230,12 @@ def score_toxicity(docs: DataFrame, doc_id: str, text: str, labelled: DataFrame,
                    sample_rows: int = 1_500) -> DataFrame:
     """(id, ``score`` between 0 and 1, ``predicted`` 1 from a half on) for every document.
 
-    ``labelled`` holds texts with a 0/1 ``label``; up to about ``sample_rows`` of each
-    label are used, drawn by a hash of their text. Only the text enters a score. Texts
+    ``labelled`` holds texts with a 0/1 ``label``; up to about ``sample_rows`` different
+    ones of each label are used, drawn by their hash. Only the text enters a score. Texts
     without terms, empty texts and nulls get the same low score.
     """
     usable = labelled.where(F.col(text).isNotNull() & F.col(label).isNotNull()).select(text, F.col(label).cast("int"))
-    held = {row[0]: row[1] for row in usable.groupBy(label).count().collect()}
-    share = {value: min(1.0, sample_rows / held.get(value, 1)) for value in (0, 1)}
-    limit = F.when(F.col(label) == 1, int(share[1] * (1 << 30))).otherwise(int(share[0] * (1 << 30)))
-    sample = usable.where(F.pmod(F.xxhash64(text), F.lit(1 << 30)) < limit).toArrow().combine_chunks()
+    sample = draw_texts(usable, text, sample_rows, label).toArrow().combine_chunks()
     lexicon = learn_terms(sample, text, label)
     weights = PRIOR
     if sample.num_rows:

@@ -15,6 +15,7 @@ import pytest
 from plantledger.llm import bpe, decontaminate, line_labels, ngram_join, passages, ppm, quality_classifier, sharding
 from plantledger.llm import toxicity, warc
 from plantledger.llm.components import connected_components
+from plantledger.llm.sampling import draw_texts
 from plantledger.llm.words import runs, split_words
 from pyspark.sql import functions as F
 
@@ -277,3 +278,14 @@ def test_classifier_separates_junk_without_labels(table):
     rest = quality_classifier.score_quality(table([(1, None), (2, "")]), "text").collect()
     assert [r.keep for r in rest] == [False, False]
     assert quality_classifier.score_quality(table([]), "text").where(F.col("keep")).collect() == []
+
+
+def test_classifier_learns_from_few_texts_beside_many_empty_and_equal_ones(table):
+    rng = random.Random(13)
+    good = [(i, ". ".join(" ".join(rng.choice(WORDS) for _ in range(9)) for _ in range(6))) for i in range(300)]
+    junk = [(1000 + i, " ".join(w + rng.choice(("&&&", "***", "$$$")) for w in good[i][1].split())) for i in range(40)]
+    empty = [(10_000 + i, (None, "", " ")[i % 3]) for i in range(30_000)]
+    found = quality_classifier.score_quality(table(good + junk + empty), "text").where("keep").collect()
+    assert len({r.doc_id for r in found} & {i for i, _ in good}) >= 295 and len(found) <= 304
+    copies = table([(i, good[i % 50][1]) for i in range(5_000)]).select("text")
+    assert draw_texts(copies, "text", 100).count() == 50 and draw_texts(copies, "text", 20).count() <= 35
