@@ -21,10 +21,17 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the smallest id of each group linked by 80 % similarity on five-word shingles."""
-    groups = ngram_join.similarity_components(docs, "doc_id", "text", width=5, percent=80)
-    first = groups.where("component_id = doc_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """Keep one row of each group linked by 80 % similarity on five-word shingles: that of the smallest id.
+
+    Rows are told apart by a stored key, not by their id. A row without an id stays unless
+    its group has one with an id, and of rows that share the smallest id one stays.
+    """
+    keyed = materialize(docs.withColumn("row_key", F.monotonically_increasing_id()), spark, "keyed-documents")
+    groups = ngram_join.similarity_components(keyed, "row_key", "text", width=5, percent=80)
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")
+    first = (groups.join(keyed.select("row_key", "doc_id"), "row_key").groupBy("component_id")
+             .agg(F.min(order).alias("first")).select(F.col("first.row_key").alias("row_key")))
+    return keyed.join(first, "row_key", "left_semi").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

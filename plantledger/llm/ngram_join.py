@@ -111,7 +111,8 @@ def _listed(rows: np.ndarray, keys: np.ndarray, count: int, kind: type) -> pa.Ar
 def _rare_ngrams(docs: DataFrame, doc_id: str, text: str, width: int, percent: int, weights: np.ndarray) -> DataFrame:
     """One row for each document: set size, digest and parities of the set, and its rarest n-grams.
 
-    A set that a task has met before gets no n-grams again; equal digests link it.
+    A set that a task has met before gets no n-grams again; equal digests link it. Rows
+    without an id link to nothing and get none either.
     """
     kind = docs.schema[doc_id].dataType.simpleString()
 
@@ -127,9 +128,11 @@ def _rare_ngrams(docs: DataFrame, doc_id: str, text: str, width: int, percent: i
                 digests = [hashlib.md5(keys[e - n:e].tobytes()).digest() if n else None for e, n in zip(ends, sizes)]
                 ranked = keys[_by_row(rows, np.argsort(ranks, kind="stable"), count)].view(np.int64)
                 rare = []
-                for end, size, digest in zip(ends.tolist(), sizes.tolist(), digests):
-                    alone = digest is None or digest in seen or size * 100 < percent * (size + 1)
-                    seen.add(digest)
+                named = part.column(0).is_valid().to_pylist()
+                for end, size, digest, has_id in zip(ends.tolist(), sizes.tolist(), digests, named):
+                    alone = not has_id or digest is None or digest in seen or size * 100 < percent * (size + 1)
+                    if has_id:
+                        seen.add(digest)
                     prefix = size - -(-size * percent // 100) + 1
                     rare.append(None if alone else ranked[end - size:end - size + prefix])
                 yield pa.RecordBatch.from_arrays(

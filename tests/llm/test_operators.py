@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from plantledger.llm import bpe, decontaminate, line_labels, ngram_join, passages, ppm, quality_classifier, sharding
 from plantledger.llm import toxicity, warc
 from plantledger.llm.components import connected_components
@@ -84,6 +85,22 @@ def test_similarity_join_of_no_documents(table):
     assert ngram_join.similarity_components(table([]), "doc_id", "text", 3, 90).collect() == []
 
 
+def test_rows_without_ids_take_no_links_from_others(table):
+    rng = random.Random(11)
+    text = prose(rng, 100)
+    rows = table([(None, text), (1, text), (2, text + " end")]).coalesce(1)
+    found = ngram_join.similarity_components(rows, "doc_id", "text", width=3, percent=90).collect()
+    assert {(r.doc_id, r.component_id) for r in found} == {(None, None), (1, 1), (2, 1)}
+
+
+def test_near_copies_leave_one_row_whatever_their_ids(spark, table):
+    rng = random.Random(12)
+    a, b, c, d = (prose(rng, 100) for _ in range(4))
+    rows = [(None, a), (None, b), (None, b + " end"), (7, c), (7, c), (7, d), (9, c), (None, c), (8, None), (None, None)]
+    kept = corpus_pipeline.drop_near_copies(spark, table(rows).coalesce(1), "").collect()
+    assert Counter((r.doc_id, r.text) for r in kept) == Counter([(None, a), (None, b), (7, c), (7, d), (8, None), (None, None)])
+
+
 def test_repeated_passage_stays_in_the_first_document_only(table):
     rng = random.Random(5)
     passage = prose(rng, 60)
