@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantledger.llm import bpe, decontaminate, line_labels, ngram_join, passages, ppm, quality_classifier
+from plantledger.llm import bpe, decontaminate, line_labels, naming, ngram_join, passages, ppm, quality_classifier
 from plantledger.llm import sharding, toxicity, warc
 from plantledger.session import materialize, work_path
 
@@ -65,6 +65,11 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
                                          read_table(spark, folder, "benchmark"), "item_id", "text")
 
 
+def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of equal texts of each document and the document that stays for it."""
+    return naming.exact_duplicates(read_table(spark, folder, "documents"), "doc_id", "text")
+
+
 def classified_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score and verdict of each document by the classifier learned from heuristics."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")

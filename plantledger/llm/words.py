@@ -82,7 +82,8 @@ class Words(NamedTuple):
         return np.bincount(self.row, minlength=self.rows).astype(np.int64)
 
 
-def _bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts in a row, and where each text begins (nulls are empty)."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")
     _, offsets, data = texts.buffers()
     offsets = np.frombuffer(offsets, dtype=np.int64)[texts.offset:texts.offset + len(texts) + 1]
@@ -95,7 +96,7 @@ def split_words(texts: pa.Array, fold_case: bool, between: np.ndarray = WHITE) -
 
     ``between`` marks the byte values that separate words.
     """
-    data, offsets = _bytes_of(texts)
+    data, offsets = text_bytes(texts)
     inside = ~between[data]
     first = inside.copy()
     first[1:] &= ~inside[:-1]
