@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantledger.llm import bpe, decontaminate, line_labels, naming, ngram_join, passages, ppm, quality_classifier
-from plantledger.llm import sharding, toxicity, warc
+from plantledger.llm import alignment, bpe, decontaminate, line_labels, naming, ngram_join, passages, ppm
+from plantledger.llm import quality_classifier, sharding, toxicity, warc
 from plantledger.session import materialize, work_path
 
 
@@ -110,6 +110,17 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     return bpe.encoding_digests(read_table(spark, folder, "documents"), "doc_id", "text", word_vocabulary())
 
 
+def aligned_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary stand for each other in each document."""
+    return alignment.align_tokenizers(read_table(spark, folder, "documents"), "doc_id", "text",
+                                      vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model"))[0]
+
+
+def vocabulary(name: str) -> str:
+    """A vocabulary file of the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def word_vocabulary() -> str:
-    """The word-level vocabulary file of the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    """The word-level vocabulary file."""
+    return vocabulary("word_bpe_49k.json")
