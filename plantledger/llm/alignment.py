@@ -27,7 +27,9 @@ from plantledger.llm.words import slices, text_bytes
 from plantledger.session import materialize
 
 #: Segments that a task remembers before it starts anew.
-MOST_SEGMENTS = 1 << 18
+MOST_SEGMENTS = 1 << 17
+#: Segments that are tokenized in one call. Each takes about a kilobyte until the call ends.
+CALL_SEGMENTS = 1 << 13
 #: Groups with more links than this are linked by distinct tokens.
 LARGE_GROUP = 256
 #: Pairs of tokens that are broadcast with their counts, at most.
@@ -178,7 +180,8 @@ def _align(docs: DataFrame, tokenizers: Tokenizers) -> DataFrame:
                 if len(known) > MOST_SEGMENTS:
                     known.clear()
                 new = [s for s in distinct if s not in known]
-                known.update(zip(new, tokenizers.encode(new)))
+                for at in range(0, len(new), CALL_SEGMENTS):
+                    known.update(zip(new[at:at + CALL_SEGMENTS], tokenizers.encode(new[at:at + CALL_SEGMENTS])))
                 packed = [known[s] for s in distinct]
                 sound = np.fromiter((bool(p[0]) for p in packed), dtype=bool, count=len(packed))
                 broken = np.zeros(count, dtype=bool)
