@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantledger.llm import alignment, bpe, decontaminate, line_labels, naming, ngram_join, passages, ppm
-from plantledger.llm import quality_classifier, sharding, toxicity, warc
+from plantledger.llm import alignment, bpe, decontaminate, line_labels, naming, ngram_join, passages, phrases
+from plantledger.llm import ppm, quality_classifier, sharding, toxicity, warc
 from plantledger.session import materialize, work_path
 
 
@@ -110,6 +110,11 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     return bpe.encoding_digests(read_table(spark, folder, "documents"), "doc_id", "text", word_vocabulary())
 
 
+def mined_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 best phrases of each language with their counts."""
+    return phrases.mine_phrases(read_table(spark, folder, "documents"), "text", "lang")
+
+
 def aligned_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of a byte-level and a piece vocabulary stand for each other in each document."""
     return alignment.align_tokenizers(read_table(spark, folder, "documents"), "doc_id", "text",
