@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from plantledger.llm import alignment, bpe, decontaminate, line_labels, naming, ngram_join, passages, phrases
 from plantledger.llm import ppm, quality_classifier, sharding, toxicity, warc
+from plantledger.llm.sampling import draw_labelled
 from plantledger.session import materialize, work_path
 
 
@@ -80,7 +81,8 @@ def line_judged_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Quality measurements of each document and the verdict of the line labels."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     labels = read_table(spark, folder, "labels").select("doc_id", "quality")
-    weights, change = line_labels.learn_lines(docs.join(labels, "doc_id"), "text", "quality")
+    sample = draw_labelled(docs, labels, "doc_id", "text", "quality", most=4_000)
+    weights, change = line_labels.learn_lines(sample, "text", "quality")
     return line_labels.judge_lines(docs, "doc_id", "text", weights, change)
 
 
@@ -93,7 +95,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of each document; the labels of fold 0 are held out."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     labels = read_table(spark, folder, "labels").select("doc_id", "toxic").where(fold_of("doc_id") != 0)
-    scored = toxicity.score_toxicity(docs, "doc_id", "text", docs.join(labels, "doc_id"), "toxic")
+    sample = draw_labelled(docs, labels, "doc_id", "text", "toxic", most=1_500, each_label=True)
+    scored = toxicity.score_toxicity(docs, "doc_id", "text", sample, "toxic")
     return scored.select("doc_id", (fold_of("doc_id") == 0).alias("held_out"), "score", "predicted")
 
 

@@ -12,7 +12,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantledger.llm.sampling import draw_texts
 from plantledger.llm.words import NO_LETTER, WHITE, Words, slices, split_words, windows
 
 SYMBOLS = np.zeros(256, dtype=bool)
@@ -61,6 +60,7 @@ def line_features(words: Words, begins: np.ndarray, ends: np.ndarray) -> np.ndar
     first, final = words.data[words.start], words.data[words.end - 1]
     again = np.zeros(len(words.key), dtype=bool)
     again[1:] = words.key[1:] == words.key[:-1]
+    again[begins] = False
     length = words.end - words.start
     symbols = _between(SYMBOLS[words.data], a, b) / size
     capitals = _between(_UPPER[words.data], a, b) / size
@@ -148,12 +148,11 @@ def fit_field(rows: np.ndarray, features: np.ndarray, labels: np.ndarray, steps:
     return weights, change
 
 
-def learn_lines(docs: DataFrame, text: str, good: str, sample_rows: int = 4_000) -> tuple[np.ndarray, np.ndarray]:
-    """Fit the field on documents labelled 1 (their lines are content) or 0 (boilerplate).
+def learn_lines(sample: DataFrame, text: str, good: str) -> tuple[np.ndarray, np.ndarray]:
+    """Fit the field on texts labelled 1 (their lines are content) or 0 (boilerplate).
 
-    At most about ``sample_rows`` different texts are used, drawn by their hash.
+    The line features of the sample are fetched to the driver, so draw one of bounded size.
     """
-    labelled = docs.where(F.col(good).isNotNull() & F.col(text).isNotNull()).select(text, good)
 
     def measure(batches):
         for batch in batches:
@@ -166,12 +165,13 @@ def learn_lines(docs: DataFrame, text: str, good: str, sample_rows: int = 4_000)
                     [part.column(1).cast(pa.int32()),
                      pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(found.ravel()))], ["good", "lines"])
 
-    sample = draw_texts(labelled, text, sample_rows).mapInArrow(measure, "good int, lines array<double>").toArrow().combine_chunks()
-    if not sample.num_rows:
+    labelled = sample.where(F.col(good).isNotNull() & F.col(text).isNotNull()).select(text, good)
+    measured = labelled.mapInArrow(measure, "good int, lines array<double>").toArrow().combine_chunks()
+    if not measured.num_rows:
         return np.zeros(FEATURES), np.zeros((2, 2))
-    found = sample.column("lines").combine_chunks()
-    row = np.repeat(np.arange(sample.num_rows), found.value_lengths().to_numpy(zero_copy_only=False) // FEATURES)
-    return fit_field(row, found.flatten().to_numpy().reshape(-1, FEATURES), sample.column("good").to_numpy()[row])
+    found = measured.column("lines").combine_chunks()
+    row = np.repeat(np.arange(measured.num_rows), found.value_lengths().to_numpy(zero_copy_only=False) // FEATURES)
+    return fit_field(row, found.flatten().to_numpy().reshape(-1, FEATURES), measured.column("good").to_numpy()[row])
 
 
 def judge_lines(docs: DataFrame, doc_id: str, text: str, weights: np.ndarray, change: np.ndarray,

@@ -25,14 +25,24 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, prior: np.ndarray, strength: floa
 
 def fit_sparse(row: np.ndarray, column: np.ndarray, value: np.ndarray, y: np.ndarray, columns: int,
                penalty: float = 1e-4, steps: int = 300, rate: float = 0.5) -> tuple[np.ndarray, float]:
-    """Weights and intercept of a logistic model over sparse rows, for labels between 0 and 1."""
+    """Weights and intercept of a logistic model over sparse rows (in order), for labels between 0 and 1.
+
+    The entries are worked through in blocks of rows, so little memory is needed beside them.
+    """
     w, bias = np.zeros(columns), 0.0
     seen, seen_bias = np.full(columns, 1e-8), 1e-8
+    cuts = np.unique(np.append(np.arange(0, len(y), 500), len(y)))
+    blocks = list(zip(cuts, cuts[1:], np.searchsorted(row, cuts), np.searchsorted(row, cuts[1:])))
     for _ in range(steps):
-        error = sigmoid(bias + np.bincount(row, value * w[column], minlength=len(y))) - y
-        gradient = np.bincount(column, value * error[row], minlength=columns) / len(y) + penalty * w
+        gradient, total = np.zeros(columns), 0.0
+        for first, beyond, a, b in blocks:
+            local, held = row[a:b] - first, column[a:b]
+            error = sigmoid(bias + np.bincount(local, value[a:b] * w[held], minlength=beyond - first)) - y[first:beyond]
+            gradient += np.bincount(held, value[a:b] * error[local], minlength=columns)
+            total += error.sum()
+        gradient = gradient / len(y) + penalty * w
         seen += gradient ** 2
-        seen_bias += error.mean() ** 2
+        seen_bias += (total / len(y)) ** 2
         w -= rate * gradient / np.sqrt(seen)
-        bias -= rate * error.mean() / np.sqrt(seen_bias)
+        bias -= rate * (total / len(y)) / np.sqrt(seen_bias)
     return w, bias

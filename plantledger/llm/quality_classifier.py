@@ -155,9 +155,8 @@ def score_quality(docs: DataFrame, text: str, sample_rows: int = 10_000) -> Data
         lists = sample.column("buckets").combine_chunks()
         sizes = lists.value_lengths().to_numpy(zero_copy_only=False)
         weights, bias = fit_sparse(
-            np.repeat(np.arange(sample.num_rows), sizes), lists.flatten().to_numpy(),
-            sample.column("shares").combine_chunks().flatten().to_numpy().astype(float), sample.column("label").to_numpy(),
-            BUCKETS)
+            np.repeat(np.arange(sample.num_rows, dtype=np.int32), sizes), lists.flatten().to_numpy(),
+            sample.column("shares").combine_chunks().flatten().to_numpy(), sample.column("label").to_numpy(), BUCKETS)
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
 

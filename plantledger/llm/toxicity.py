@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantledger.llm.linear import fit_logistic, sigmoid
-from plantledger.llm.sampling import draw_texts
 from plantledger.llm.words import NO_LETTER, Words, slices, split_words
 
 #: Words of reporting (English, German, French, Spanish), and words that address somebody.
@@ -226,16 +225,15 @@ def learn_terms(sample: pa.Table, text: str, label: str, most_terms: int = 500)
     return Lexicon(terms, stems, automaton, np.unique(words.key[close]))
 
 
-def score_toxicity(docs: DataFrame, doc_id: str, text: str, labelled: DataFrame, label: str,
-                   sample_rows: int = 1_500) -> DataFrame:
+def score_toxicity(docs: DataFrame, doc_id: str, text: str, labelled: DataFrame, label: str) -> DataFrame:
     """(id, ``score`` between 0 and 1, ``predicted`` 1 from a half on) for every document.
 
-    ``labelled`` holds texts with a 0/1 ``label``; up to about ``sample_rows`` different
-    ones of each label are used, drawn by their hash. Only the text enters a score. Texts
-    without terms, empty texts and nulls get the same low score.
+    ``labelled`` holds texts with a 0/1 ``label`` and is fetched to the driver, so draw a
+    sample of bounded size. Only the text enters a score. Texts without terms, empty texts
+    and nulls get the same low score.
     """
     usable = labelled.where(F.col(text).isNotNull() & F.col(label).isNotNull()).select(text, F.col(label).cast("int"))
-    sample = draw_texts(usable, text, sample_rows, label).toArrow().combine_chunks()
+    sample = usable.toArrow().combine_chunks()
     lexicon = learn_terms(sample, text, label)
     weights = PRIOR
     if sample.num_rows:

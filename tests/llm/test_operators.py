@@ -16,7 +16,7 @@ import corpus_pipeline
 from plantledger.llm import bpe, decontaminate, line_labels, ngram_join, passages, ppm, quality_classifier, sharding
 from plantledger.llm import toxicity, warc
 from plantledger.llm.components import connected_components
-from plantledger.llm.sampling import draw_texts
+from plantledger.llm.sampling import draw_labelled, draw_texts
 from plantledger.llm.words import runs, split_words
 from pyspark.sql import functions as F
 
@@ -306,3 +306,19 @@ def test_classifier_learns_from_few_texts_beside_many_empty_and_equal_ones(table
     assert len({r.doc_id for r in found} & {i for i, _ in good}) >= 295 and len(found) <= 304
     copies = table([(i, good[i % 50][1]) for i in range(5_000)]).select("text")
     assert draw_texts(copies, "text", 100).count() == 50 and draw_texts(copies, "text", 20).count() <= 35
+
+
+def test_labelled_sample_joins_each_drawn_text_once(spark, table):
+    docs = table([(i, f"text {i % 40}") for i in range(400)] + [(900, None), (7, "text 7"), (7, "other")])
+    labels = spark.createDataFrame([(i, i % 2) for i in range(400)] + [(900, 1), (5000, 1), (None, 0)], "doc_id long, good int")
+    found = draw_labelled(docs, labels, "doc_id", "text", "good", most=100, each_label=True).collect()
+    assert sorted(map(tuple, found)) == sorted([(f"text {i}", i % 2) for i in range(40)] + [("other", 1)])
+    assert draw_labelled(docs, labels, "doc_id", "text", "good", most=5).count() < 20
+
+
+def test_line_features_ignore_the_text_before():
+    def features(*texts):
+        words = split_words(pa.array(texts), False)
+        return line_labels.line_features(words, *line_labels.lines(words)[1:])
+
+    assert (features("same words here same")[0] == features("ends in same", "same words here same")[-1]).all()
