@@ -8,7 +8,7 @@ from plantledger.catalog import STUDIED_COMPANY
 from plantledger.jobs.chain import LedgerChain
 from plantledger.operators.relational import sample_rows
 from plantledger.operators.stats import correlation_long, describe_numeric
-from plantledger.plans import costs, ledger as plan, margins
+from plantledger.plans import costs, ledger as plan, margins, reports
 from plantledger.session import materialize, work_path
 from plantledger.sources.tables import LedgerInputs
 
@@ -94,6 +94,13 @@ def integral_margin(spark: SparkSession, folder: str) -> DataFrame:
     return LedgerChain(spark, folder).margins
 
 
+def margin_report(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Revenue, cost, margin and production per unit, technology, area and company, by month and year; stored as a table."""
+    p = LedgerChain(spark, folder)
+    areas = plan.unit_area_lookup(p.accounting, p.amounts, p.waste)
+    return materialize(reports.margin_report(p.model_table, areas, p.catalog), spark, "margin_report", path)
+
+
 def margin_outlier_filter(spark: SparkSession, folder: str) -> DataFrame:
     """Margin rows within two standard deviations in production, margin and technology number."""
     return margins.margin_outlier_filter(LedgerChain(spark, folder).margins)

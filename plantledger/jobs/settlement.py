@@ -91,3 +91,9 @@ def late_settlement_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Studied lines and net euros per settlement month and months between the month and the load."""
     lines = plan.studied_lines(plan.conform_lines(LedgerInputs(spark, folder).settlements()))
     return plan.late_lines(lines)
+
+
+def settlement_daily_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines, euros and MWh per settlement day, unit and market, with each row's share of the day's lines."""
+    lines = plan.studied_lines(plan.conform_lines(LedgerInputs(spark, folder).settlements()))
+    return plan.daily_profile(materialize(plan.daily_sums(lines), spark, "daily_settlements"))

@@ -518,3 +518,41 @@ select unit, node, concept, cast(month // 100 as integer) as year, min(month) as
        max(month) as last_month, count(*) as months_present,
        cast(max(month) - min(month) + 1 - count(*) as bigint) as months_missing
 from months group by unit, node, concept, month // 100"""
+
+MARGIN_REPORT = f"""with {_MODEL_TABLE},
+report_rows as (
+  select area, technology, unit, month // 100 as year, month,
+         {" + ".join(f"coalesce({c}, 0)" for c in MODELLED_COLUMNS[19:])} as revenue,
+         {" + ".join(f"coalesce({c}, 0)" for c in COST_COLUMNS)} as costs, coalesce(power_mwh, 0) as power
+  from model_table left join area_lookup using (unit)
+),
+report_groups as (
+  select 'company' as level, null as area, null as technology, null as unit, year, month, revenue, costs, power from report_rows
+  union all select 'area', area, null, null, year, month, revenue, costs, power from report_rows
+  union all select 'technology', null, technology, null, year, month, revenue, costs, power from report_rows
+  union all select 'unit', area, technology, unit, year, month, revenue, costs, power from report_rows
+),
+report_periods as (
+  select * from report_groups union all select * replace (null as month) from report_groups
+)
+select level, area, technology, unit, cast(year as integer) as year, cast(month as integer) as month,
+       cast(sum(revenue) as decimal(38,6)) as revenue, cast(sum(costs) as decimal(38,6)) as costs,
+       cast(sum(revenue) + sum(costs) as decimal(38,6)) as margin, cast(sum(power) as decimal(38,3)) as power_mwh,
+       sum(revenue)::double / nullif(sum(power), 0)::double as unit_revenue,
+       sum(costs)::double / nullif(sum(power), 0)::double as unit_cost,
+       (sum(revenue) + sum(costs))::double / nullif(sum(power), 0)::double as unit_margin
+from report_periods group by level, area, technology, unit, year, month"""
+
+SETTLEMENT_DAILY_PROFILE = f"""with {_STUDIED_LINES},
+counted as (
+  select *, coalesce(net_euros <> 0, false) as money,
+         coalesce(net_mwh <> 0, false) and market in (select market from amounts) as power
+  from studied
+),
+daily as (
+  select day, unit, market, count(*) as lines,
+         cast(coalesce(sum(net_euros) filter (money), 0) as decimal(29,2)) as euros,
+         cast(coalesce(sum(net_mwh) filter (power), 0) as decimal(29,3)) as mwh
+  from counted where money or power group by day, unit, market
+)
+select day, unit, market, lines, euros, mwh, lines / sum(lines) over (partition by day) as day_share from daily"""

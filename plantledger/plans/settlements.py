@@ -231,3 +231,34 @@ def late_lines(lines: DataFrame) -> DataFrame:
         .select("month", "months_late", "lines",
                 (F.col("cents").cast("decimal(38,0)") / F.lit(100)).cast("decimal(29,2)").alias("net_euros"))
     )
+
+
+def daily_sums(lines: DataFrame) -> DataFrame:
+    """Both measures per day, unit and market, with the lines of non-zero money and those of energy alone.
+
+    ``lines`` are studied lines (:func:`studied_lines`); those without a readable day are
+    left out.
+    """
+    euro_ok, mwh_ok = _nonzero(F.col("net_cents")), _nonzero(F.col("net_millis"))
+    return lines.where((euro_ok | mwh_ok) & F.col("day").isNotNull()).groupBy("day", "unit", "market").agg(
+        F.count_if(euro_ok).alias("euro_lines"), F.count_if(mwh_ok & ~F.coalesce(euro_ok, F.lit(False))).alias("energy_lines"),
+        F.coalesce(F.sum(F.when(euro_ok, F.col("net_cents"))), F.lit(0)).alias("cents"),
+        F.coalesce(F.sum(F.when(mwh_ok, F.col("net_millis"))), F.lit(0)).alias("millis"))
+
+
+def daily_profile(sums: DataFrame) -> DataFrame:
+    """Lines, euros and MWh settled per day, unit and market, and the share of the day's lines.
+
+    ``sums`` is a stored table of :func:`daily_sums`. As in the monthly ledgers, energy
+    counts only in markets that settle money. Each line counts once, copies included.
+    """
+    markets = sums.where("euro_lines > 0").select("market").distinct().withColumn("settled", F.lit(True))
+    energy = F.coalesce("settled", F.lit(False))
+    counted = sums.join(markets, "market", "left").select(
+        "day", "unit", "market",
+        (F.col("euro_lines") + F.when(energy, F.col("energy_lines")).otherwise(0)).alias("lines"),
+        _from_units("cents", 2, "decimal(29,2)").alias("euros"),
+        F.when(energy, _from_units("millis", 3, "decimal(29,3)")).otherwise(F.lit(0)).cast("decimal(29,3)").alias("mwh"),
+    ).where("lines > 0")
+    days = counted.groupBy("day").agg(F.sum("lines").alias("day_lines"))
+    return counted.join(days, "day").withColumn("day_share", F.col("lines") / F.col("day_lines")).drop("day_lines")

@@ -89,3 +89,33 @@ def test_trim_and_refit_removes_five_rows(spark, data_root):
     tests = modeling.scaled_features(spark, folder).where("is_test").count()
     assert r.rows_after == r.rows_before - min(5, tests)
     assert r.mse_before >= 0 and r.mse_after >= 0
+
+
+def test_margin_report_levels_and_periods_add_up(spark, data_root):
+    rows = ledger.margin_report(spark, f"{data_root}/odd").collect()
+    measures = ("revenue", "costs", "margin", "power_mwh")
+    levels, months = {}, {}
+    for r in rows:
+        period, group = (r.year, r.month), (r.level, r.area, r.technology, r.unit, r.year)
+        for m in measures:
+            levels.setdefault(period, {}).setdefault(m, Counter())[r.level] += r[m]
+            months.setdefault(group, {}).setdefault(m, [0, 0])[r.month is None] += r[m]
+    assert {p[1] is None for p in levels} == {True, False}
+    assert all(len(totals) == 4 and len(set(totals.values())) == 1 for of in levels.values() for totals in of.values())
+    assert all(by_month == year for of in months.values() for by_month, year in of.values())
+
+
+def test_daily_profile_adds_up_to_the_monthly_ledgers(spark, data_root):
+    folder = f"{data_root}/odd"
+    daily = settlement.settlement_daily_profile(spark, folder).collect()
+    shares, sums = Counter(), {"euros": Counter(), "mwh": Counter()}
+    for r in daily:
+        shares[r.day] += r.day_share
+        for measure, held in sums.items():
+            held[(r.day.year * 100 + r.day.month, r.unit, r.market)] += r[measure]
+    assert all(s == pytest.approx(1) for s in shares.values())
+    for measure, job in (("euros", settlement.settlement_amounts), ("mwh", settlement.settlement_energy)):
+        monthly = Counter()
+        for r in job(spark, folder).collect():
+            monthly[(r.month, r.unit, r.market)] += r.value
+        assert {k: v for k, v in monthly.items() if v} == {k: v for k, v in sums[measure].items() if v}
