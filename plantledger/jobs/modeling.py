@@ -21,6 +21,7 @@ from plantledger.modeling.features import assemble, standard_scale
 from plantledger.modeling.kernel import fit_kernel_model
 from plantledger.modeling.linear import fit_least_squares
 from plantledger.modeling.neighbors import knn_predict, knn_predict_all_k, lsh_neighbours, nearest_neighbours
+from plantledger.modeling.rolling import rolling_predictions
 from plantledger.modeling.split import assign_split
 from plantledger.operators.stats import fit_moments
 from plantledger.plans.margins import FORECAST_FEATURES, technology_monthly as monthly_totals
@@ -405,6 +406,18 @@ def final_boosted_model(spark: SparkSession, folder: str, model_path: str | None
     return pred
 
 
+def rolling_forecast(features: DataFrame) -> DataFrame:
+    """Predictions of the final booster for each month, from a stored table of forecast features."""
+    found = rolling_predictions(features, trees.boosted_trees(**FINAL_BOOSTER), FORECAST_FEATURES, KEYS)
+    return found.select(*KEYS, "cost", F.col("cost_lag_1").alias("last_cost"), "training_rows", "prediction",
+                        (F.col("cost") - F.col("prediction")).alias("residual"))
+
+
+def rolling_cost_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Cost of every unit and month as the final model would have forecast it, trained on earlier months only."""
+    return rolling_forecast(materialize(LedgerChain(spark, folder).forecast, spark, "forecast_features"))
+
+
 def fold_scores(rows: DataFrame, estimator, features, parallelism: int = FOLDS) -> list[tuple[int, int, float]]:
     """(fold, rows, mse) of a model trained on the other folds' training rows, folds fitted concurrently."""
     data = assemble(rows.where(~F.col("is_test")), features).persist()
