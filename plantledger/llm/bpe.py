@@ -222,8 +222,10 @@ def encode_texts(docs: DataFrame, text: str, vocabulary: str) -> DataFrame:
     """Add ``token_ids`` (array<int>) and ``decoded``, the text that the ids stand for.
 
     ``vocabulary`` is the path of a tokenizer file present on every executor. Null and
-    empty texts have no tokens and decode to an empty text.
+    empty texts have no tokens and decode to an empty text. Columns of these names that
+    ``docs`` already has are replaced.
     """
+    docs = docs.drop("token_ids", "decoded")
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
 
     def encode(batches):

@@ -24,6 +24,8 @@ from plantledger.llm.words import NO_LETTER, shingles, slices, split_words
 HASHES = 48
 #: Shingles of the smallest block; windows begin at every block.
 BLOCK = 8
+#: Items of so few shingles are looked up by each of them; in a window they would be outnumbered.
+FEW = 2
 _FACTORS = np.random.default_rng(7).integers(1, 1 << 63, size=HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _NONE = np.uint64((1 << 64) - 1)
 
@@ -41,12 +43,17 @@ class ItemIndex:
         self.sets = [np.unique(keys[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
         self.classes: dict[int, list[dict[int, list[int]]]] = {}
         self.screens: dict[int, np.ndarray] = {}
+        few: dict[int, list[int]] = defaultdict(list)
         for item, held in enumerate(self.sets):
-            if len(held):
+            if len(held) <= FEW:
+                for key in held.tolist():
+                    few[key].append(item)
+            else:
                 level = max(0, int(np.ceil(np.log2(len(held) / BLOCK))))
                 tables = self.classes.setdefault(level, [defaultdict(list) for _ in range(HASHES)])
                 for table, factor in zip(tables, _FACTORS):
                     table[int((held * factor).min())].append(item)
+        self.few, self.few_keys = dict(few), np.fromiter(few, dtype=np.uint64)
         for level, tables in self.classes.items():
             screen = np.zeros((HASHES, 1 << 16), dtype=bool)
             for line, table in zip(screen, tables):
@@ -54,8 +61,10 @@ class ItemIndex:
             self.screens[level] = screen
 
     def candidates(self, rows: np.ndarray, keys: np.ndarray) -> set[tuple[int, int]]:
-        """(row, item) wherever a window of the row and the item share a MinHash value."""
+        """(row, item) wherever a window of the row and the item share a MinHash value, or a short item a shingle."""
         found: set[tuple[int, int]] = set()
+        for at in np.flatnonzero(np.isin(keys, self.few_keys)).tolist() if self.few else ():
+            found.update((int(rows[at]), item) for item in self.few[int(keys[at])])
         if not len(keys) or not self.classes:
             return found
         fresh = np.concatenate(([True], rows[1:] != rows[:-1]))

@@ -6,6 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def free_name(table: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of the table has it."""
+    taken = {column.lower() for column in table.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def join_counted(rows: DataFrame, table: DataFrame, key: str, weight: str, most: int = 10_000) -> DataFrame:
     """Inner join of ``rows`` with ``table``, in which ``key`` is unique.
 

@@ -217,7 +217,7 @@ def similarity_components(docs: DataFrame, doc_id: str, text: str, width: int, p
             .select("a", "b", "a_size", "b_size"), spark, "ngram-near-pairs")
         halves = materialize(_full_sets(docs, doc_id, text, width, near, np.int32), spark, "ngram-half-sets")
         chance = 4 + F.shiftright(F.col("a_size") * F.col("b_size"), 29)
-        met = materialize(overlaps(near, halves, "grams").where(reaches(F.col("shared")))
+        met = materialize(overlaps(near, halves, "grams").where(reaches(F.col("shared") + chance))
                           .select("a", "b", "a_size", "b_size", reaches(F.col("shared") - chance).alias("sure")),
                           spark, "ngram-links")
         doubtful = met.where("NOT sure").drop("sure")

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plantledger.llm.joins import free_name
 from plantledger.llm.words import Words, slices, split_words, windows
 from plantledger.session import materialize
 
@@ -99,9 +100,12 @@ def remove_repeats(docs: DataFrame, rank: str, text: str, least_words: int) -> D
     of smaller ``rank`` (a unique column), or earlier in the same document without
     overlap. Case of A-Z and white space don't matter. Offsets count UTF-8 bytes of the
     original text. Texts without repeats, empty texts and nulls come back unchanged, with
-    an empty array. Rows without a rank are never cut and keep no passage for others.
+    an empty array. Rows without a rank are never cut and keep no passage for others. A
+    column ``removed`` that the table already has is replaced.
     """
     spark = docs.sparkSession
+    docs = docs.drop("removed")
+    owner, owned_runs = free_name(docs, "owner"), free_name(docs, "owned_runs")
     ranked = docs.where(F.col(rank).isNotNull()).select(rank, text)
     bitmap = _repeated_anchors(ranked, text, least_words)
 
@@ -114,8 +118,8 @@ def remove_repeats(docs: DataFrame, rank: str, text: str, least_words: int) -> D
                     [part.column(0).take(pa.array(words.row[first[once]])), pa.array(keys[once])], ["rank", "run"])
 
     kind = docs.schema[rank].dataType.simpleString()
-    owners = (ranked.mapInArrow(places, f"rank {kind}, run long").groupBy("run").agg(F.min("rank").alias("owner"))
-              .groupBy("owner").agg(F.collect_list("run").alias("owned_runs")))
+    owners = (ranked.mapInArrow(places, f"rank {kind}, run long").groupBy("run").agg(F.min("rank").alias(owner))
+              .groupBy(owner).agg(F.collect_list("run").alias(owned_runs)))
     owners = materialize(owners, spark, "first-runs")
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
     span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
@@ -133,7 +137,7 @@ def remove_repeats(docs: DataFrame, rank: str, text: str, least_words: int) -> D
                     if not part.column(by)[i].is_valid:
                         continue
                     a, b, mine = bounds[i], bounds[i + 1], slice(runs[i], runs[i + 1])
-                    owned = part.column("owned_runs")[i].values
+                    owned = part.column(owned_runs)[i].values
                     later = first[mine] >= earliest[mine] + least_words
                     later |= ~np.isin(keys[mine], owned.to_numpy() if owned is not None else [])
                     begins = first[mine][later] - a
@@ -145,5 +149,5 @@ def remove_repeats(docs: DataFrame, rank: str, text: str, least_words: int) -> D
                 columns = [pa.array(texts, pa.string()) if i == at else part.column(i) for i in range(len(names))]
                 yield pa.RecordBatch.from_arrays([*columns, pa.array(spans, span)], [*names, "removed"])
 
-    joined = docs.join(owners, F.col(rank) == F.col("owner"), "left").drop("owner")
+    joined = docs.join(owners, F.col(rank) == F.col(owner), "left").drop(owner)
     return joined.mapInArrow(cut, f"{fields}, removed array<struct<start: long, end: long>>")

@@ -112,8 +112,9 @@ def score_quality(docs: DataFrame, text: str, sample_rows: int = 10_000) -> Data
     Votes are counted over all documents with words. The linear scorer is trained on at
     most about ``sample_rows`` different texts, drawn by their hash. Texts without words,
     and nulls, have quality 0 and teach nothing. With no documents at all the result is
-    empty.
+    empty. Columns of these names that ``docs`` already has are replaced.
     """
+    docs = docs.drop("quality", "keep")
     worded = docs.select(text).where(F.col(text).rlike(r"[^ \t\n\x0B\f\r]"))
     heuristics = len(HEURISTICS) + 1
     powers = 3 ** np.arange(heuristics)

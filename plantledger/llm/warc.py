@@ -11,6 +11,7 @@ import hashlib
 import re
 import zlib
 from collections.abc import Iterator
+from datetime import datetime, timezone
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -23,6 +24,9 @@ VERSION = b"WARC/1."
 EMPTY_MEMBER = bytes.fromhex("1f8b08000000000000ff03000000000000000000")
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 RECORD_ID = "urn:page:"
+#: Fields that every record has beside its length, and the types of record there are.
+MANDATORY = {b"warc-type", b"warc-record-id", b"warc-date"}
+TYPES = {"warcinfo", "response", "resource", "request", "metadata", "revisit", "conversion", "continuation"}
 
 _NEXT = re.compile(rb"\x1f\x8b\x08|WARC/1\.")
 
@@ -35,13 +39,16 @@ RECORDS_DDL = ("archive string, offset long, length long, problem string, record
                " refers_to string, uri string, payload_digest string, payload binary")
 
 
-def record_bytes(record_id: str | None, uri: str | None, payload: bytes, digest: str, refers_to: str | None) -> bytes:
+def record_bytes(record_id: str | None, uri: str | None, payload: bytes, digest: str, refers_to: str | None,
+                 written: datetime | None = None) -> bytes:
     """One WARC record: a response with its payload, or a revisit that names its response."""
+    written = written or datetime.now(timezone.utc)
     block = HTTP_HEAD if refers_to is not None else HTTP_HEAD + payload
     head = [
         b"WARC/1.1",
         b"WARC-Type: " + (b"response" if refers_to is None else b"revisit"),
         b"WARC-Record-ID: <" + f"{RECORD_ID}{record_id if record_id is not None else ''}".encode() + b">",
+        b"WARC-Date: " + written.strftime("%Y-%m-%dT%H:%M:%SZ").encode(),
         b"WARC-Target-URI: " + quote(uri or "", safe="%/:=&?~#+!$,;'@()*[]").encode(),
         b"WARC-Payload-Digest: sha256:" + digest.encode(),
         b"Content-Type: application/http; msgtype=response",
@@ -111,6 +118,10 @@ def _parse(data, at: int) -> tuple[dict, int] | str:
     for line in data[at:blank].split(b"\r\n")[1:]:
         name, _, value = line.partition(b":")
         fields[name.strip().lower()] = value.strip().decode("utf-8", "replace")
+    if not MANDATORY <= fields.keys():
+        return "no " + min(MANDATORY - fields.keys()).decode()
+    if fields[b"warc-type"] not in TYPES:
+        return "unknown record type"
     length = fields.get(b"content-length", "")
     if not length.isdigit():
         return "no content length"

@@ -151,6 +151,15 @@ def test_short_items_are_found_inside_long_documents(table):
     assert {(r.doc_id, r.item_id) for r in found} == {(i, i) for i in range(12)} | {(51, 22)}
 
 
+def test_items_of_a_single_shingle_are_never_missed(table):
+    rng = random.Random(12)
+    items = [(i, prose(rng, 5 + i % 2)) for i in range(150)]
+    rows = [(i, f"{prose(rng, 60)} {text} {prose(rng, 60)}") for i, text in items]
+    found = decontaminate.contained_items(table(rows), "doc_id", "text", table(items, "item_id long, text string"),
+                                          "item_id", "text").collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(i, i) for i, _ in items}
+
+
 def test_archives_round_trip_and_survive_damage(spark, table, scratch):
     rows = [(i, f"http://x/{i % 5}\n", "<p>" + "page " * (i % 7) * 10) for i in range(40)] + [(90, None, None)]
     pages = table(rows, "page_id long, url string, html string")
@@ -176,7 +185,7 @@ def test_salvage_goes_on_after_damage_and_reports_the_gap():
         found = list(warc.salvage(bytes(damaged)))
         assert [r["record_id"] for r in found if "record_id" in r and "problem" not in r][-2:] == ["2", "3"]
         gaps = [r for r in found if r.get("problem")]
-        assert len(gaps) <= 1 and all(g["offset"] == at and g["length"] == len(members[1]) for g in gaps)
+        assert [(g["offset"], g["length"]) for g in gaps] == [(at, len(members[1]))]
     assert list(warc.salvage(b"")) == []
     assert [r["length"] for r in warc.salvage(b"noise")] == [5]
 
