@@ -1,12 +1,15 @@
 """From raw documents to token ids: the stages that prepare a training corpus.
 
 Each stage takes (spark, docs, folder) and returns the documents it keeps, with the same
-columns; the last adds their tokens. ``run`` writes every stage as a table in the shared
+columns; the last adds their tokens. Columns that a stage doesn't use may have any name:
+they are renamed while it works. ``run`` writes every stage as a table in the shared
 checkpoint folder and reads it back, so a lost executor costs no earlier stage.
 """
 
 from __future__ import annotations
 
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,11 +18,24 @@ from plantledger.llm.jobs import read_table, word_vocabulary
 from plantledger.session import materialize
 
 
+def _sheltered(stage):
+    """The stage with all columns that it doesn't know under names that it can't take."""
+
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+        away = [c if c in ("doc_id", "text", "n_chars") else f"document_column_{i}" for i, c in enumerate(docs.columns)]
+        return stage(spark, docs.toDF(*away), folder).toDF(*docs.columns)
+
+    return run_stage
+
+
+@_sheltered
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the classifier takes for junk."""
     return quality_classifier.score_quality(docs, "text").where("keep").select(docs.columns)
 
 
+@_sheltered
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one row of each group linked by 80 % similarity on five-word shingles: that of the smallest id.
 
@@ -34,6 +50,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     return keyed.join(first, "row_key", "left_semi").select(docs.columns)
 
 
+@_sheltered
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages of 20 or more words that an earlier document holds; drop texts that this empties."""
     cleaned = passages.remove_repeats(docs, "doc_id", "text", least_words=20)
@@ -45,6 +62,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
     return cleaned.select(docs.columns)
 
 
+@_sheltered
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold 80 % or more of a benchmark item's five-word shingles."""
     leaks = decontaminate.contained_items(docs, "doc_id", "text", read_table(spark, folder, "benchmark"), "item_id", "text")
