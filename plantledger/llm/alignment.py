@@ -30,6 +30,7 @@ from plantledger.session import materialize
 MOST_SEGMENTS = 1 << 17
 #: Segments that are tokenized in one call. Each takes about a kilobyte until the call ends.
 CALL_SEGMENTS = 1 << 13
+SLICE_BYTES = 1 << 20
 #: Groups with more links than this are linked by distinct tokens.
 LARGE_GROUP = 256
 #: Pairs of tokens that are broadcast with their counts, at most.
@@ -173,7 +174,7 @@ def _align(docs: DataFrame, tokenizers: Tokenizers) -> DataFrame:
         # Each id is written with a comma inside its side of a group, and with a bar or semicolon at its end.
         written = [f"{i}{mark}".encode() for marks, n in ((",|", len(a_size)), (",;", width)) for i in range(n) for mark in marks]
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE_BYTES):
                 count = part.num_rows
                 row, segments = _segments(part.column(2))
                 distinct, index = segments.dictionary.to_pylist(), segments.indices.to_numpy()

@@ -33,6 +33,7 @@ SLOTS = 1 << SLOT_BITS
 PARITY_WORDS = 8
 #: One in so many n-grams belongs to the column block that is compared before whole sets.
 BLOCKS = 8
+SLICE_BYTES = 1 << 20
 
 
 def _slot(keys: np.ndarray) -> np.ndarray:
@@ -73,15 +74,15 @@ def frequency_sketch(docs: DataFrame, text: str, width: int) -> np.ndarray:
     """
 
     def count(batches):
-        ngrams, words = np.zeros(SLOTS, dtype=np.int64), np.zeros(SLOTS, dtype=np.int64)
+        ngrams, words = np.zeros(SLOTS, dtype=np.uint32), np.zeros(SLOTS, dtype=np.uint32)
         for batch in batches:
-            for part in slices(batch, text):
+            for part in slices(batch, text, SLICE_BYTES):
                 split = split_words(part.column(0), fold_case=True)
-                words += np.bincount(_slot(split.key), minlength=SLOTS)
-                ngrams += np.bincount(_slot(shingles(split, width)[1]), minlength=SLOTS)
+                np.add.at(words, _slot(split.key), 1)
+                np.add.at(ngrams, _slot(shingles(split, width)[1]), 1)
         for begin, total in ((0, ngrams), (SLOTS, words)):
             high = np.flatnonzero(total > 4 + 4 * total.mean())
-            yield pa.RecordBatch.from_arrays([pa.array(begin + high), pa.array(total[high])], ["slot", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(begin + high), pa.array(total[high].astype(np.int64))], ["slot", "n"])
 
     found = (docs.select(text).mapInArrow(count, "slot long, n long")
              .groupBy("slot").agg(F.sum("n").alias("n")).toArrow())
@@ -119,7 +120,7 @@ def _rare_ngrams(docs: DataFrame, doc_id: str, text: str, width: int, percent: i
     def index(batches):
         seen = set()
         for batch in batches:
-            for part in slices(batch, text):
+            for part in slices(batch, text, SLICE_BYTES):
                 rows, keys, ranks = _ngram_sets(part.column(1), width, weights)
                 count = part.num_rows
                 sizes = np.bincount(rows, minlength=count)
@@ -164,7 +165,7 @@ def _full_sets(docs: DataFrame, doc_id: str, text: str, width: int, pairs: DataF
     def build(batches):
         for batch in batches:
             batch = batch.filter(pa.array(wanted[batch.column(2).to_numpy()]))
-            for part in slices(batch, text):
+            for part in slices(batch, text, SLICE_BYTES):
                 rows, keys = _ngram_sets(part.column(1), width)
                 yield pa.RecordBatch.from_arrays([part.column(0), _listed(rows, keys, part.num_rows, kind)], ["doc", "grams"])
 

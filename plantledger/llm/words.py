@@ -19,7 +19,7 @@ WHITE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 #: White space and ASCII punctuation: between these lie letters, digits and other scripts.
 NO_LETTER = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 _BASE = 0x9E3779B97F4A7C15
 _MASK = (1 << 64) - 1
 
