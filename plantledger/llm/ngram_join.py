@@ -15,11 +15,13 @@ documents, and every document still gets the component that all links give it.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
+from contextlib import contextmanager
 from math import log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantledger.llm.components import connected_components
@@ -172,6 +174,18 @@ def _full_sets(docs: DataFrame, doc_id: str, text: str, width: int, pairs: DataF
     return docs.select(doc_id, text, slot(doc_id).alias("slot")).mapInArrow(build, f"doc {id_type}, grams array<{item}>")
 
 
+@contextmanager
+def wide_rows(spark: SparkSession, rows: int = 1_000) -> Iterator[None]:
+    """Hand fewer rows to Python at once: with whole texts and sets in them, the usual 10,000 take much memory."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, rows)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def similarity_components(docs: DataFrame, doc_id: str, text: str, width: int, percent: int) -> DataFrame:
     """(id, ``n_shingles``, ``component_id``): documents linked by a Jaccard similarity of ``percent`` or more.
 
@@ -180,6 +194,11 @@ def similarity_components(docs: DataFrame, doc_id: str, text: str, width: int, p
     without words (and nulls) have no n-grams and link to nothing. Ids should be unique:
     rows that share one are linked through it. A row without an id has no component.
     """
+    with wide_rows(docs.sparkSession):
+        return _components(docs, doc_id, text, width, percent)
+
+
+def _components(docs: DataFrame, doc_id: str, text: str, width: int, percent: int) -> DataFrame:
     spark = docs.sparkSession
     weights = frequency_sketch(docs, text, width)
     index = materialize(_rare_ngrams(docs, doc_id, text, width, percent, weights), spark, "ngram-index")
