@@ -18,6 +18,7 @@ from plantledger.jobs.chain import LedgerChain
 from plantledger.modeling import evaluation, trees
 from plantledger.modeling.boosting import Candidate, boost_together
 from plantledger.modeling.features import assemble, standard_scale
+from plantledger.modeling.forest import unseen_forest_predictions
 from plantledger.modeling.kernel import fit_kernel_model
 from plantledger.modeling.linear import fit_least_squares
 from plantledger.modeling.neighbors import knn_predict, knn_predict_all_k, lsh_neighbours, nearest_neighbours
@@ -208,53 +209,31 @@ def boosted_cost_model(spark: SparkSession, folder: str) -> DataFrame:
     return _fit_predict(trees.boosted_trees(100, 0.1, 6, 0.7, 1.0), base_model_rows(spark, folder))
 
 
-def forest_depth_grid(spark, rows, leaves, tree_counts, depths, key=KEYS, features=BASE_FEATURES,
-                      parallelism: int = 8):
-    """Five-fold MAE of random forests over leaf size x tree count x depth, and the best one.
+def forest_settings(spark, rows, leaves, tree_counts, depths, key=KEYS):
+    """Five-fold MAE of every forest setting, the best setting, and its predictions for the test rows.
 
-    MLlib grows trees level by level and, with every feature considered at every split,
-    the splits of the first d levels do not depend on the depth limit. So one forest per
-    (leaf size, tree count, fold) is grown to the largest depth, and the forest of every
-    smaller depth is scored from the same trees, stopping each row at that depth; the
-    fits run concurrently. The best candidate (lowest cv_mae; ties: smaller depth, leaf,
-    tree count) is refitted on all training rows and scored on the test rows.
+    Settings are (leaf size, tree count, depth). The lowest MAE is best (ties: smaller
+    depth, leaf, tree count); test rows have no part in the choice.
     """
-    train = _train(rows)
-    max_depth = max(depths)
-    key = list(key)
-
-    def one(job):
-        leaf, count, f = job
-        fit_rows = assemble(train.where(F.col("fold") != f), features)
-        model = trees.random_forest(count, max_depth, leaf).fit(fit_rows)
-        held_out = assemble(train.where(F.col("fold") == f), features)
-        scored = trees.depth_path_predictions(spark, model, held_out, depths, key + ["cost"],
-                                              work_path(spark, "forest_model"))
-        maes = scored.groupBy("max_depth").agg(F.avg(F.abs(F.col("cost") - F.col("prediction"))).alias("mae"))
-        return leaf, count, f, {r["max_depth"]: r["mae"] for r in maes.collect()}
-
-    jobs = [(leaf, count, f) for leaf in leaves for count in tree_counts for f in range(FOLDS)]
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        results = list(pool.map(one, jobs))
-    scores = {}
-    for leaf, count, _, maes in results:
-        for depth, mae in maes.items():
-            scores.setdefault((leaf, count, depth), []).append(mae)
-    cv = {k: sum(v) / len(v) for k, v in scores.items()}
+    columns = list(dict.fromkeys([*key, *BASE_FEATURES, "cost", "fold"]))
+    found = materialize(unseen_forest_predictions(rows.select(columns), BASE_FEATURES, "cost", "fold",
+                                                  leaves, tree_counts, depths), spark, "forest_predictions")
+    setting = ["min_leaf", "trees", "max_depth"]
+    errors = (found.where(F.col("fold").isNotNull()).groupBy("fold", *setting)
+              .agg(F.avg(F.abs(F.col("cost") - F.col("prediction"))).alias("mae"))
+              .groupBy(setting).agg(F.avg("mae").alias("mae")).collect())
+    cv = {(r["min_leaf"], r["trees"], r["max_depth"]): r["mae"] for r in errors}
     best = min(cv, key=lambda k: (cv[k], k[2], k[0], k[1]))
-    leaf, count, depth = best
-    model = trees.random_forest(count, depth, leaf).fit(assemble(train, features))
-    pred = _predictions(model.transform(assemble(_test(rows), features)), F.col("prediction"), key)
-    return cv, best, pred
+    chosen = found.where(F.col("fold").isNull() & (F.struct(*setting) == F.struct(*map(F.lit, best))))
+    return cv, best, _predictions(chosen, F.col("prediction"), key)
 
 
 def forest_grid(spark, rows):
-    depths = list(range(3, 20))
-    cv, best, pred = forest_depth_grid(spark, rows, [1, 2, 3], [500], depths)
+    """Scores of the 51 forests of 500 trees and the test predictions of the best one."""
+    cv, best, pred = forest_settings(spark, rows, [1, 2, 3], [500], list(range(3, 20)))
     test_mae = evaluation.absolute_error(pred).first()["mae"]
-    out = [(leaf, depth, float(cv[(leaf, count, depth)]), (leaf, count, depth) == best,
-            float(test_mae) if (leaf, count, depth) == best else None)
-           for (leaf, count, depth) in sorted(cv)]
+    out = [(k[0], k[2], float(cv[k]), k == best, float(test_mae) if k == best and test_mae is not None else None)
+           for k in sorted(cv)]
     frame = spark.createDataFrame(out, "min_leaf int, max_depth int, cv_mae double, best boolean, "
                                        "test_mae double")
     return frame, pred
@@ -324,8 +303,8 @@ def coarse_grain_models(spark: SparkSession, folder: str) -> DataFrame:
     linear = _predictions(_test(rows), fit_least_squares(_train(rows), BASE_FEATURES, "cost").predict(),
                           ["month", "technology"])
     lin = evaluation.absolute_error(linear).first()
-    cv, best, forest = forest_depth_grid(spark, rows, list(range(1, 10)), [100, 150, 200], [2, 3, 4],
-                                         key=["month", "technology"])
+    _, best, forest = forest_settings(spark, rows, list(range(1, 10)), [100, 150, 200], [2, 3, 4],
+                                      key=["month", "technology"])
     fr = evaluation.absolute_error(forest).first()
     best = {"minInstancesPerNode": best[0], "numTrees": best[1], "maxDepth": best[2]}
     out = [

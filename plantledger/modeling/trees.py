@@ -12,8 +12,7 @@ import itertools
 from dataclasses import dataclass
 
 from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomForestRegressor
+from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, functions as F
 
@@ -27,13 +26,6 @@ def decision_tree(max_depth: int = 10, min_leaf: int = 1) -> DecisionTreeRegress
                                  seed=SEED)
 
 
-def random_forest(trees: int = 500, max_depth: int = 5, min_leaf: int = 1) -> RandomForestRegressor:
-    return RandomForestRegressor(featuresCol="features", labelCol="cost", predictionCol="prediction",
-                                 numTrees=trees, maxDepth=max_depth, minInstancesPerNode=min_leaf,
-                                 featureSubsetStrategy="all", bootstrap=True, subsamplingRate=1.0,
-                                 maxBins=MAX_BINS, seed=SEED)
-
-
 def _share(feature_share: float) -> str:
     return "all" if feature_share >= 1 else str(feature_share)
 
@@ -91,44 +83,3 @@ def grid_search(estimator, grid: dict, train: DataFrame, metric: str, order_keys
     cv_best = min(range(len(combos)), key=lambda i: scores[i])
     model = fitted.bestModel if cv_best == best else estimator.copy(maps[best]).fit(train)
     return GridResult(combos, scores, best, model)
-
-
-def _branch_predictions(nodes):
-    """One row for each leaf of a tree: the mean labels of the nodes from the root down to it.
-
-    Leaves are numbered from left to right, as the model numbers them.
-    """
-    import pandas as pd
-
-    by_id = nodes.set_index("id")
-    left, right, mean = by_id["left"].to_dict(), by_id["right"].to_dict(), by_id["mean"].to_dict()
-    out, waiting = [], [(0, [])]
-    while waiting:
-        node, above = waiting.pop()
-        branch = [*above, mean[node]]
-        if left[node] < 0:
-            out.append(branch)
-        else:
-            waiting += [(right[node], branch), (left[node], branch)]
-    return pd.DataFrame({"tree": nodes["tree"].iloc[0], "leaf": range(len(out)), "branch": out})
-
-
-def depth_path_predictions(spark, model, data: DataFrame, depths, keys, path: str) -> DataFrame:
-    """Forest predictions of every row as if the trees had been grown to each depth in ``depths``.
-
-    The fitted forest is saved to ``path``. Its leaves, each with the means of the nodes
-    above it, are joined to the leaf that the model finds for each row and tree; a depth
-    takes the mean of the node at that depth, or of the leaf if that comes earlier.
-    """
-    model.write().save(path)
-    nodes = spark.read.parquet(f"{path}/data").select(
-        F.col("treeID").alias("tree"), "nodeData.id", F.col("nodeData.leftChild").alias("left"),
-        F.col("nodeData.rightChild").alias("right"), F.col("nodeData.prediction").alias("mean"))
-    branches = nodes.groupBy("tree").applyInPandas(_branch_predictions, "tree int, leaf int, branch array<double>")
-    found = model.copy().setLeafCol("leaves").transform(data)
-    reached = (found.select(*keys, F.posexplode(vector_to_array("leaves")).alias("tree", "leaf"))
-               .withColumn("leaf", F.col("leaf").cast("int")))
-    means = [F.avg(F.element_at("branch", F.least(F.lit(d + 1), F.size("branch")))).alias(f"d{d}") for d in depths]
-    wide = reached.join(branches, ["tree", "leaf"]).groupBy(*keys).agg(*means)
-    each = F.explode(F.array(*[F.struct(F.lit(d).alias("max_depth"), F.col(f"d{d}").alias("prediction")) for d in depths]))
-    return wide.select(*keys, each.alias("at")).select(*keys, "at.max_depth", "at.prediction")

@@ -1,4 +1,4 @@
-"""Model properties: truncated forests equal shallower forests; trees predict training means."""
+"""Model properties: trees predict training means, models follow planted signals."""
 
 import random
 
@@ -23,18 +23,6 @@ def planted(spark):
 FEATURES = ["month", "num_tech", "power_mwh"]
 
 
-def test_forest_truncated_at_depth_equals_forest_grown_to_depth(spark, planted, scratch):
-    data = assemble(planted, FEATURES)
-    deep = trees.random_forest(20, 12, 2).fit(data)
-    scored = trees.depth_path_predictions(spark, deep, data, [3, 5], ["unit", "month", "power_mwh"], f"{scratch}/deep")
-    for depth in (3, 5):
-        shallow = trees.random_forest(20, depth, 2).fit(data).transform(data)
-        want = {r.power_mwh: r.prediction for r in shallow.collect()}
-        got = {r.power_mwh: r.prediction for r in scored.where(F.col("max_depth") == depth).collect()}
-        assert got.keys() == want.keys()
-        assert all(abs(got[k] - want[k]) < 1e-6 * max(1.0, abs(want[k])) for k in want)
-
-
 def test_tree_predictions_are_training_means(spark, planted):
     data = assemble(planted, FEATURES)
     model = trees.decision_tree(10).fit(data)
