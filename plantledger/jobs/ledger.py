@@ -8,7 +8,7 @@ from plantledger.catalog import STUDIED_COMPANY
 from plantledger.jobs.chain import LedgerChain
 from plantledger.operators.relational import sample_rows
 from plantledger.operators.stats import correlation_long, describe_numeric
-from plantledger.plans import costs, ledger as plan, margins, reports
+from plantledger.plans import accruals, costs, ledger as plan, margins, reports
 from plantledger.session import materialize, work_path
 from plantledger.sources.tables import LedgerInputs
 
@@ -140,3 +140,15 @@ def balance_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Months missing inside each year of each accounting balance series."""
     inputs = LedgerInputs(spark, folder)
     return costs.balance_gaps(inputs.cost_balances(), inputs.denied())
+
+
+def accrued_costs(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounting costs moved from the month they were booked to the months they cover."""
+    p = LedgerChain(spark, folder)
+    return accruals.accrued_costs(p.accounting, p.energy)
+
+
+def cost_structure(spark: SparkSession, folder: str) -> DataFrame:
+    """Fixed monthly cost and cost per MWh of each technology, by cost concept and in total."""
+    p = LedgerChain(spark, folder)
+    return accruals.cost_structure(p.model_table, p.catalog)

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from plantledger.jobs.chain import LedgerChain
 from plantledger.operators.stats import approx_describe, profile_table
 from plantledger.plans import settlements as plan
+from plantledger.plans.history import ledger_history
+from plantledger.plans.prices import unusual_prices
 from plantledger.plans.upsert import MonthlyLedgerStore
 from plantledger.session import materialize, work_path
 from plantledger.sources.tables import LedgerInputs
@@ -97,3 +99,17 @@ def settlement_daily_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Lines, euros and MWh per settlement day, unit and market, with each row's share of the day's lines."""
     lines = plan.studied_lines(plan.conform_lines(LedgerInputs(spark, folder).settlements()))
     return plan.daily_profile(materialize(plan.daily_sums(lines), spark, "daily_settlements"))
+
+
+def settlement_ledger_history(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Every value of every monthly euro figure, with the time it held; stored as a table.
+
+    :func:`plantledger.plans.history.ledger_as_of` reads from it the ledger of any moment.
+    """
+    lines = plan.studied_lines(plan.conform_lines(LedgerInputs(spark, folder).settlements()))
+    return materialize(ledger_history(lines), spark, "settlement_ledger_history", path)
+
+
+def settlement_price_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Settlement lines whose price is two or more deviations from their market's that month."""
+    return unusual_prices(LedgerInputs(spark, folder).settlements())

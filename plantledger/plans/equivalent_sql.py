@@ -556,3 +556,64 @@ daily as (
   from counted where money or power group by day, unit, market
 )
 select day, unit, market, lines, euros, mwh, lines / sum(lines) over (partition by day) as day_share from daily"""
+
+SETTLEMENT_LEDGER_HISTORY = f"""with {_STUDIED_LINES.replace("from settlements", ", try_strptime(fc_carga, '%d/%m/%Y %H:%M:%S') as loaded_at from settlements", 1)},
+loads as (
+  select month, unit, company, technology, market, loaded_at, count(*) as lines, sum(net_euros) as change
+  from studied where net_euros <> 0 group by all
+)
+select month, unit, company, technology, market, loaded_at as valid_from, lead(loaded_at) over figure as valid_to,
+       lines, cast(change as decimal(29,2)) as change, cast(sum(change) over figure as decimal(29,2)) as value
+from loads
+window figure as (partition by month, unit, company, technology, market order by loaded_at nulls first)"""
+
+SETTLEMENT_PRICE_CHECK = f"""with priced as (
+  select {DAY_FIRST_DATE} as day, id_upr as unit, id_grupo_empresarial as company, id_tecnologia as technology,
+         id_mercado_electrico as market, i_v_tot + i_c_tot as euros, q_v_tot + q_c_tot as mwh,
+         euros::double / nullif(mwh, 0)::double as price
+  from settlements where euros <> 0 and mwh <> 0 and day is not null
+),
+judged as (
+  select *, avg(price) over market_month as market_price, stddev_pop(price) over market_month as deviation
+  from priced window market_month as (partition by market, year(day), month(day))
+)
+select day, unit, company, technology, market, euros, mwh, price, market_price,
+       round((price - market_price) / nullif(deviation, 0), 9) as z,
+       euros::double - market_price * mwh::double as difference
+from judged where deviation > 0 and abs(round((price - market_price) / nullif(deviation, 0), 9)) >= 2"""
+
+ACCRUED_COSTS = f"""with {_STUDIED_LINES},
+{_COSTS},
+produced as (select month, unit, greatest(sum(value), 0)::double as mwh from energy group by month, unit),
+covered as (
+  select a.* exclude (month), month as booked_month,
+         unnest(range(coalesce(lag(month) over (partition by unit, node, concept, month // 100 order by month),
+                               month // 100 * 100) + 1, month + 1))::integer as month
+  from accounting a
+),
+weighed as (
+  select c.*, coalesce(mwh, 0) as mwh, sum(coalesce(mwh, 0)) over one_cost as all_mwh, count(*) over one_cost as months
+  from covered c left join produced using (month, unit)
+  window one_cost as (partition by unit, node, concept, booked_month)
+)
+select month, unit, node, concept, booked_month, company, technology, area,
+       value::double * case when all_mwh > 0 then mwh / all_mwh else 1 / months end as value
+from weighed"""
+
+_COST_CELLS = " union all ".join(
+    f"select technology, '{code}' as concept, {column} as cost, coalesce(power_mwh, 0)::double as mwh from model_table"
+    for code, column in MODELLED_CONCEPTS[:19])
+
+COST_STRUCTURE = f"""with {_MODEL_TABLE},
+cells as (
+  {_COST_CELLS}
+  union all select technology, 'total', {_sum_of(COST_COLUMNS)}, coalesce(power_mwh, 0)::double from model_table
+),
+sums as (
+  select technology, concept, count(*) as n, count(cost) as booked, avg(coalesce(cost, 0)::double) as y, avg(mwh) as x,
+         covar_pop(coalesce(cost, 0)::double, mwh) as xy, var_pop(mwh) as xx, var_pop(coalesce(cost, 0)::double) as yy
+  from cells group by technology, concept
+)
+select technology, concept, n as plant_months, case when xx > 0 then y - xy / xx * x else y end as fixed_cost,
+       case when xx > 0 then xy / xx end as cost_per_mwh, case when xx > 0 and yy > 0 then xy * xy / xx / yy end as r2
+from sums where booked > 0"""
