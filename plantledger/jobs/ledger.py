@@ -8,7 +8,7 @@ from plantledger.catalog import STUDIED_COMPANY
 from plantledger.jobs.chain import LedgerChain
 from plantledger.operators.relational import sample_rows
 from plantledger.operators.stats import correlation_long, describe_numeric
-from plantledger.plans import accruals, costs, ledger as plan, margins, reports
+from plantledger.plans import accruals, costs, ledger as plan, margins, outlook, reports
 from plantledger.session import materialize, work_path
 from plantledger.sources.tables import LedgerInputs
 
@@ -152,3 +152,8 @@ def cost_structure(spark: SparkSession, folder: str) -> DataFrame:
     """Fixed monthly cost and cost per MWh of each technology, by cost concept and in total."""
     p = LedgerChain(spark, folder)
     return accruals.cost_structure(p.model_table, p.catalog)
+
+
+def margin_outlook(spark: SparkSession, folder: str) -> DataFrame:
+    """Margin of every plant for the coming year, with a range, next to a trial on the last six months."""
+    return outlook.margin_outlook(LedgerChain(spark, folder).margins)
