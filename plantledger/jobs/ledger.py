@@ -20,7 +20,8 @@ def waste_costs(spark: SparkSession, folder: str, path: str | None = None) -> Da
 
 def accounting_costs(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Monthly cost movements per unit, node and concept from year-to-date balances; stored as a table."""
-    return materialize(LedgerChain(spark, folder).accounting, spark, "accounting_costs", path)
+    inputs = LedgerInputs(spark, folder)
+    return materialize(costs.accounting_costs(inputs.cost_balances(), inputs.denied()), spark, "accounting_costs", path)
 
 
 def balance_quarantine(spark: SparkSession, folder: str, quarantine_path: str | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from plantledger.catalog import ConceptCatalog, denied_concepts, load_concept_catalog
+from plantledger.plans.settlements import SETTLEMENT_SCHEMA
 
 
 class LedgerInputs:
@@ -25,7 +26,8 @@ class LedgerInputs:
         return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
 
     def settlements(self) -> DataFrame:
-        return self.table("settlements")
+        """The settlement lines with their declared types; files that carry others fail the read."""
+        return self.spark.read.schema(SETTLEMENT_SCHEMA).parquet(f"{self.folder}/settlements.parquet")
 
     def waste_entries(self) -> DataFrame:
         return self.table("waste_entries")

@@ -6,6 +6,7 @@ import zipfile
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import Observation
 
 from plantledger.jobs import files, ledger
 from plantledger.schemas import schema
@@ -85,6 +86,9 @@ def test_strict_read_rejects_short_lines_beside_unread_columns(spark, scratch):
         read_named_columns(spark, scratch, wanted, strict=True).collect()
     lenient = read_named_columns(spark, scratch, wanted, strict=False)
     assert short_line_count(lenient) == 1
+    counts = Observation("lines")
+    assert len(read_named_columns(spark, scratch, wanted, strict=False, counts=counts).collect()) == 2
+    assert counts.get == {"lines": 2, "short_lines": 1}
 
 
 def test_text_keeps_its_outer_blanks(spark, scratch):
