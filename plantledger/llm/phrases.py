@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from plantledger.llm.joins import join_counted
 from plantledger.llm.words import mix, slices, split_words
-from plantledger.session import materialize
+from plantledger.session import WIDE_ROWS, materialize
 
 #: Bytes that separate words, and those of them that end a piece of text.
 BREAKS = np.zeros(256, dtype=bool)
@@ -82,26 +82,25 @@ def _number_rows(stored: DataFrame, place: str) -> DataFrame:
 
 
 def _renumber(read: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """The slices with ids of the lexicon for words, and 0 for words that it lacks."""
-    known = (read.select("slice", F.posexplode("vocabulary").alias("at", "entry"))
-             .select("slice", "at", F.col("entry.lang").alias("lang"), F.col("entry.word").alias("word"))
-             .join(lexicon.select("lang", "word", "id"), ["lang", "word"])
-             .groupBy("slice").agg(F.collect_list(F.struct("at", "id")).alias("known")))
+    """The slices with ids of the lexicon for words, and 0 for words that it lacks.
 
-    def put(batches):
-        for batch in batches:
-            for tokens, known_words in zip(batch.column(0), batch.column(1)):
-                entries = known_words.values
-                at, number = (entries.field(i).to_numpy() for i in (0, 1))
-                tokens = tokens.values.to_numpy()
-                ids = np.zeros(int(tokens.max()) + 1, dtype=np.int32)
-                ids[at + 1] = number
-                ids = ids[tokens]
-                held = np.ones(len(ids), dtype=bool)
-                held[1:] = (ids[1:] != 0) | (ids[:-1] != 0)
-                yield pa.RecordBatch.from_arrays([_one_list(pa.array(ids[held]))], ["tokens"])
+    A slice meets its known words in one sorted group, so a task holds those of one slice at a time.
+    """
+    known = (read.select(F.col("slice").alias("of"), F.posexplode("vocabulary").alias("at", "entry"))
+             .select("of", "at", F.col("entry.lang").alias("lang"), F.col("entry.word").alias("word"))
+             .join(lexicon.select("lang", "word", "id"), ["lang", "word"]).select("of", "at", "id"))
+
+    def put(part: pa.Table, known_words: pa.Table) -> pa.Table:
+        tokens = part.column("tokens").combine_chunks().flatten().to_numpy()
+        ids = np.zeros(int(tokens.max()) + 1, dtype=np.int32)
+        ids[known_words.column("at").to_numpy() + 1] = known_words.column("id").to_numpy()
+        ids = ids[tokens]
+        held = np.ones(len(ids), dtype=bool)
+        held[1:] = (ids[1:] != 0) | (ids[:-1] != 0)
+        return pa.table({"tokens": _one_list(pa.array(ids[held]))})
 
-    return read.select("slice", "tokens").join(known, "slice").select("tokens", "known").mapInArrow(put, "tokens array<int>")
+    return (read.select("slice", "tokens").groupBy("slice").cogroup(known.groupBy("of"))
+            .applyInArrow(put, "tokens array<int>"))
 
 
 class Packing:
@@ -279,7 +278,7 @@ def mine_phrases(docs: DataFrame, text: str, lang: str, least: int = 30, longest
     """
     spark = docs.sparkSession
     read = _read_words(docs.select(F.col(lang).alias("lang"), F.col(text).alias("text")))
-    read = materialize(read.withColumn("slice", F.monotonically_increasing_id()), spark, "read-words")
+    read = materialize(read.withColumn("slice", F.monotonically_increasing_id()), spark, "read-words", **WIDE_ROWS)
     words = materialize(
         read.select(F.explode("vocabulary").alias("entry")).groupBy("entry.lang", "entry.word").agg(F.sum("entry.n").alias("f")),
         spark, "word-counts")
@@ -287,7 +286,7 @@ def mine_phrases(docs: DataFrame, text: str, lang: str, least: int = 30, longest
     often = words.where(F.col("f") >= least).withColumn("place", F.monotonically_increasing_id())
     lexicon = materialize(_number_rows(materialize(often, spark, "frequent-words"), "place"), spark, "lexicon")
     size, occurrences = lexicon.agg(F.count("*"), F.coalesce(F.sum("f"), F.lit(0))).first()
-    tokens = materialize(_renumber(read, lexicon), spark, "numbered-words")
+    tokens = materialize(_renumber(read, lexicon), spark, "numbered-words", **WIDE_ROWS)
     id_bits, parts = int(size).bit_length(), None
     counted = lexicon.select(F.array("id").alias("gram"), "f", "lang")
     for length in range(2, longest + 1):

@@ -13,6 +13,11 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+#: Parquet options for tables whose rows hold megabytes each. Writers keep one row group in memory and
+#: readers up to 4,096 rows of it, so the groups are small and their size is checked after every few rows.
+WIDE_ROWS = {"parquet.block.size": str(16 << 20), "parquet.page.size.row.check.min": "1",
+             "parquet.page.size.row.check.max": "4"}
+
 
 def build_session(master: str = "local[*]", app_name: str = "plantledger",
                   shuffle_partitions: int = 8, **conf: str) -> SparkSession:
@@ -56,12 +61,14 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/plantledger/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df, spark: SparkSession, name: str, path: str | None = None):
+def materialize(df, spark: SparkSession, name: str, path: str | None = None, **options: str):
     """Write ``df`` as Parquet to ``path``, or to a new folder under the work folder, and read it back.
 
+    ``options`` go to the Parquet writer.
+
     This cuts the lineage of long iterative plans (model fitting, grid searches), so a
     lost executor recomputes from the written table rather than from the raw sources.
     """
     path = path or work_path(spark, name)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return spark.read.parquet(path)

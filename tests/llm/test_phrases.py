@@ -1,13 +1,17 @@
 """Phrase mining against counting all n-grams in memory, on texts made up here."""
 
+import glob
 import random
 import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from plantledger.llm import phrases
+from plantledger.session import checkpoint_root
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -52,6 +56,17 @@ def test_phrases_equal_counting_in_memory(spark, least, most):
     assert sorted(map(tuple, found.collect())) == sorted(mined(rows, least, most))
 
 
+def test_stored_words_come_in_small_row_groups(spark):
+    # Made-up texts of random numbers. Readers hold a whole row group, so its size may not follow that of the file.
+    number = "transform(sequence(1, 400000), i -> cast(xxhash64(i, id) % 50000 AS string))"
+    texts = spark.range(24, numPartitions=1).select(F.lit("en").alias("lang"), F.concat_ws(" ", F.expr(number)).alias("text"))
+    before = set(glob.glob(f"{checkpoint_root(spark).removeprefix('file:')}/plantledger/read-words-*"))
+    phrases.mine_phrases(texts, "text", "lang", least=1000, longest=2)
+    stored, = set(glob.glob(f"{checkpoint_root(spark).removeprefix('file:')}/plantledger/read-words-*")) - before
+    held = [pq.ParquetFile(f).metadata for f in glob.glob(f"{stored}/*.parquet")]
+    assert max(m.row_group(i).num_rows for m in held for i in range(m.num_row_groups)) <= 16
+
+
 def test_no_words_no_phrases(spark):
     for rows in ([], [("en", None), (None, "  ")], [("en", "all different words here")]):
         assert phrases.mine_phrases(spark.createDataFrame(rows, "lang string, text string"), "text", "lang").count() == 0
