@@ -42,7 +42,8 @@ def forecast_margins(known: DataFrame, wanted: DataFrame) -> DataFrame:
         return rows.join(levels, PLANT).join(year_before, [*PLANT, "period"], "left")
 
     now, before = ((F.col(c) - F.col("level")) / F.nullif("spread", F.lit(0.0)) for c in ("margin", "year_ago"))
-    followed = placed(known).agg(F.regr_slope(now, before)).first()[0] or 0.0
+    # Sums in another order differ in their last digits; rounded, equal margins give equal forecasts.
+    followed = round(placed(known).agg(F.regr_slope(now, before)).first()[0] or 0.0, 9)
     moved = F.coalesce(F.col("year_ago") - F.col("level"), F.lit(0.0)) * min(max(followed, 0.0), 1.0)
     forecast = F.col("level") + moved
     errors = placed(known).groupBy(*PLANT).agg(F.array_sort(F.collect_list(F.col("margin") - forecast)).alias("errors"))
