@@ -3,8 +3,10 @@
 Comparing every query with every reference row does not scale, so the exact search
 joins each query only with the references of nearby buckets of one "band" feature:
 
+0. References with equal features are equally far from any query, so only the first k of
+   them in tie-break order can be neighbours; the others are left out.
 1. Reference rows are bucketed on the band feature at approximate quantiles, so every
-   bucket holds about ``rows_per_bucket`` rows whatever the skew of the values.
+   bucket holds about ``rows_per_bucket`` rows of each group, however many rows there are.
 2. A first join with the query's own and adjacent buckets gives at least k candidates
    for almost every query; the k-th smallest candidate distance r bounds the true k-th
    neighbour distance from above.
@@ -21,6 +23,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from plantledger.session import materialize
+
 
 def _squared_distance(features) -> Column:
     total = None
@@ -46,6 +50,12 @@ def _bucketize(df: DataFrame, column: str, out: str, splits: list[float]) -> Dat
     return bucketed.withColumn(out, F.when(F.col(column).isNotNull(), F.col(tmp).cast("int"))).drop(tmp)
 
 
+def first_of_each_point(references: DataFrame, features, tiebreak, k: int, group: str | None = None) -> DataFrame:
+    """The references without those that k others of equal features (and group) precede in tie-break order."""
+    w = Window.partitionBy(*([group] if group else []), *features).orderBy(*tiebreak)
+    return references.withColumn("_place", F.row_number().over(w)).where(F.col("_place") <= k).drop("_place")
+
+
 def nearest_neighbours(queries: DataFrame, references: DataFrame, features, label: str, k: int,
                        query_key, reference_tiebreak, group: str | None = None,
                        band: str | None = None, rows_per_bucket: int = 64) -> DataFrame:
@@ -59,18 +69,21 @@ def nearest_neighbours(queries: DataFrame, references: DataFrame, features, labe
     query_key = list(query_key)
     tiebreak = list(reference_tiebreak)
     spark = queries.sparkSession
+    kept = list(dict.fromkeys([*([group] if group else []), *features, *tiebreak, label]))
+    references = materialize(first_of_each_point(references.select(*kept), features, tiebreak, k, group),
+                             spark, "neighbour_references")
+    stats = references.agg(
+        F.count(F.lit(1)).alias("_rows"), F.count_distinct(F.col(group) if group else F.lit(0)).alias("_groups"),
+        *[(F.max(F.col(f).cast("double")) - F.min(F.col(f).cast("double"))).alias(f) for f in features]).first()
     if band is None:
-        spans = references.agg(*[
-            (F.max(F.col(f).cast("double")) - F.min(F.col(f).cast("double"))).alias(f) for f in features
-        ]).first()
-        band = max(features, key=lambda f: spans[f] or 0.0)
-    n_refs = references.count()
+        band = max(features, key=lambda f: stats[f] or 0.0)
+    n_refs = stats["_rows"]
     if n_refs == 0:
         return spark.createDataFrame([], "rank int").select(
             *[F.lit(None).alias(c) for c in query_key], "rank", F.lit(None).cast("double").alias(label))
-    n_buckets = max(1, n_refs // rows_per_bucket)
+    n_buckets = max(1, n_refs // (max(rows_per_bucket, k) * max(1, stats["_groups"])))
     probs = [i / n_buckets for i in range(1, n_buckets)]
-    splits = sorted(set(references.approxQuantile(band, probs, 0.001))) if probs else []
+    splits = sorted(set(references.approxQuantile(band, probs, min(0.001, 0.25 / n_buckets)))) if probs else []
     n_buckets = len(splits) + 1
 
     refs = _bucketize(references.select(

@@ -12,7 +12,7 @@ from plantledger.functions.numbers import format_decimal, parse_decimal, truncat
 from plantledger.modeling.evaluation import absolute_error, squared_error, trimmed_error
 from plantledger.modeling.features import standard_scale
 from plantledger.modeling.linear import fit_least_squares
-from plantledger.modeling.neighbors import knn_predict, knn_predict_all_k, nearest_neighbours
+from plantledger.modeling.neighbors import first_of_each_point, knn_predict, knn_predict_all_k, nearest_neighbours
 from plantledger.modeling.split import assign_split
 from plantledger.operators.relational import recode_area, sample_rows, without_denied
 from plantledger.operators.stats import describe_numeric, histogram, zscore_filter
@@ -200,6 +200,19 @@ def test_nearest_neighbours_match_brute_force(spark):
         assert [c for _, c in sorted(got[unit])] == [r[4] for r in ranked]
 
 
+def test_equal_references_beyond_the_kth_are_left_out_of_the_search(spark):
+    # Made-up rows: 40 units share one point in each of two groups, and one unit stands apart.
+    refs = spark.createDataFrame([(g, f"u{i:02d}", 1, 5.0, float(i)) for g in (0, 1) for i in range(40)]
+                                 + [(0, "apart", 1, 5.5, 99.0)], "g int, unit string, month int, x double, cost double")
+    kept = first_of_each_point(refs, ["x"], ["unit", "month"], 3, "g")
+    assert sorted((r.g, r.unit) for r in kept.collect()) == [
+        (0, "apart"), (0, "u00"), (0, "u01"), (0, "u02"), (1, "u00"), (1, "u01"), (1, "u02")]
+    queries = spark.createDataFrame([(0, "q", 5.4), (1, "p", 5.4)], "g int, unit string, x double")
+    found = nearest_neighbours(queries, refs, ["x"], "cost", 3, ["unit"], ["unit", "month"], group="g")
+    assert sorted((r.unit, r["rank"], r.cost) for r in found.collect()) == [
+        ("p", 1, 0.0), ("p", 2, 1.0), ("p", 3, 2.0), ("q", 1, 99.0), ("q", 2, 0.0), ("q", 3, 1.0)]
+
+
 def test_least_squares_recovers_coefficients_and_minimum_norm(spark):
     rows = [(float(a), float(b), float(a + b), 3.0 + 2.0 * a - 1.0 * b) for a in range(5) for b in range(4)]
     df = spark.createDataFrame(rows, "a double, b double, c double, y double")
