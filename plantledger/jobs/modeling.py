@@ -21,7 +21,13 @@ from plantledger.modeling.features import assemble, standard_scale
 from plantledger.modeling.forest import unseen_forest_predictions
 from plantledger.modeling.kernel import fit_kernel_model
 from plantledger.modeling.linear import fit_least_squares
-from plantledger.modeling.neighbors import knn_predict, knn_predict_all_k, lsh_neighbours, nearest_neighbours
+from plantledger.modeling.neighbors import (
+    first_of_each_point,
+    knn_predict,
+    knn_predict_all_k,
+    lsh_neighbours,
+    nearest_neighbours,
+)
 from plantledger.modeling.rolling import rolling_predictions
 from plantledger.modeling.split import assign_split
 from plantledger.operators.stats import fit_moments
@@ -131,11 +137,20 @@ def knn_grid_search(spark: SparkSession, folder: str) -> DataFrame:
     return knn_grid(base_model_rows(spark, folder))
 
 
+def crowded_radius(train: DataFrame, spans: list[float], k: int, size: int, parts: int = 64) -> float | None:
+    """The radius that holds about 4k rows where the widest feature's values lie closest together."""
+    widest = BASE_FEATURES[spans.index(max(spans))]
+    cuts = train.approxQuantile(widest, [i / parts for i in range(parts + 1)], 0.1 / parts)
+    gaps = [b - a for a, b in zip(cuts, cuts[1:]) if b > a]
+    return min(gaps) * parts * 4 * k / size if gaps and size > 4 * k else None
+
+
 def neighbours_within_reach(test: DataFrame, train: DataFrame, k: int, size: int, spans: list[float]) -> DataFrame:
     """(key, nn_mean, candidates): the mean cost of the k nearest LSH candidates of each test row."""
     spark = test.sparkSession
     whole = sum(s * s for s in spans) ** 0.5 or 1.0
-    radius = whole * min(1.0, 4 * k / max(size, 1)) ** (1 / len(spans))
+    train = materialize(first_of_each_point(train, BASE_FEATURES, ["unit", "month"], k), spark, "lsh_references")
+    radius = min(whole, crowded_radius(train, spans, k, size) or whole)
     found, waiting = None, test
     while True:
         last = radius >= 2 * whole
@@ -148,14 +163,14 @@ def neighbours_within_reach(test: DataFrame, train: DataFrame, k: int, size: int
         waiting = waiting.join(done, KEYS, "left_anti")
         if last or waiting.isEmpty():
             return found
-        radius *= 2
+        radius *= 4
 
 
 def knn_lsh_cost_model(spark: SparkSession, folder: str, k: int = 15) -> DataFrame:
     """Neighbour estimate from random-projection LSH candidates.
 
-    The search starts with a radius that holds about 4k training rows if these are
-    spread evenly, and is doubled for the rows that have found fewer than k, until all
+    The search starts with a radius that holds about 4k training rows where these lie
+    closest together, and is widened for the rows that have found fewer than k, until all
     have k or have seen every training row. ``candidates`` reports how many were used.
     """
     rows = base_model_rows(spark, folder)

@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from plantledger.jobs.modeling import neighbours_within_reach
+from plantledger.jobs.modeling import crowded_radius, neighbours_within_reach
 from plantledger.modeling import trees
 from plantledger.modeling.features import assemble
 from plantledger.modeling.kernel import fit_kernel_model
@@ -54,3 +54,11 @@ def test_approximate_neighbours_are_found_for_every_row_of_a_large_set(spark):
     test, train = rows.where("pmod(hash(unit), 40) = 0"), rows.where("pmod(hash(unit), 40) != 0")
     found = neighbours_within_reach(test, train, 15, train.count(), [11.0, 7.0, 54000.0])
     assert found.count() == test.count() and found.agg(F.min("candidates")).first()[0] == 15
+
+
+def test_first_radius_holds_few_rows_however_large_the_set(spark):
+    # Made-up rows, most of them close to zero.
+    for size in (6000, 48000):
+        rows = spark.range(size).selectExpr("201801 AS month", "1 AS num_tech", f"1e6 * pow(id / {size}, 3) AS power_mwh")
+        radius = crowded_radius(rows, [0.0, 0.0, 1e6], 15, size)
+        assert 15 <= rows.where(F.col("power_mwh") <= radius).count() <= 1500
