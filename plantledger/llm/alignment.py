@@ -13,7 +13,10 @@ from __future__ import annotations
 
 import hashlib
 import os
+from array import array
+from collections.abc import Callable
 from functools import cached_property
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -26,10 +29,12 @@ from plantledger.llm.joins import join_counted
 from plantledger.llm.words import slices, text_bytes
 from plantledger.session import materialize
 
-#: Segments that a task remembers before it starts anew.
+#: Segments that a task remembers. Those not met again for a while are forgotten.
 MOST_SEGMENTS = 1 << 17
 #: Segments that are tokenized in one call. Each takes about a kilobyte until the call ends.
 CALL_SEGMENTS = 1 << 13
+#: Segments that the byte-level tokenizer gets as one text; each text has a fixed cost.
+RUN_SEGMENTS = 1 << 6
 SLICE_BYTES = 1 << 20
 #: Groups with more links than this are linked by distinct tokens.
 LARGE_GROUP = 256
@@ -74,18 +79,73 @@ class Tokenizers:
              for i, piece in enumerate(map(self._b.id_to_piece, range(self._b.get_piece_size())))]
         return a, b
 
+    def _encode_a(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self._a.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _encode_runs(self, segments: list[bytes]) -> list[list[int]]:
+        """The ids of A for each segment. Runs of segments are encoded as one text and cut where segments end."""
+        spell = self.token_bytes[0]
+        runs = _runs(segments)
+        found = []
+        for run, ids in zip(runs, self._encode_a([b"".join(run).decode() for run in runs])):
+            spelled = [spell[i] for i in ids]
+            ends = {end: at for at, end in enumerate(accumulate(map(len, spelled)), 1)}
+            cuts = [ends.get(end) for end in accumulate(map(len, run))]
+            if b"".join(spelled) == b"".join(run) and None not in cuts:
+                found += [ids[begin:end] for begin, end in zip([0, *cuts], cuts)]
+            else:
+                found += self._encode_a([segment.decode() for segment in run])
+        return found
+
     def encode(self, segments: list[bytes]) -> list[tuple[bytes, bytes]]:
         """The ids of each segment (which starts with a space) as packed integers; none if its bytes don't come back."""
-        texts = [segment.decode() for segment in segments]
-        firsts = [e.ids for e in self._a.encode_batch_fast(texts, add_special_tokens=False)]
-        seconds = self._b.encode([text[1:] for text in texts], num_threads=1)
+        firsts = self._encode_runs(segments)
+        seconds = self._b.encode([segment[1:].decode() for segment in segments], num_threads=1)
         spell_a, spell_b = self.token_bytes
         return [
-            (np.array(a, np.int32).tobytes(), np.array(b, np.int32).tobytes())
+            (array("i", a).tobytes(), array("i", b).tobytes())
             if b"".join([spell_a[i] for i in a]) == segment == b"".join([spell_b[i] for i in b]) else (b"", b"")
             for segment, a, b in zip(segments, firsts, seconds)]
 
 
+def _runs(segments: list[bytes]) -> list[list[bytes]]:
+    """Segments in runs that fall into the same segments again when each is joined to one text."""
+    runs: list[list[bytes]] = []
+    last = b" "
+    for segment in segments:
+        if last[-1] == 32 or not 32 < segment[1] < 127 or len(runs[-1]) == RUN_SEGMENTS:
+            runs.append([])
+        runs[-1].append(segment)
+        last = segment
+    return runs
+
+
+class RecentSegments:
+    """The tokens of segments met lately, at most about ``most`` of them; others are encoded when they are asked for."""
+
+    def __init__(self, encode: Callable[[list[bytes]], list[tuple[bytes, bytes]]], most: int):
+        self.encode, self.most = encode, most
+        self.young: dict[bytes, tuple[bytes, bytes]] = {}
+        self.old: dict[bytes, tuple[bytes, bytes]] = {}
+
+    def tokens(self, segments: list[bytes]) -> list[tuple[bytes, bytes]]:
+        """The tokens of distinct segments."""
+        if 2 * len(self.young) > self.most:
+            self.old, self.young = self.young, {}
+        young, old = self.young, self.old
+        new = []
+        for segment in segments:
+            if segment not in young:
+                if segment in old:
+                    young[segment] = old[segment]
+                else:
+                    new.append(segment)
+        for at in range(0, len(new), CALL_SEGMENTS):
+            part = new[at:at + CALL_SEGMENTS]
+            young.update(zip(part, self.encode(part)))
+        return [young[segment] for segment in segments]
+
+
 def _segments(texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:
     """(row of each segment, segments) of a space and each text; null and empty texts have none."""
     held = np.flatnonzero(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
@@ -168,7 +228,7 @@ def _align(docs: DataFrame, tokenizers: Tokenizers) -> DataFrame:
     """For each (``row_key``, ``id``, ``text``) the sizes of its alignment and its distinct links."""
 
     def align(batches):
-        known: dict[bytes, tuple[bytes, bytes]] = {}
+        recent = RecentSegments(tokenizers.encode, MOST_SEGMENTS)
         a_size, b_size = (np.array([len(t) for t in table]) for table in tokenizers.token_bytes)
         width = len(b_size)
         # Each id is written with a comma inside its side of a group, and with a bar or semicolon at its end.
@@ -178,12 +238,7 @@ def _align(docs: DataFrame, tokenizers: Tokenizers) -> DataFrame:
                 count = part.num_rows
                 row, segments = _segments(part.column(2))
                 distinct, index = segments.dictionary.to_pylist(), segments.indices.to_numpy()
-                if len(known) > MOST_SEGMENTS:
-                    known.clear()
-                new = [s for s in distinct if s not in known]
-                for at in range(0, len(new), CALL_SEGMENTS):
-                    known.update(zip(new[at:at + CALL_SEGMENTS], tokenizers.encode(new[at:at + CALL_SEGMENTS])))
-                packed = [known[s] for s in distinct]
+                packed = recent.tokens(distinct)
                 sound = np.fromiter((bool(p[0]) for p in packed), dtype=bool, count=len(packed))
                 broken = np.zeros(count, dtype=bool)
                 broken[row[~sound[index]]] = True

@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from plantledger.llm.alignment import align_tokenizers, group_tokens
+from plantledger.llm.alignment import RecentSegments, align_tokenizers, group_tokens
 
 ODD = [None, "", " ", "a", "  two  spaces ", "tab\tand\nline \n end ", "<|endoftext|> <s>x</s>", "under▁score", "\x00 nul",
        "é ﬁ Å 漢字かな 한국어", "a b  c", "don't we'll 12345 !!! ??", "aaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaa",
@@ -80,3 +80,17 @@ def test_groups_of_chained_tokens():
     steps = np.arange(1, 5001)
     a, b = group_tokens(np.append(2 * steps, 10_001), np.append(2 * steps - 1, 10_001))
     assert set(a) == set(b) == {0}
+
+
+def test_segments_that_recur_are_tokenized_once():
+    calls = Counter()
+
+    def encode(segments):
+        calls.update(segments)
+        return [(s, s) for s in segments]
+
+    recent = RecentSegments(encode, most=100)
+    for i in range(50):
+        part = [b" the", *(f" w{i}-{j}".encode() for j in range(20))]
+        assert recent.tokens(part) == [(s, s) for s in part]
+    assert set(calls.values()) == {1} and len(recent.young) + len(recent.old) < 200
