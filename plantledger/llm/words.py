@@ -159,7 +159,11 @@ def shingles(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def slices(batch: pa.RecordBatch, column: str, most_bytes: int = 2 << 20):
-    """Cut a batch into runs of rows whose texts hold about ``most_bytes`` together."""
+    """Cut a batch into runs of rows whose texts hold about ``most_bytes`` together.
+
+    After the last one Arrow gives back the memory that it keeps for reuse. A Python worker
+    outlives its task, and would otherwise hold on to it through all later jobs.
+    """
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
     ends = np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))
     at = 0
@@ -168,3 +172,4 @@ def slices(batch: pa.RecordBatch, column: str, most_bytes: int = 2 << 20):
         stop = min(max(stop, at + 1), batch.num_rows)
         yield batch.slice(at, stop - at)
         at = stop
+    pa.default_memory_pool().release_unused()
